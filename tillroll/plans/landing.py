@@ -72,7 +72,8 @@ def land_csv_sources(
     rows = []
     for table, path in paths.items():
         obs = Observation(f"landed_{table}")
-        landed = add_lineage(read_csv_export(spark, path, table), batch_id, ingested_at).observe(
+        raw = read_csv_export(spark, path, table).select(*CSV_SCHEMAS[table].fieldNames(), "_metadata")
+        landed = add_lineage(raw, batch_id, ingested_at).drop("_metadata").observe(
             obs, F.count(F.lit(1)).alias("rows")
         )
         out = write_version(landed, f"{target_dir}/bronze_{table}", batch_id)
@@ -92,7 +93,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def land_inventory_json(
     spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
 ) -> DataFrame:
-    rows = add_lineage(read_json_array(spark, path, INVENTORY_SCHEMA), batch_id, ingested_at)
+    raw = read_json_array(spark, path, INVENTORY_SCHEMA).select(*INVENTORY_SCHEMA.fieldNames(), "_metadata")
+    rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
     if target_dir is None:
         return rows
     return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_inventory", batch_id))
@@ -114,7 +116,8 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, fields: tuple
 def land_store_xml(
     spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
 ) -> DataFrame:
-    rows = add_lineage(read_xml_records(spark, path, "store", STORE_FIELDS), batch_id, ingested_at)
+    raw = read_xml_records(spark, path, "store", STORE_FIELDS).select(*STORE_FIELDS, "_metadata")
+    rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
     if target_dir is None:
         return rows
     return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_stores", batch_id))

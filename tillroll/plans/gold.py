@@ -661,3 +661,86 @@ def amount_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return customer_order_totals(s.customers(), s.orders())
+
+
+# -- reference SQL (DuckDB dialect) over the landed tables ------------------
+# Ratios are rounded half-up in integer cents so that both engines round the
+# same exact value.
+
+from tillroll.plans.silver import SILVER_ORDERS_SQL
+
+
+def _with_orders(body: str) -> str:
+    return f"WITH silver_orders AS ({SILVER_ORDERS_SQL})\n{body}"
+
+
+def _half_up_sql(cents: str, n: str, scale: int = 100) -> str:
+    return f"CAST(sign({cents}) * ((2 * abs({cents}) + ({n})) // (2 * ({n}))) AS DOUBLE) / {scale}"
+
+
+DAILY_SALES_SQL = _with_orders(f"""
+SELECT order_date, CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS total_revenue,
+       COUNT(*) AS order_count, COUNT(DISTINCT customer_id) AS unique_customers,
+       {_half_up_sql("CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) * 100 AS HUGEINT)", "COUNT(*)")} AS avg_order_value,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _gold_loaded_at
+FROM silver_orders WHERE is_cancelled = false GROUP BY order_date
+""")
+
+DAILY_ORDERS_SQL = _with_orders(f"""
+SELECT order_date, COUNT(*) AS order_count,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue,
+       CASE WHEN COUNT(total_amount) > 0 THEN
+         {_half_up_sql("CAST(SUM(CAST(total_amount AS DECIMAL(28,10))) * 100 AS HUGEINT)", "COUNT(total_amount)")} END AS avg_order_value,
+       COUNT(*) FILTER (WHERE is_cancelled) AS cancelled_count
+FROM silver_orders GROUP BY order_date
+""")
+
+MONTHLY_SALES_SQL = _with_orders(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, COUNT(*) AS order_count,
+       {_half_up_sql("CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) * 100 AS HUGEINT)", "COUNT(*)")} AS avg_order_value
+FROM silver_orders WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+WEEKLY_SALES_SQL = _with_orders(f"""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, COUNT(*) AS order_count,
+       {_half_up_sql("CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) * 100 AS HUGEINT)", "COUNT(*)")} AS avg_order_value
+FROM silver_orders WHERE is_cancelled = false AND order_date IS NOT NULL GROUP BY 1
+""")
+
+REVENUE_KPIS_SQL = _with_orders(f"""
+SELECT COUNT(*) AS total_orders, COUNT(*) FILTER (WHERE is_cancelled) AS cancelled_orders,
+       {_half_up_sql("COUNT(*) FILTER (WHERE is_cancelled) * 1000", "COUNT(*)", 10)} AS cancellation_rate_pct,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))) FILTER (WHERE NOT is_cancelled), 2) AS DOUBLE) AS active_revenue,
+       {_half_up_sql("CAST(SUM(CAST(total_amount AS DECIMAL(28,10))) FILTER (WHERE NOT is_cancelled) * 100 AS HUGEINT)",
+                     "COUNT(total_amount) FILTER (WHERE NOT is_cancelled)")} AS avg_active_order,
+       COUNT(DISTINCT customer_id) AS distinct_customers, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+FROM silver_orders
+""")
+
+MOM_GROWTH_SQL = _with_orders("""
+SELECT year_month, CAST(rev AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS prev_revenue,
+       CAST(g AS DOUBLE) AS growth_pct,
+       CASE WHEN g > 0 THEN 'growth' WHEN g < 0 THEN 'decline' WHEN g = 0 THEN 'flat' END AS trend
+FROM (
+  SELECT year_month, rev, prev,
+         CASE WHEN prev IS NOT NULL AND prev <> 0 THEN
+           sign(rev - prev) * sign(prev) * ((2 * abs(CAST((rev - prev) * 100 AS HUGEINT)) * 1000 + abs(CAST(prev * 100 AS HUGEINT)))
+             // (2 * abs(CAST(prev * 100 AS HUGEINT)))) / 10.0 END AS g
+  FROM (
+    SELECT year_month, rev, lag(rev) OVER (ORDER BY year_month) AS prev
+    FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS rev
+          FROM silver_orders WHERE is_cancelled = false AND order_date IS NOT NULL GROUP BY 1)
+  )
+)
+""")
+
+ORACLE_SQL = {
+    "daily_sales": DAILY_SALES_SQL,
+    "daily_orders": DAILY_ORDERS_SQL,
+    "monthly_sales": MONTHLY_SALES_SQL,
+    "weekly_sales": WEEKLY_SALES_SQL,
+    "revenue_kpis": REVENUE_KPIS_SQL,
+    "mom_growth": MOM_GROWTH_SQL,
+}

@@ -336,3 +336,27 @@ def silver_web_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).weather()
+
+
+# Reference SQL (DuckDB dialect) for silver orders over the landed
+# ``bronze_orders`` table, used to cross-check the DataFrame job.
+SILVER_ORDERS_SQL = r"""
+SELECT order_id, customer_id,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS order_date,
+       lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS status,
+       payment_method, total_amount, shipping_city,
+       lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) = 'cancelled' AS is_cancelled,
+       CASE WHEN total_amount >= 200 THEN 'high' WHEN total_amount >= 100 THEN 'medium' ELSE 'low' END AS order_value_tier,
+       CASE payment_method WHEN 'credit_card' THEN 'Credit Card' WHEN 'debit_card' THEN 'Debit Card'
+            WHEN 'paypal' THEN 'PayPal' WHEN 'bank_transfer' THEN 'Bank Transfer' WHEN 'cash' THEN 'Cash'
+            ELSE payment_method END AS payment_method_clean,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY _ingested_at DESC, _batch_id DESC, _source_file DESC, customer_id DESC NULLS LAST,
+             order_date DESC NULLS LAST, status DESC NULLS LAST, payment_method DESC NULLS LAST,
+             total_amount DESC NULLS LAST, shipping_city DESC NULLS LAST) AS _rn
+  FROM bronze_orders
+) WHERE _rn = 1
+"""

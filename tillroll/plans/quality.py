@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import ascii_digits, iso_date, money
+from tillroll.functions import ascii_digits, iso_date, money, strip_ws
 from tillroll.plans.silver import PAYMENT_METHODS, Silver
 from tillroll.sources.tables import Sources
 
@@ -141,7 +141,7 @@ def contact_quality(customers: DataFrame) -> DataFrame:
 
 def incomplete_profiles(customers: DataFrame) -> DataFrame:
     def blank(c: str) -> Column:
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | (strip_ws(c) == "")
 
     email = F.col("email")
     bad_email = email.isNull() | ~F.coalesce(email.rlike(r"@.*\."), F.lit(False))

@@ -270,3 +270,6 @@ def api_endpoint_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_word_per_user_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_word_per_user(parse_post_json(Sources(spark, source_dir).api_responses))
+
+
+REFERENCE_SQL: dict[str, str] = {}

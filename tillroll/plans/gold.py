@@ -108,7 +108,8 @@ def rfm_measures(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 def rfm_scores(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quartile tiles for every customer with
     active orders. Each tile is a global ``ntile(4)`` over (measure,
-    customer_id), computed from range-partitioned positions."""
+    customer_id), computed from range-partitioned positions; a NULL measure
+    (no amounts at all) sorts first, so it takes the lowest tile."""
     m = pin(rfm_measures(orders, as_of))
     scored = m
     for measure, tile_col in (("recency_days", "_rt"), ("frequency", "_ft"), ("monetary", "_mt")):
@@ -736,7 +737,7 @@ FROM (
 )
 """)
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "daily_sales": DAILY_SALES_SQL,
     "daily_orders": DAILY_ORDERS_SQL,
     "monthly_sales": MONTHLY_SALES_SQL,
@@ -744,3 +745,106 @@ ORACLE_SQL = {
     "revenue_kpis": REVENUE_KPIS_SQL,
     "mom_growth": MOM_GROWTH_SQL,
 }
+
+from tillroll.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_LINES_SQL, SILVER_PRODUCTS_SQL
+
+
+def _with_silver(body: str) -> str:
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        body = ", " + body[5:]
+    return (f"WITH silver_orders AS ({SILVER_ORDERS_SQL}), silver_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
+            f"silver_lines AS ({SILVER_LINES_SQL}), silver_products AS ({SILVER_PRODUCTS_SQL})\n{body}")
+
+
+_SUM_LINES = "ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2)"
+_SUM_AMOUNT = "ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2)"
+
+PRODUCT_REVENUE_SQL = _with_silver(f"""
+SELECT product_id, CAST({_SUM_LINES} AS DOUBLE) AS total_revenue, SUM(quantity) AS units_sold,
+       COUNT(DISTINCT order_id) AS order_count,
+       CASE WHEN COUNT(line_total) > 0 THEN {_half_up_sql(f"CAST({_SUM_LINES} * 100 AS HUGEINT)", "COUNT(line_total)")} END AS avg_line_value
+FROM silver_lines JOIN silver_orders USING (order_id) WHERE NOT is_cancelled GROUP BY product_id
+""")
+
+CATEGORY_REVENUE_SQL = _with_silver(f"""
+SELECT category, order_count, units, CAST(rev AS DOUBLE) AS revenue, avg_line_value,
+       CASE WHEN SUM(rev) OVER () <> 0 THEN
+         {_half_up_sql("CAST(rev * 100 AS HUGEINT) * 1000", "CAST(SUM(rev) OVER () * 100 AS HUGEINT)", 10)} END AS revenue_share_pct,
+       CAST(rank() OVER (ORDER BY rev DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (
+  SELECT category, COUNT(DISTINCT order_id) AS order_count, SUM(quantity) AS units, {_SUM_LINES} AS rev,
+         CASE WHEN COUNT(line_total) > 0 THEN {_half_up_sql(f"CAST({_SUM_LINES} * 100 AS HUGEINT)", "COUNT(line_total)")} END AS avg_line_value
+  FROM silver_lines JOIN silver_products USING (product_id) GROUP BY category
+)
+""")
+
+TOP_CUSTOMERS_SQL = _with_silver(f"""
+SELECT customer_id, full_name, city, state, CAST(rev AS DOUBLE) AS total_revenue, order_count,
+       {_half_up_sql("CAST(rev * 100 AS HUGEINT)", "order_count")} AS avg_order_value,
+       CAST(rank() OVER (ORDER BY rev DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (SELECT customer_id, {_SUM_AMOUNT} AS rev, COUNT(DISTINCT order_id) AS order_count
+      FROM silver_orders WHERE NOT is_cancelled GROUP BY customer_id)
+JOIN silver_customers USING (customer_id)
+""")
+
+CUSTOMER_ORDER_TOTALS_SQL = _with_silver(f"""
+SELECT c.customer_id, c.full_name, coalesce(o.n, 0) AS order_count, coalesce(CAST(o.rev AS DOUBLE), 0.0) AS revenue
+FROM silver_customers c LEFT JOIN (
+  SELECT customer_id, COUNT(*) AS n, {_SUM_AMOUNT} AS rev FROM silver_orders GROUP BY customer_id
+) o USING (customer_id)
+""")
+
+ACQUISITION_COHORT_SQL = _with_silver("""
+SELECT signup_month, new_customers, CAST(SUM(new_customers) OVER (ORDER BY signup_month) AS BIGINT) AS cumulative_customers
+FROM (SELECT strftime(signup_date, '%Y-%m') AS signup_month, COUNT(*) AS new_customers
+      FROM silver_customers WHERE signup_date IS NOT NULL GROUP BY 1)
+""")
+
+NEW_CUSTOMERS_SQL = _with_silver("""
+SELECT customer_id, first_order_date, CAST(DATE '2025-01-01' - first_order_date AS INTEGER) AS days_since_first_order
+FROM (SELECT customer_id, MIN(order_date) AS first_order_date FROM silver_orders
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id)
+WHERE first_order_date BETWEEN DATE '2025-01-01' - INTERVAL 90 DAY AND DATE '2025-01-01'
+""")
+
+RFM_SCORES_SQL = _with_silver("""
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score
+FROM (
+  SELECT customer_id, recency_days, frequency, monetary,
+         CAST(5 - ntile(4) OVER (ORDER BY recency_days NULLS FIRST, customer_id) AS INTEGER) AS r_score,
+         CAST(ntile(4) OVER (ORDER BY frequency NULLS FIRST, customer_id) AS INTEGER) AS f_score,
+         CAST(ntile(4) OVER (ORDER BY monetary NULLS FIRST, customer_id) AS INTEGER) AS m_score
+  FROM (SELECT customer_id, CAST(DATE '2025-01-01' - MAX(order_date) AS INTEGER) AS recency_days,
+               COUNT(DISTINCT order_id) AS frequency,
+               CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS monetary
+        FROM silver_orders WHERE NOT is_cancelled AND customer_id IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY customer_id)
+)
+""")
+
+NEVER_ORDERED_PRODUCTS_SQL = _with_silver("""
+SELECT product_id, product_name, category, unit_price FROM silver_products
+WHERE product_id NOT IN (SELECT product_id FROM silver_lines WHERE product_id IS NOT NULL)
+""")
+
+EMAIL_DOMAIN_COUNTS_SQL = _with_silver("""
+SELECT domain, COUNT(*) AS customers, domain IS NULL AS is_invalid
+FROM (SELECT CASE WHEN regexp_full_match(coalesce(email, ''), '[^@]+@[^@]+\\.[^@]+') THEN split_part(email, '@', 2) END AS domain
+      FROM silver_customers)
+GROUP BY domain
+""")
+
+REFERENCE_SQL.update({
+    "product_revenue": PRODUCT_REVENUE_SQL,
+    "category_revenue": CATEGORY_REVENUE_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "customer_order_totals": CUSTOMER_ORDER_TOTALS_SQL,
+    "acquisition_cohort": ACQUISITION_COHORT_SQL,
+    "new_customers": NEW_CUSTOMERS_SQL,
+    "rfm_scores": RFM_SCORES_SQL,
+    "never_ordered_products": NEVER_ORDERED_PRODUCTS_SQL,
+    "email_domain_counts": EMAIL_DOMAIN_COUNTS_SQL,
+})
+

@@ -315,3 +315,149 @@ def approx_order_amount_quartiles_job(spark: SparkSession, source_dir: str) -> D
 
 def complement_quantity_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return complement_quantity_pairs(Silver(spark, source_dir).lines())
+
+
+# -- reference SQL (DuckDB dialect) over the landed tables ------------------
+
+from tillroll.plans.gold import _with_silver
+
+_SIDES = """
+SELECT customer_id, coalesce(bool_or(NOT is_cancelled), false) AS b, coalesce(bool_or(is_cancelled), false) AS c
+FROM silver_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+BUYERS_AND_CANCELLERS_SQL = _with_silver(f"SELECT customer_id FROM ({_SIDES}) WHERE b AND c")
+BUYERS_NEVER_CANCELLED_SQL = _with_silver(f"SELECT customer_id FROM ({_SIDES}) WHERE b AND NOT c")
+ONE_SIDED_CUSTOMERS_SQL = _with_silver(
+    f"SELECT customer_id, CASE WHEN b THEN 'buyer_only' ELSE 'canceller_only' END AS side FROM ({_SIDES}) WHERE b <> c"
+)
+
+NTH_HIGHEST_ORDER_AMOUNT_SQL = _with_silver("""
+SELECT CAST(2 AS INTEGER) AS n,
+       (SELECT total_amount FROM (SELECT DISTINCT total_amount FROM silver_orders WHERE total_amount IS NOT NULL)
+        ORDER BY total_amount DESC LIMIT 1 OFFSET 1) AS amount
+""")
+
+ORDERS_GLOBAL_RANK_SQL = _with_silver("""
+SELECT order_id, total_amount,
+       CAST(row_number() OVER (ORDER BY total_amount DESC, order_id) AS BIGINT) AS position,
+       CAST(rank() OVER (ORDER BY total_amount DESC) AS BIGINT) AS amount_rank,
+       CAST(ntile(10) OVER (ORDER BY total_amount DESC, order_id) AS INTEGER) AS decile
+FROM silver_orders WHERE total_amount IS NOT NULL
+""")
+
+ORDER_VALUE_HISTOGRAM_SQL = _with_silver("""
+SELECT CAST(floor(total_amount / 50.0) * 50.0 AS DOUBLE) AS bucket_start, COUNT(*) AS orders,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue
+FROM silver_orders WHERE NOT is_cancelled AND total_amount IS NOT NULL GROUP BY 1
+""")
+
+FIRST_SPEND_CROSSING_SQL = _with_silver("""
+SELECT customer_id, order_id, order_date, CAST(run AS DOUBLE) AS running_total, CAST(pos AS INTEGER) AS orders_needed
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY pos) AS k
+  FROM (
+    SELECT customer_id, order_id, order_date,
+           coalesce(SUM(CAST(total_amount AS DECIMAL(28,10))) OVER w, 0) AS run, row_number() OVER w AS pos
+    FROM silver_orders WHERE NOT is_cancelled AND customer_id IS NOT NULL AND order_date IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  ) WHERE run > 1000
+) WHERE k = 1
+""")
+
+STEPS_TO_NEXT_GREATER_SQL = _with_silver("""
+WITH s AS (
+  SELECT customer_id, order_id, total_amount,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS pos
+  FROM silver_orders
+  WHERE NOT is_cancelled AND customer_id IS NOT NULL AND order_date IS NOT NULL AND total_amount IS NOT NULL
+)
+SELECT a.customer_id, a.order_id, a.total_amount,
+       CAST(coalesce((SELECT MIN(b.pos) FROM s b WHERE b.customer_id = a.customer_id AND b.pos > a.pos
+                      AND b.total_amount > a.total_amount) - a.pos, 0) AS INTEGER) AS steps
+FROM s a
+""")
+
+FIRST_N_VALID_ORDERS_SQL = _with_silver("""
+SELECT CAST(nvalid AS INTEGER) AS position, order_id, order_date, total_amount, ninvalid AS skipped_before
+FROM (
+  SELECT *, SUM(CASE WHEN v THEN 1 ELSE 0 END) OVER w AS nvalid, SUM(CASE WHEN v THEN 0 ELSE 1 END) OVER w AS ninvalid
+  FROM (SELECT order_id, order_date, total_amount,
+               customer_id IS NOT NULL AND coalesce(total_amount > 0, false) AS v
+        FROM silver_orders WHERE order_date IS NOT NULL)
+  WINDOW w AS (ORDER BY order_date, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) WHERE v AND nvalid <= 100
+""")
+
+ORDERS_PAGE_SQL = _with_silver("""
+SELECT order_id, total_amount, order_date FROM silver_orders
+ORDER BY total_amount DESC NULLS LAST, order_id LIMIT 50 OFFSET 100
+""")
+
+CUSTOMER_ORDER_SEQUENCES_SQL = _with_silver("""
+SELECT customer_id, list(order_id ORDER BY order_date NULLS LAST, order_id) AS order_ids, CAST(COUNT(*) AS INTEGER) AS order_count
+FROM silver_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+""")
+
+FIRST_UNIQUE_PRODUCT_SQL = _with_silver("""
+WITH l AS (
+  SELECT o.customer_id, i.product_id, o.order_date, o.order_id, i.item_id,
+         COUNT(*) OVER (PARTITION BY o.customer_id, i.product_id) AS n
+  FROM silver_lines i JOIN silver_orders o USING (order_id)
+  WHERE o.customer_id IS NOT NULL AND o.order_date IS NOT NULL
+)
+SELECT c.customer_id, u.product_id, u.order_date AS first_date
+FROM (SELECT DISTINCT customer_id FROM l) c
+LEFT JOIN (
+  SELECT customer_id, product_id, order_date,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id, item_id) AS k
+  FROM l WHERE n = 1
+) u ON u.customer_id = c.customer_id AND u.k = 1
+""")
+
+COMPLEMENT_QUANTITY_PAIRS_SQL = _with_silver("""
+WITH p AS (
+  SELECT order_id, item_id, quantity, row_number() OVER (PARTITION BY order_id ORDER BY item_id) - 1 AS pos
+  FROM silver_lines WHERE order_id IS NOT NULL AND quantity IS NOT NULL
+), pairs AS (
+  SELECT b.order_id, a.item_id AS first_item_id, b.item_id AS second_item_id, a.pos AS i, b.pos AS j
+  FROM p a JOIN p b ON a.order_id = b.order_id AND a.pos < b.pos AND a.quantity + b.quantity = 6
+)
+SELECT order_id, first_item_id, second_item_id, CAST(i AS INTEGER) AS first_pos, CAST(j AS INTEGER) AS second_pos
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY j, i DESC) AS k FROM pairs) WHERE k = 1
+""")
+
+TOP_ORDERS_PER_STATE_MONTH_SQL = _with_silver("""
+SELECT state, year_month, order_id, customer_id, total_amount, amount_rank FROM (
+  SELECT c.state, strftime(o.order_date, '%Y-%m') AS year_month, o.order_id, o.customer_id, o.total_amount,
+         CAST(dense_rank() OVER (PARTITION BY c.state, strftime(o.order_date, '%Y-%m') ORDER BY o.total_amount DESC) AS INTEGER) AS amount_rank
+  FROM silver_orders o JOIN silver_customers c USING (customer_id)
+  WHERE NOT o.is_cancelled AND o.order_date IS NOT NULL AND o.total_amount IS NOT NULL
+) WHERE amount_rank <= 2
+""")
+
+ORDER_CUSTOMER_MISMATCHES_SQL = _with_silver("""
+SELECT order_id, customer_id, 'order without customer' AS reason FROM silver_orders
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM silver_customers)
+UNION ALL
+SELECT CAST(NULL AS VARCHAR) AS order_id, customer_id, 'customer without orders' AS reason FROM silver_customers
+WHERE customer_id NOT IN (SELECT customer_id FROM silver_orders WHERE customer_id IS NOT NULL)
+""")
+
+REFERENCE_SQL = {
+    "buyers_and_cancellers": BUYERS_AND_CANCELLERS_SQL,
+    "buyers_never_cancelled": BUYERS_NEVER_CANCELLED_SQL,
+    "one_sided_customers": ONE_SIDED_CUSTOMERS_SQL,
+    "nth_highest_order_amount": NTH_HIGHEST_ORDER_AMOUNT_SQL,
+    "orders_global_rank": ORDERS_GLOBAL_RANK_SQL,
+    "order_value_histogram": ORDER_VALUE_HISTOGRAM_SQL,
+    "first_spend_crossing": FIRST_SPEND_CROSSING_SQL,
+    "steps_to_next_greater": STEPS_TO_NEXT_GREATER_SQL,
+    "first_n_valid_orders": FIRST_N_VALID_ORDERS_SQL,
+    "orders_page": ORDERS_PAGE_SQL,
+    "customer_order_sequences": CUSTOMER_ORDER_SEQUENCES_SQL,
+    "first_unique_product": FIRST_UNIQUE_PRODUCT_SQL,
+    "complement_quantity_pairs": COMPLEMENT_QUANTITY_PAIRS_SQL,
+    "top_orders_per_state_month": TOP_ORDERS_PER_STATE_MONTH_SQL,
+    "order_customer_mismatches": ORDER_CUSTOMER_MISMATCHES_SQL,
+}

@@ -54,42 +54,43 @@ def _missing(name: str, kind: str) -> Column:
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run the retail checks over silver tables keyed by name (``customers``,
-    ``orders``, ``order_items``, ``products``, ``inventory``)."""
-    parts: list[DataFrame] = []
+    ``orders``, ``order_items``, ``products``, ``inventory``).
+
+    Each table is read once: its null, unique and range checks, and its
+    foreign-key checks (a left join to the parent's distinct keys, which
+    Catalyst prunes to the key column), all land in one aggregate.
+    """
     per_table: dict[str, list[Column]] = {}
+    inputs: dict[str, DataFrame] = dict(tables)
+
+    def add(t: str, check: Column) -> None:
+        per_table.setdefault(t, []).append(check)
 
     for t, cols in NOT_NULL.items():
         for c in cols:
             name = f"{t}.{c} not null"
-            per_table.setdefault(t, []).append(
-                _result(name, "not_null", F.count_if(F.col(c).isNull()), "nulls") if c in tables[t].columns else _missing(name, "not_null")
-            )
+            add(t, _result(name, "not_null", F.count_if(F.col(c).isNull()), "nulls") if c in tables[t].columns else _missing(name, "not_null"))
     for t, c in UNIQUE:
         name = f"{t}.{c} unique"
         dup = F.count("*") - F.count_distinct(F.struct(c))
-        per_table.setdefault(t, []).append(_result(name, "unique", dup, "duplicates") if c in tables[t].columns else _missing(name, "unique"))
+        add(t, _result(name, "unique", dup, "duplicates") if c in tables[t].columns else _missing(name, "unique"))
+    for i, (child, fk, parent, pk) in enumerate(REFERENCES):
+        name = f"{child}.{fk} references {parent}"
+        if fk in tables[child].columns and pk in tables[parent].columns:
+            keys = tables[parent].select(F.col(pk).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+            inputs[child] = inputs[child].join(keys, inputs[child][fk] == keys[f"_pk{i}"], "left")
+            add(child, _result(name, "references", F.count_if(F.col(f"_hit{i}").isNull()), "orphans"))
+        else:
+            add(child, _missing(name, "references"))
     for t, c, op, bound in RANGES:
         name = f"{t}.{c} {op} {bound}"
         if c in tables[t].columns:
             ok = F.col(c) > bound if op == ">" else F.col(c) >= bound
-            per_table.setdefault(t, []).append(_result(name, "range", F.count_if(~ok), "rows out of range"))
+            add(t, _result(name, "range", F.count_if(~ok), "rows out of range"))
         else:
-            per_table.setdefault(t, []).append(_missing(name, "range"))
-
-    for t, checks in per_table.items():
-        parts.append(tables[t].agg(F.array(*checks).alias("_r")).select(F.inline("_r")))
-
-    spark = next(iter(tables.values())).sparkSession
-    for child, fk, parent, pk in REFERENCES:
-        name = f"{child}.{fk} references {parent}"
-        if fk in tables[child].columns and pk in tables[parent].columns:
-            orphans = tables[child].select(fk).join(
-                tables[parent].select(F.col(pk).alias(fk)).distinct(), fk, "left_anti"
-            )
-            parts.append(orphans.agg(_result(name, "references", F.count("*"), "orphans").alias("_r")).select("_r.*"))
-        else:
-            parts.append(spark.range(1).select(_missing(name, "references").alias("_r")).select("_r.*"))
+            add(t, _missing(name, "range"))
 
+    parts = [inputs[t].agg(F.array(*checks).alias("_r")).select(F.inline("_r")) for t, checks in per_table.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -268,3 +269,6 @@ def row_count_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partition_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return partition_profile(Sources(spark, source_dir).order_items, "quantity", "product_id")
+
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -360,3 +360,62 @@ FROM (
   FROM bronze_orders
 ) WHERE _rn = 1
 """
+
+_WS_SQL = r"'^[\s\x{00A0}]+|[\s\x{00A0}]+$'"
+
+
+def _strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, {_WS_SQL}, '', 'g')"
+
+
+def _title_sql(expr: str) -> str:
+    return f"array_to_string(list_transform(string_split(lower({expr}), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')"
+
+
+def _latest_sql(table: str, key: list[str], order: list[str], others: list[str]) -> str:
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in others)
+    lead = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {lead}, {ties}) AS _rn "
+            f"FROM {table}) WHERE _rn = 1)")
+
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT customer_id, {_strip_sql('first_name')} AS first_name, {_strip_sql('last_name')} AS last_name,
+       CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+            ELSE concat_ws(' ', {_strip_sql('first_name')}, {_strip_sql('last_name')}) END AS full_name,
+       lower({_strip_sql('email')}) AS email, phone, {_title_sql(_strip_sql('city'))} AS city,
+       upper({_strip_sql('state')}) AS state, country,
+       CASE WHEN regexp_full_match({_strip_sql('signup_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST({_strip_sql('signup_date')} AS DATE) END AS signup_date,
+       coalesce(lower({_strip_sql('is_active')}) IN ('true', '1', 'yes'), false) AS is_active,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM {_latest_sql('bronze_customers', ['customer_id'], ['_ingested_at', '_batch_id', '_source_file'],
+                  ['first_name', 'last_name', 'email', 'phone', 'city', 'state', 'country', 'signup_date', 'is_active'])}
+"""
+
+SILVER_PRODUCTS_SQL = f"""
+SELECT product_id, {_strip_sql('product_name')} AS product_name, upper({_strip_sql('category')}) AS category,
+       {_strip_sql('brand')} AS brand, unit_price,
+       coalesce(lower({_strip_sql('is_available')}) IN ('true', '1'), false) AS is_available,
+       upper({_strip_sql('sku')}) AS sku, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM {_latest_sql('bronze_products', ['product_id'], ['_ingested_at', '_batch_id', '_source_file'],
+                  ['product_name', 'category', 'brand', 'unit_price', 'is_available', 'sku'])}
+"""
+
+# Deduplicated order lines with line_total: the exact product
+# quantity * price * (100 - discount) carries 4 decimals and equals cents,
+# so rounding it to a whole number rounds the line total half-up to cents.
+SILVER_LINES_SQL = f"""
+SELECT item_id, order_id, product_id, quantity, unit_price, coalesce(discount_pct, 0.0) AS discount_pct,
+       CAST(ROUND(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(18,2))
+                  * (100 - CAST(coalesce(discount_pct, 0.0) AS DECIMAL(5,2))), 0) AS DOUBLE) / 100 AS line_total
+FROM {_latest_sql('bronze_order_items', ['item_id'], ['_ingested_at', '_batch_id', '_source_file'],
+                  ['order_id', 'product_id', 'quantity', 'unit_price', 'discount_pct'])}
+"""
+
+
+REFERENCE_SQL = {
+    "silver_orders": SILVER_ORDERS_SQL,
+    "silver_customers": SILVER_CUSTOMERS_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+}

@@ -100,3 +100,6 @@ def above_average_salary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payroll_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payroll(Sources(spark, source_dir).staff)
+
+
+REFERENCE_SQL: dict[str, str] = {}

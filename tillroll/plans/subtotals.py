@@ -84,3 +84,6 @@ def sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_grouping_sets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_grouping_sets(Silver(spark, source_dir).orders())
+
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -272,4 +272,29 @@ def top_word_per_user_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_word_per_user(parse_post_json(Sources(spark, source_dir).api_responses))
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# -- reference SQL (DuckDB dialect) over the landed ``api_responses`` -------
+
+API_CALL_OUTCOMES_SQL = """
+SELECT request_id, endpoint, request_key,
+       CASE WHEN http_status = 200 THEN 'ok'
+            WHEN (http_status IS NULL OR http_status = 429 OR http_status BETWEEN 500 AND 599) AND attempt < 4 THEN 'retry'
+            ELSE 'dead_letter' END AS outcome,
+       CASE WHEN http_status = 200 THEN NULL WHEN http_status IS NULL THEN 'timeout' WHEN http_status = 429 THEN 'rate_limited'
+            WHEN http_status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'client_error' END AS error_type,
+       error
+FROM api_responses
+"""
+
+FLATTEN_USER_DOCUMENTS_SQL = """
+SELECT request_id, CAST(json_extract(body, '$.id') AS BIGINT) AS user_id, json_extract_string(body, '$.name') AS name,
+       coalesce(json_extract_string(body, '$.email'), 'N/A') AS email,
+       coalesce(json_extract_string(body, '$.address.city'), 'N/A') AS city,
+       coalesce(json_extract_string(body, '$.company.name'), 'N/A') AS company, fetched_at
+FROM api_responses WHERE endpoint = 'users' AND http_status = 200 AND json_valid(body)
+"""
+
+REFERENCE_SQL = {
+    "api_call_outcomes": API_CALL_OUTCOMES_SQL,
+    "flatten_user_documents": FLATTEN_USER_DOCUMENTS_SQL,
+}

@@ -848,3 +848,109 @@ REFERENCE_SQL.update({
     "email_domain_counts": EMAIL_DOMAIN_COUNTS_SQL,
 })
 
+
+SILVER_ORDER_ITEMS_SQL = _with_silver("""
+SELECT item_id, order_id, product_id, quantity, unit_price, discount_pct, line_total,
+       CAST(rank() OVER (PARTITION BY order_id ORDER BY line_total DESC NULLS LAST) AS INTEGER) AS rank_in_order,
+       CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))) OVER (PARTITION BY order_id ORDER BY item_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS running_order_total,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM silver_lines
+""")
+
+ITEM_DELTAS_SQL = _with_silver("""
+SELECT item_id, order_id, line_total,
+       CAST(dense_rank() OVER (PARTITION BY order_id ORDER BY line_total DESC NULLS LAST) AS INTEGER) AS dense_rank_in_order,
+       lag(line_total) OVER w AS prev_item_total,
+       CAST(ROUND(CAST(line_total AS DECIMAL(28,10)) - CAST(lag(line_total) OVER w AS DECIMAL(28,10)), 2) AS DOUBLE) AS diff_from_prev
+FROM silver_lines
+WINDOW w AS (PARTITION BY order_id ORDER BY line_total DESC NULLS LAST, item_id)
+""")
+
+MONTHLY_SALES_BY_STATE_SQL = _with_silver(f"""
+SELECT strftime(o.order_date, '%Y-%m') AS year_month, c.state, CAST({_SUM_AMOUNT} AS DOUBLE) AS revenue, COUNT(*) AS order_count
+FROM silver_orders o LEFT JOIN silver_customers c USING (customer_id)
+WHERE NOT o.is_cancelled AND o.order_date IS NOT NULL GROUP BY 1, 2
+""")
+
+PRODUCT_REVENUE_MONTHLY_SQL = _with_silver(f"""
+SELECT product_id, year_month, CAST(rev AS DOUBLE) AS revenue, units,
+       CAST(SUM(rev) OVER (PARTITION BY product_id ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS cumulative_revenue
+FROM (SELECT product_id, strftime(order_date, '%Y-%m') AS year_month, {_SUM_LINES} AS rev, SUM(quantity) AS units
+      FROM silver_lines JOIN silver_orders USING (order_id) WHERE NOT is_cancelled AND order_date IS NOT NULL GROUP BY 1, 2)
+""")
+
+TOP_PRODUCTS_SQL = _with_silver(f"""
+SELECT product_name, category, CAST(rev AS DOUBLE) AS revenue, units, revenue_rank FROM (
+  SELECT product_name, category, {_SUM_LINES} AS rev, SUM(quantity) AS units,
+         CAST(rank() OVER (ORDER BY {_SUM_LINES} DESC NULLS LAST) AS INTEGER) AS revenue_rank
+  FROM silver_lines JOIN silver_products USING (product_id) GROUP BY product_name, category
+) WHERE revenue_rank <= 5
+""")
+
+TOP_PRODUCT_PER_CATEGORY_SQL = _with_silver(f"""
+SELECT category, product_id, product_name, CAST(rev AS DOUBLE) AS revenue FROM (
+  SELECT category, product_id, product_name, {_SUM_LINES} AS rev,
+         MAX({_SUM_LINES}) OVER (PARTITION BY category) AS best
+  FROM silver_lines JOIN silver_products USING (product_id) GROUP BY category, product_id, product_name
+) WHERE rev = best
+""")
+
+FIRST_ORDER_COHORT_SQL = _with_silver("""
+SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, first_order_date,
+       CAST(date_trunc('month', first_order_date) AS DATE) AS first_order_month,
+       CAST(CASE WHEN signup_date IS NULL OR first_order_date IS NULL THEN NULL
+                 WHEN first_order_date >= signup_date THEN
+                   (year(first_order_date) - year(signup_date)) * 12 + month(first_order_date) - month(signup_date)
+                   - CASE WHEN day(first_order_date) < day(signup_date) THEN 1 ELSE 0 END
+                 ELSE -((year(signup_date) - year(first_order_date)) * 12 + month(signup_date) - month(first_order_date)
+                   - CASE WHEN day(signup_date) < day(first_order_date) THEN 1 ELSE 0 END) END AS INTEGER) AS months_to_first_order
+FROM silver_customers LEFT JOIN (
+  SELECT customer_id, MIN(order_date) AS first_order_date FROM silver_orders
+  WHERE NOT is_cancelled AND order_date IS NOT NULL GROUP BY customer_id
+) USING (customer_id)
+""")
+
+RECENCY_QUANTILE_SCORE_SQL = _with_silver("""
+WITH r AS (
+  SELECT customer_id, CAST(DATE '2025-01-01' - MAX(order_date) AS INTEGER) AS recency_days
+  FROM silver_orders WHERE NOT is_cancelled AND customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id
+), e AS (
+  SELECT quantile_cont(recency_days, 0.25) AS e1, quantile_cont(recency_days, 0.5) AS e2, quantile_cont(recency_days, 0.75) AS e3 FROM r
+)
+SELECT customer_id, recency_days,
+       CAST(5 - CASE WHEN recency_days <= e1 THEN 1 WHEN recency_days <= e2 THEN 2 WHEN recency_days <= e3 THEN 3 ELSE 4 END AS INTEGER)
+         AS r_quantile_score
+FROM r, e
+""")
+
+INVENTORY_HEALTH_SQL = r"""
+WITH inv AS (
+  SELECT * FROM (
+    SELECT product_id, upper(regexp_replace(warehouse_id, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS wh, stock_qty, reorder_level,
+           CASE WHEN regexp_full_match(last_updated, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(last_updated AS DATE) END AS lu,
+           _ingested_at, _batch_id, _source_file
+    FROM bronze_inventory)
+  QUALIFY row_number() OVER (PARTITION BY product_id, wh ORDER BY lu DESC NULLS LAST, _ingested_at DESC, _batch_id DESC,
+                             _source_file DESC, stock_qty DESC NULLS LAST, reorder_level DESC NULLS LAST) = 1
+)
+SELECT COUNT(*) AS stock_rows, COUNT(*) FILTER (WHERE stock_qty <= reorder_level) AS low_stock,
+       COUNT(*) FILTER (WHERE stock_qty = 0) AS out_of_stock,
+       CAST((2 * 1000 * COUNT(*) FILTER (WHERE stock_qty <= reorder_level) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS low_stock_pct,
+       CAST(ROUND(SUM(CAST(stock_qty AS DECIMAL(38,10))) / COUNT(stock_qty), 1) AS DOUBLE) AS avg_stock,
+       CAST(ROUND(SUM(CAST(DATE '2025-01-01' - lu AS DECIMAL(38,10))) / COUNT(lu), 1) AS DOUBLE) AS avg_days_since_update
+FROM inv
+"""
+
+REFERENCE_SQL.update({
+    "silver_order_items": SILVER_ORDER_ITEMS_SQL,
+    "item_deltas": ITEM_DELTAS_SQL,
+    "monthly_sales_by_state": MONTHLY_SALES_BY_STATE_SQL,
+    "product_revenue_monthly": PRODUCT_REVENUE_MONTHLY_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "top_product_per_category": TOP_PRODUCT_PER_CATEGORY_SQL,
+    "first_order_cohort": FIRST_ORDER_COHORT_SQL,
+    "recency_quantile_score": RECENCY_QUANTILE_SCORE_SQL,
+    "inventory_health": INVENTORY_HEALTH_SQL,
+})

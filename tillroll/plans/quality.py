@@ -271,4 +271,73 @@ def partition_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return partition_profile(Sources(spark, source_dir).order_items, "quantity", "product_id")
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# -- reference SQL (DuckDB dialect) over the landed tables ------------------
+
+from tillroll.plans.gold import _with_silver
+
+CONTACT_QUALITY_SQL = _with_silver("""
+SELECT customer_id, digits AS phone_digits,
+       CASE WHEN length(digits) = 10 THEN 'valid' ELSE 'invalid (' || length(digits) || ' digits)' END AS phone_status,
+       es AS email_status,
+       CASE WHEN length(digits) = 10 AND es = 'valid' THEN 'clean' ELSE 'needs fix' END AS contact_status
+FROM (SELECT customer_id, regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS digits,
+             CASE WHEN email IS NULL OR strpos(email, '@') = 0 THEN 'missing @'
+                  WHEN strpos(substr(email, strpos(email, '@') + 1), '.') > 0 THEN 'valid' ELSE 'invalid' END AS es
+      FROM silver_customers)
+""")
+
+INCOMPLETE_PROFILES_SQL = _with_silver(r"""
+SELECT customer_id, full_name, issue FROM (
+  SELECT customer_id, full_name,
+         CASE WHEN phone IS NULL OR regexp_replace(phone, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') = '' THEN 'missing phone'
+              WHEN email IS NULL OR NOT regexp_matches(email, '@.*\.') THEN 'invalid email'
+              WHEN city IS NULL OR regexp_replace(city, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') = '' THEN 'unknown city' END AS issue
+  FROM silver_customers WHERE is_active
+) WHERE issue IS NOT NULL
+""")
+
+QUARANTINE_ORDERS_SQL = _with_silver("""
+SELECT order_id, len(reasons) > 0 AS is_rejected, reasons FROM (
+  SELECT order_id, list_filter([
+      CASE WHEN customer_id IS NULL THEN 'missing customer_id' END,
+      CASE WHEN order_date IS NULL THEN 'missing order_date' END,
+      CASE WHEN total_amount IS NULL THEN 'missing total_amount' END,
+      CASE WHEN total_amount <= 0 THEN 'non-positive total_amount' END,
+      CASE WHEN NOT coalesce(status IN ('pending', 'shipped', 'delivered', 'cancelled', 'returned'), false) THEN 'unknown status' END,
+      CASE WHEN NOT coalesce(payment_method IN ('credit_card', 'debit_card', 'paypal', 'bank_transfer', 'cash'), false)
+           THEN 'unknown payment_method' END], lambda x: x IS NOT NULL) AS reasons
+  FROM silver_orders
+)
+""")
+
+BATCH_GATE_SQL = """
+WITH per AS (
+  SELECT _batch_id AS batch_id, MIN(_ingested_at) AS first_at, COUNT(*) AS total_rows,
+         COUNT(*) FILTER (WHERE bad) AS corrupt_rows,
+         SUM(CAST(total_amount AS DECIMAL(28,10))) FILTER (WHERE NOT bad) AS valid
+  FROM (SELECT *, (CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END) IS NULL
+                  OR total_amount IS NULL OR total_amount <= 0 AS bad FROM bronze_orders)
+  GROUP BY _batch_id
+), seq AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY first_at, batch_id) AS INTEGER) AS batch_seq,
+         (2 * corrupt_rows * 1000 + total_rows) // (2 * total_rows) AS tenths
+  FROM per
+), gated AS (
+  SELECT *, MIN(CASE WHEN tenths > 400 THEN batch_seq END) OVER () AS first_fail FROM seq
+)
+SELECT batch_id, batch_seq,
+       CASE WHEN skipped THEN NULL ELSE total_rows END AS total_rows,
+       CASE WHEN skipped THEN NULL ELSE corrupt_rows END AS corrupt_rows,
+       CASE WHEN skipped THEN NULL ELSE CAST(tenths AS DOUBLE) / 10 END AS corrupt_pct,
+       CASE WHEN skipped THEN NULL ELSE CAST(ROUND(coalesce(valid, 0), 2) AS DOUBLE) END AS valid_amount,
+       CASE WHEN skipped THEN 'skipped' WHEN tenths > 400 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT *, first_fail IS NOT NULL AND batch_seq > first_fail AS skipped FROM gated)
+"""
+
+REFERENCE_SQL = {
+    "contact_quality": CONTACT_QUALITY_SQL,
+    "incomplete_profiles": INCOMPLETE_PROFILES_SQL,
+    "quarantine_orders": QUARANTINE_ORDERS_SQL,
+    "batch_gate": BATCH_GATE_SQL,
+}

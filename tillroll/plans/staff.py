@@ -102,4 +102,23 @@ def payroll_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payroll(Sources(spark, source_dir).staff)
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# -- reference SQL (DuckDB dialect) over the landed ``staff`` table ---------
+
+STAFF_WITH_MANAGER_SQL = """
+SELECT s.emp_id, s.name, s.manager_id, m.name AS manager_name, coalesce(r.n, 0) AS direct_reports
+FROM staff s LEFT JOIN staff m ON m.emp_id = s.manager_id
+LEFT JOIN (SELECT manager_id, COUNT(*) AS n FROM staff WHERE manager_id IS NOT NULL GROUP BY manager_id) r ON r.manager_id = s.emp_id
+"""
+
+ABOVE_AVERAGE_SALARY_SQL = r"""
+SELECT emp_id, name, regexp_replace(department, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS department, salary,
+       CAST(ROUND(SUM(salary) OVER () / COUNT(salary) OVER (), 2) AS DECIMAL(12,2)) AS avg_salary
+FROM staff
+QUALIFY salary * COUNT(salary) OVER () > SUM(salary) OVER ()
+"""
+
+REFERENCE_SQL = {
+    "staff_with_manager": STAFF_WITH_MANAGER_SQL,
+    "above_average_salary": ABOVE_AVERAGE_SALARY_SQL,
+}

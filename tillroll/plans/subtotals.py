@@ -86,4 +86,52 @@ def sales_grouping_sets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_grouping_sets(Silver(spark, source_dir).orders())
 
 
-REFERENCE_SQL: dict[str, str] = {}
+
+# -- reference SQL (DuckDB dialect) over the landed tables ------------------
+
+from tillroll.plans.gold import _with_silver
+
+SALES_GROUPING_SETS_SQL = _with_silver("""
+SELECT payment_method_clean, status,
+       CASE WHEN grouping(payment_method_clean) = 0 AND grouping(status) = 0 THEN 'method+status'
+            WHEN grouping(payment_method_clean) = 0 THEN 'method' ELSE 'status' END AS level,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, COUNT(*) AS orders
+FROM silver_orders WHERE NOT is_cancelled
+GROUP BY GROUPING SETS ((payment_method_clean, status), (payment_method_clean), (status))
+""")
+
+SALES_ROLLUP_SQL = _with_silver("""
+WITH l AS (
+  SELECT CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month, i.line_total, i.quantity
+  FROM silver_lines i JOIN silver_orders o USING (order_id) WHERE NOT o.is_cancelled AND o.order_date IS NOT NULL
+)
+SELECT year, month, CASE WHEN grouping(month) = 1 THEN 'year' ELSE 'month' END AS level,
+       CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, SUM(quantity) AS units
+FROM l GROUP BY GROUPING SETS ((year, month), (year))
+UNION ALL
+SELECT NULL, NULL, 'total', coalesce(CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE), 0.0),
+       CAST(coalesce(SUM(quantity), 0) AS BIGINT) FROM l
+""")
+
+SALES_CUBE_SQL = _with_silver("""
+WITH l AS (
+  SELECT c.state, p.category, i.line_total
+  FROM silver_lines i JOIN silver_orders o USING (order_id)
+  LEFT JOIN silver_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN silver_products p ON p.product_id = i.product_id
+  WHERE NOT o.is_cancelled
+)
+SELECT CASE WHEN grouping(state) = 1 THEN 'ALL' ELSE state END AS state,
+       CASE WHEN grouping(category) = 1 THEN 'ALL' ELSE category END AS category,
+       grouping(state) = 1 AS state_rolled, grouping(category) = 1 AS category_rolled,
+       CASE WHEN grouping(state) = 0 AND grouping(category) = 0 THEN 'state+category' WHEN grouping(state) = 0 THEN 'state'
+            WHEN grouping(category) = 0 THEN 'category' ELSE 'total' END AS level,
+       CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, COUNT(*) AS lines
+FROM l GROUP BY CUBE (state, category)
+""")
+
+REFERENCE_SQL = {
+    "sales_grouping_sets": SALES_GROUPING_SETS_SQL,
+    "sales_rollup": SALES_ROLLUP_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+}

@@ -954,3 +954,45 @@ REFERENCE_SQL.update({
     "recency_quantile_score": RECENCY_QUANTILE_SCORE_SQL,
     "inventory_health": INVENTORY_HEALTH_SQL,
 })
+
+from tillroll.plans.logs import PARSE_WEB_ACCESS_LOG_SQL
+
+_WEB = f"""WITH parsed AS ({PARSE_WEB_ACCESS_LOG_SQL}),
+web AS (SELECT _source_file, line_num, ip, user, event_time, upper(method) AS method,
+               regexp_replace(endpoint, '^[\\s\\x{{00A0}}]+|[\\s\\x{{00A0}}]+$', '', 'g') AS endpoint, status_code, response_size,
+               referrer, user_agent FROM parsed)
+"""
+
+TRAFFIC_SUMMARY_SQL = _WEB + """
+SELECT COUNT(*) AS total_requests, COUNT(DISTINCT ip) AS distinct_ips,
+       COUNT(*) FILTER (WHERE status_code = 200) AS ok_200, COUNT(*) FILTER (WHERE status_code = 403) AS forbidden_403,
+       COUNT(*) FILTER (WHERE status_code = 404) AS not_found_404, COUNT(*) FILTER (WHERE status_code = 500) AS server_error_500,
+       COUNT(*) FILTER (WHERE status_code >= 400) AS errors,
+       CAST((2 * 1000 * COUNT(*) FILTER (WHERE status_code >= 400) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS error_rate_pct
+FROM web
+"""
+
+ENDPOINT_STATS_SQL = _WEB + """
+SELECT endpoint, COUNT(*) AS hits, COUNT(*) FILTER (WHERE status_code = 200) AS ok_hits,
+       COUNT(*) FILTER (WHERE status_code = 404) AS not_found_hits, COUNT(*) FILTER (WHERE status_code = 500) AS server_error_hits,
+       COUNT(*) FILTER (WHERE status_code NOT IN (200, 301, 302)) AS error_hits,
+       COUNT(*) FILTER (WHERE status_code >= 400) AS error_count,
+       CAST((2 * 1000 * COUNT(*) FILTER (WHERE status_code >= 400) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS error_rate_pct,
+       CASE WHEN COUNT(response_size) > 0 THEN
+         CAST((2 * CAST(SUM(response_size) AS HUGEINT) * 100 + COUNT(response_size)) // (2 * COUNT(response_size)) AS DOUBLE) / 100
+       END AS avg_bytes
+FROM web GROUP BY endpoint
+"""
+
+FIRST_SEEN_REQUESTS_SQL = _WEB + """
+SELECT ip, event_time AS first_seen, endpoint, status_code, requests FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY ip) AS requests,
+         row_number() OVER (PARTITION BY ip ORDER BY event_time NULLS LAST, _source_file, line_num) AS k
+  FROM web
+) WHERE k = 1
+"""
+
+REFERENCE_SQL.update({
+    "traffic_summary": TRAFFIC_SUMMARY_SQL,
+    "endpoint_stats": ENDPOINT_STATS_SQL,
+})

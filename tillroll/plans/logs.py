@@ -141,3 +141,19 @@ def extract_error_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def log_level_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_level_summary(Sources(spark, source_dir).app_logs)
+
+
+# -- reference SQL (DuckDB dialect) over the landed ``bronze_web_logs`` -----
+
+PARSE_WEB_ACCESS_LOG_SQL = f"""
+SELECT _source_file, line_no AS line_num, f.ip, nullif(f.usr, '-') AS user, f.ts AS timestamp,
+       strptime(f.ts, '%d/%b/%Y:%H:%M:%S %z') AS event_time, f.method, f.endpoint,
+       CAST(f.status AS INTEGER) AS status_code, CAST(nullif(f.bytes, '-') AS DOUBLE) AS response_size,
+       nullif(f.referrer, '-') AS referrer, f.agent AS user_agent
+FROM (SELECT _source_file, line_no,
+             regexp_extract(line, '{ACCESS_LOG_PATTERN}',
+                            ['ip', 'ident', 'usr', 'ts', 'method', 'endpoint', 'protocol', 'status', 'bytes', 'referrer', 'agent']) AS f
+      FROM bronze_web_logs WHERE regexp_matches(line, '{ACCESS_LOG_PATTERN}'))
+"""
+
+REFERENCE_SQL = {"parse_web_access_log": PARSE_WEB_ACCESS_LOG_SQL}

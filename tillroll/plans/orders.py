@@ -319,7 +319,7 @@ def complement_quantity_pairs_job(spark: SparkSession, source_dir: str) -> DataF
 
 # -- reference SQL (DuckDB dialect) over the landed tables ------------------
 
-from tillroll.plans.gold import _with_silver
+from tillroll.plans.gold import FIRST_SEEN_REQUESTS_SQL, _with_silver
 
 _SIDES = """
 SELECT customer_id, coalesce(bool_or(NOT is_cancelled), false) AS b, coalesce(bool_or(is_cancelled), false) AS c
@@ -460,4 +460,5 @@ REFERENCE_SQL = {
     "complement_quantity_pairs": COMPLEMENT_QUANTITY_PAIRS_SQL,
     "top_orders_per_state_month": TOP_ORDERS_PER_STATE_MONTH_SQL,
     "order_customer_mismatches": ORDER_CUSTOMER_MISMATCHES_SQL,
+    "first_seen_requests": FIRST_SEEN_REQUESTS_SQL,
 }

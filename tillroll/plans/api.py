@@ -298,3 +298,33 @@ REFERENCE_SQL = {
     "api_call_outcomes": API_CALL_OUTCOMES_SQL,
     "flatten_user_documents": FLATTEN_USER_DOCUMENTS_SQL,
 }
+
+LIVE_WEATHER_CURRENT_SQL = """
+SELECT request_id, request_key AS city,
+       TRY_CAST(json_extract(body, '$.latitude') AS DOUBLE) AS lat, TRY_CAST(json_extract(body, '$.longitude') AS DOUBLE) AS lon,
+       TRY_CAST(json_extract(body, '$.current.temperature_2m') AS DOUBLE) AS temp_c,
+       TRY_CAST(json_extract(body, '$.current.relative_humidity_2m') AS DOUBLE) AS humidity_pct,
+       TRY_CAST(json_extract(body, '$.current.wind_speed_10m') AS DOUBLE) AS wind_kmh,
+       TRY_CAST(json_extract(body, '$.current.weather_code') AS INTEGER) AS weather_code,
+       json_extract_string(body, '$.current.time') AS recorded_at, fetched_at
+FROM api_responses WHERE endpoint = 'weather/current' AND http_status = 200 AND json_valid(body)
+"""
+
+LIVE_WEATHER_DAILY_SQL = """
+WITH d AS (
+  SELECT request_id, request_key AS city,
+         coalesce(CAST(json_extract(body, '$.daily.time') AS VARCHAR[]), []) AS t,
+         coalesce(CAST(json_extract(body, '$.daily.temperature_2m_max') AS DOUBLE[]), []) AS hi,
+         coalesce(CAST(json_extract(body, '$.daily.temperature_2m_min') AS DOUBLE[]), []) AS lo
+  FROM api_responses WHERE endpoint = 'weather/current' AND http_status = 200 AND json_valid(body)
+)
+SELECT request_id, city, CAST(i - 1 AS INTEGER) AS day_index,
+       CASE WHEN regexp_full_match(t[i], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(t[i] AS DATE) END AS forecast_date,
+       hi[i] AS temp_max_c, lo[i] AS temp_min_c
+FROM d, range(1, greatest(len(t), len(hi), len(lo)) + 1) AS r(i)
+"""
+
+REFERENCE_SQL.update({
+    "live_weather_current": LIVE_WEATHER_CURRENT_SQL,
+    "live_weather_daily": LIVE_WEATHER_DAILY_SQL,
+})

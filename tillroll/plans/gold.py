@@ -996,3 +996,68 @@ REFERENCE_SQL.update({
     "traffic_summary": TRAFFIC_SUMMARY_SQL,
     "endpoint_stats": ENDPOINT_STATS_SQL,
 })
+
+_INVENTORY = r"""
+SELECT product_id, wh AS warehouse_id, stock_qty, reorder_level, lu AS last_updated,
+       stock_qty <= reorder_level AS is_low_stock, CAST(DATE '2025-01-01' - lu AS INTEGER) AS days_since_update
+FROM (
+  SELECT product_id, upper(regexp_replace(warehouse_id, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS wh, stock_qty, reorder_level,
+         CASE WHEN regexp_full_match(last_updated, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(last_updated AS DATE) END AS lu,
+         _ingested_at, _batch_id, _source_file
+  FROM bronze_inventory)
+QUALIFY row_number() OVER (PARTITION BY product_id, wh ORDER BY lu DESC NULLS LAST, _ingested_at DESC, _batch_id DESC,
+                           _source_file DESC, stock_qty DESC NULLS LAST, reorder_level DESC NULLS LAST) = 1
+"""
+
+SILVER_INVENTORY_SQL = f"SELECT *, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at FROM ({_INVENTORY})"
+
+PRODUCT_STOCK_SQL = _with_silver(f"""
+SELECT p.product_id, p.product_name, p.category, p.unit_price, i.warehouse_id, i.stock_qty, i.reorder_level, i.is_low_stock
+FROM silver_products p LEFT JOIN ({_INVENTORY}) i USING (product_id)
+""")
+
+LOW_STOCK_REPORT_SQL = _with_silver(f"""
+SELECT i.product_id, i.warehouse_id, p.product_name, p.category, i.stock_qty, i.reorder_level,
+       i.reorder_level - i.stock_qty AS shortfall
+FROM ({_INVENTORY}) i LEFT JOIN silver_products p USING (product_id) WHERE i.is_low_stock
+""")
+
+ORDER_SUMMARY_SQL = _with_silver("""
+SELECT o.order_id, o.customer_id, o.order_date, o.status, o.total_amount, c.full_name AS customer_name, c.city, c.state,
+       coalesce(n.item_count, 0) AS item_count
+FROM silver_orders o LEFT JOIN silver_customers c USING (customer_id)
+LEFT JOIN (SELECT order_id, COUNT(*) AS item_count FROM silver_lines WHERE order_id IS NOT NULL GROUP BY order_id) n USING (order_id)
+""")
+
+_SEGMENTS = f"""
+SELECT s.*, CASE WHEN r_score >= 4 AND f_score >= 3 AND m_score >= 3 THEN 'Champion'
+                 WHEN f_score >= 3 AND m_score >= 3 THEN 'Loyal'
+                 WHEN r_score <= 2 AND f_score >= 2 THEN 'At Risk' ELSE 'Lost' END AS segment,
+       c.full_name, c.city, c.state
+FROM ({RFM_SCORES_SQL}) s LEFT JOIN ({SILVER_CUSTOMERS_SQL}) c USING (customer_id)
+"""
+
+RFM_SEGMENTS_SQL = _SEGMENTS
+
+RFM_SEGMENTS_BY_TOTAL_SQL = f"""
+SELECT customer_id, rfm_score, CASE WHEN rfm_score >= 10 THEN 'Champion' WHEN rfm_score >= 7 THEN 'Loyal'
+                                    WHEN rfm_score >= 4 THEN 'At Risk' ELSE 'Lost' END AS segment
+FROM ({RFM_SCORES_SQL})
+"""
+
+SEGMENT_SUMMARY_SQL = f"""
+SELECT segment, COUNT(*) AS customers,
+       CAST(ROUND(SUM(CAST(monetary AS DECIMAL(28,10))) / COUNT(monetary), 2) AS DOUBLE) AS avg_spend,
+       CAST((2 * SUM(recency_days) * 10 + COUNT(recency_days)) // (2 * COUNT(recency_days)) AS DOUBLE) / 10 AS avg_recency_days
+FROM ({_SEGMENTS}) GROUP BY segment
+"""
+
+REFERENCE_SQL.update({
+    "silver_inventory": SILVER_INVENTORY_SQL,
+    "product_stock": PRODUCT_STOCK_SQL,
+    "low_stock_report": LOW_STOCK_REPORT_SQL,
+    "order_summary": ORDER_SUMMARY_SQL,
+    "rfm_segments": RFM_SEGMENTS_SQL,
+    "rfm_segments_by_total": RFM_SEGMENTS_BY_TOTAL_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
+})

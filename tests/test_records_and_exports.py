@@ -150,3 +150,13 @@ def test_approx_visitors_are_within_five_percent(spark):
     for r in approx_daily_unique_visitors(web).collect():
         exact = len({ip for ip, t in rows if t.date() == r["day"]})
         assert abs(r["approx_visitors"] - exact) <= 0.05 * exact
+
+
+def test_read_matching_selects_files_by_suffix(spark, scratch_dir):
+    from tillroll.plans.landing import read_matching
+
+    for name, body in (("a.log", "x\ny\n"), ("b.txt", "z\n"), ("c.log", "w\n")):
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write(body)
+    got = sorted((r["_source_file"], r["line"]) for r in read_matching(spark, scratch_dir, "*.log").collect())
+    assert got == [("a.log", "x"), ("a.log", "y"), ("c.log", "w")]

@@ -328,3 +328,53 @@ REFERENCE_SQL.update({
     "live_weather_current": LIVE_WEATHER_CURRENT_SQL,
     "live_weather_daily": LIVE_WEATHER_DAILY_SQL,
 })
+
+_POSTS = r"""
+SELECT request_id, CAST(json_extract(body, '$.id') AS BIGINT) AS post_id, CAST(json_extract(body, '$.userId') AS BIGINT) AS user_id,
+       json_extract_string(body, '$.title') AS title
+FROM api_responses WHERE endpoint = 'posts' AND http_status = 200 AND json_valid(body)
+"""
+
+TOP_WORD_PER_USER_SQL = f"""
+WITH w AS (
+  SELECT user_id, request_id, generate_subscripts(ws, 1) AS pos, unnest(ws) AS word
+  FROM (SELECT user_id, request_id,
+               list_filter(string_split_regex(lower(title), '[\\s\\x{{00A0}}]+'), lambda x: x <> '') AS ws
+        FROM ({_POSTS}) WHERE title IS NOT NULL AND user_id IS NOT NULL)
+), c AS (
+  SELECT user_id, word, COUNT(*) AS n, MIN(request_id * 100000 + pos) AS first_seen FROM w GROUP BY user_id, word
+)
+SELECT user_id, word AS top_word, n AS count FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, first_seen) AS k FROM c
+) WHERE k = 1
+"""
+
+COLLECT_CATALOG_PAGES_SQL = """
+WITH p AS (
+  SELECT request_key AS crawl, page, CAST(json_extract(body, '$.items') AS STRUCT(product_id VARCHAR, price DOUBLE)[]) AS items
+  FROM api_responses WHERE endpoint = 'catalog' AND http_status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_key, page ORDER BY fetched_at DESC, request_id DESC) = 1
+), s AS (
+  SELECT crawl, MIN(page) AS stop FROM p WHERE coalesce(len(items), 0) = 0 GROUP BY crawl
+)
+SELECT crawl, CAST(page AS INTEGER) AS page, CAST(pos - 1 AS INTEGER) AS position, items[pos].product_id AS product_id,
+       items[pos].price AS price
+FROM (SELECT p.*, generate_subscripts(p.items, 1) AS pos FROM p LEFT JOIN s USING (crawl) WHERE s.stop IS NULL OR p.page < s.stop)
+"""
+
+API_ENDPOINT_HEALTH_SQL = """
+SELECT endpoint, COUNT(*) AS calls, COUNT(*) FILTER (WHERE http_status = 200) AS ok_calls,
+       COUNT(*) FILTER (WHERE coalesce(http_status <> 200, true)
+                          AND NOT ((http_status IS NULL OR http_status = 429 OR http_status BETWEEN 500 AND 599) AND attempt < 4))
+         AS dead_letters,
+       CAST((2 * 1000 * COUNT(*) FILTER (WHERE http_status = 200) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS success_pct,
+       CAST((2 * 100 * SUM(attempt) + COUNT(attempt)) // (2 * COUNT(attempt)) AS DOUBLE) / 100 AS avg_attempts,
+       COUNT(DISTINCT request_key) AS distinct_keys
+FROM api_responses GROUP BY endpoint
+"""
+
+REFERENCE_SQL.update({
+    "top_word_per_user": TOP_WORD_PER_USER_SQL,
+    "collect_catalog_pages": COLLECT_CATALOG_PAGES_SQL,
+    "api_endpoint_health": API_ENDPOINT_HEALTH_SQL,
+})

@@ -123,6 +123,16 @@ def land_store_xml(
     return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_stores", batch_id))
 
 
+def read_matching(spark: SparkSession, folder: str, glob: str, recursive: bool = True) -> DataFrame:
+    """Text lines of the files under ``folder`` whose names match ``glob``
+    (such as ``*.log``), with the file each line came from."""
+    return (
+        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", str(recursive).lower())
+        .text(folder)
+        .select(F.col("_metadata.file_name").alias("_source_file"), F.col("value").alias("line"))
+    )
+
+
 def land_weather_envelope(responses: DataFrame) -> DataFrame:
     """One row per record of each weather envelope's ``data`` list, with the
     envelope's source and fetch time promoted to lineage columns."""

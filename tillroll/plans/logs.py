@@ -157,3 +157,39 @@ FROM (SELECT _source_file, line_no,
 """
 
 REFERENCE_SQL = {"parse_web_access_log": PARSE_WEB_ACCESS_LOG_SQL}
+
+_APP_TOKENS = r"""
+SELECT _source_file, line_no, t,
+       coalesce(regexp_full_match(t[2], '[0-9]{2}:[0-9]{2}:[0-9]{2}'), false) AS has_time
+FROM (SELECT _source_file, line_no,
+             list_filter(string_split_regex(regexp_replace(line, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '[\s\x{00A0}]+'),
+                         lambda w: w <> '') AS t
+      FROM bronze_app_logs)
+WHERE len(t) > 0
+"""
+
+_APP_LINES = f"""
+SELECT _source_file, line_no, CASE WHEN has_time THEN t[3] ELSE t[2] END AS level,
+       CASE WHEN has_time THEN t[4:] ELSE t[3:] END AS rest
+FROM ({_APP_TOKENS})
+WHERE (CASE WHEN has_time THEN t[3] ELSE t[2] END) IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL')
+"""
+
+EXTRACT_ERROR_LINES_SQL = r"""
+SELECT _source_file, line_no, regexp_replace(line, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS text
+FROM bronze_app_logs WHERE contains(line, 'ERROR')
+"""
+
+LOG_LEVEL_SUMMARY_SQL = f"""
+WITH l AS ({_APP_LINES}),
+m AS (SELECT array_to_string(list_filter(rest, lambda x: strpos(x, '=') = 0), ' ') AS message, COUNT(*) AS lines
+      FROM l WHERE level = 'ERROR' GROUP BY 1)
+SELECT 'level' AS kind, level, CAST(NULL AS VARCHAR) AS message, COUNT(*) AS lines, CAST(NULL AS INTEGER) AS rank FROM l GROUP BY level
+UNION ALL
+SELECT 'error_message', 'ERROR', message, lines, CAST(dense_rank() OVER (ORDER BY lines DESC) AS INTEGER) FROM m
+"""
+
+REFERENCE_SQL.update({
+    "extract_error_lines": EXTRACT_ERROR_LINES_SQL,
+    "log_level_summary": LOG_LEVEL_SUMMARY_SQL,
+})

@@ -462,3 +462,12 @@ REFERENCE_SQL = {
     "order_customer_mismatches": ORDER_CUSTOMER_MISMATCHES_SQL,
     "first_seen_requests": FIRST_SEEN_REQUESTS_SQL,
 }
+
+PRODUCT_WORD_COUNTS_SQL = _with_silver(r"""
+SELECT word, COUNT(*) AS occurrences, COUNT(DISTINCT product_id) AS products
+FROM (SELECT product_id, unnest(list_filter(string_split_regex(lower(product_name), '[\s\x{00A0}]+'), lambda x: x <> '')) AS word
+      FROM silver_products WHERE product_name IS NOT NULL)
+GROUP BY word
+""")
+
+REFERENCE_SQL["product_word_counts"] = PRODUCT_WORD_COUNTS_SQL

@@ -378,3 +378,15 @@ REFERENCE_SQL.update({
     "collect_catalog_pages": COLLECT_CATALOG_PAGES_SQL,
     "api_endpoint_health": API_ENDPOINT_HEALTH_SQL,
 })
+
+ENRICH_POSTS_WITH_USERS_SQL = f"""
+WITH u AS (
+  SELECT * FROM ({FLATTEN_USER_DOCUMENTS_SQL}) WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, request_id DESC) = 1
+)
+SELECT p.request_id, p.post_id, p.user_id, p.title, u.name AS author_name, u.email AS author_email, u.city AS author_city,
+       u.company AS author_company
+FROM ({_POSTS}) p LEFT JOIN u ON u.user_id = p.user_id
+"""
+
+REFERENCE_SQL["enrich_posts_with_users"] = ENRICH_POSTS_WITH_USERS_SQL

@@ -1061,3 +1061,56 @@ REFERENCE_SQL.update({
     "rfm_segments_by_total": RFM_SEGMENTS_BY_TOTAL_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,
 })
+
+SILVER_STORES_SQL = r"""
+SELECT store_id, regexp_replace(store_name, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS store_name,
+       array_to_string(list_transform(string_split(lower(regexp_replace(city, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')), ' '),
+                                      lambda w: upper(w[1:1]) || w[2:]), ' ') AS city,
+       upper(regexp_replace(state, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS state,
+       CASE WHEN regexp_full_match(regexp_replace(lat, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+            THEN CAST(regexp_replace(lat, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS DOUBLE) END AS lat,
+       CASE WHEN regexp_full_match(regexp_replace(lon, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+            THEN CAST(regexp_replace(lon, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS DOUBLE) END AS lon,
+       CASE WHEN regexp_full_match(opened_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(opened_date AS DATE) END AS opened_date,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM bronze_stores
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY _ingested_at DESC, _batch_id DESC, _source_file DESC,
+                           store_name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST, lat DESC NULLS LAST,
+                           lon DESC NULLS LAST, opened_date DESC NULLS LAST) = 1
+"""
+
+SILVER_WEB_LOGS_SQL = _WEB + """
+SELECT _source_file, line_num, ip, user, event_time, method, endpoint, status_code, response_size, referrer, user_agent,
+       status_code >= 400 AS is_error,
+       CASE WHEN response_size IS NOT NULL THEN
+         CAST((2 * CAST(response_size AS HUGEINT) * 100 + 1024) // (2 * 1024) AS DOUBLE) / 100 END AS response_kb,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS _silver_loaded_at
+FROM web
+"""
+
+FLAG_CATEGORIES_SQL = _with_silver("""
+WITH l AS (
+  SELECT i.order_id, i.line_total, o.is_cancelled, p.category
+  FROM silver_lines i JOIN silver_orders o USING (order_id) JOIN silver_products p USING (product_id)
+), overall AS (SELECT SUM(CAST(line_total AS DECIMAL(38,10))) AS s, COUNT(line_total) AS n FROM l),
+per AS (
+  SELECT category, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT CASE WHEN is_cancelled THEN order_id END) AS cancelled,
+         SUM(CAST(line_total AS DECIMAL(38,10))) AS s, COUNT(line_total) AS n
+  FROM l WHERE category IS NOT NULL GROUP BY category
+), flagged AS (
+  SELECT per.category, per.orders, per.cancelled, per.s, per.n,
+         list_filter([CASE WHEN per.orders < 3 THEN 'few orders' END, CASE WHEN per.cancelled > 1 THEN 'high cancels' END,
+                      CASE WHEN per.s * overall.n < overall.s * per.n THEN 'low avg' END], lambda x: x IS NOT NULL) AS f
+  FROM per, overall
+)
+SELECT category, orders, cancelled,
+       CAST(sign(s) * ((2 * abs(CAST(s * 100 AS HUGEINT)) + n) // (2 * n)) AS DOUBLE) / 100 AS avg_line,
+       array_to_string(f, ', ') AS flags
+FROM flagged WHERE len(f) > 0
+""")
+
+REFERENCE_SQL.update({
+    "silver_stores": SILVER_STORES_SQL,
+    "silver_web_logs": SILVER_WEB_LOGS_SQL,
+    "flag_categories": FLAG_CATEGORIES_SQL,
+})

@@ -150,3 +150,13 @@ def land_weather_envelope(responses: DataFrame) -> DataFrame:
 
 def land_weather_envelope_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_weather_envelope(Sources(spark, source_dir).weather_responses)
+
+
+# Reference SQL (DuckDB dialect) over the landed ``weather_responses``.
+LAND_WEATHER_ENVELOPE_SQL = """
+SELECT response_id, d.city, d.state, d.date, d.temp_c, d.humidity_pct, d.condition, source AS _api_source,
+       fetched_at AS _api_fetched_at, _source_file
+FROM (SELECT *, unnest(data) AS d FROM weather_responses)
+"""
+
+REFERENCE_SQL = {"land_weather_envelope": LAND_WEATHER_ENVELOPE_SQL}

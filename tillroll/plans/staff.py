@@ -122,3 +122,21 @@ REFERENCE_SQL = {
     "staff_with_manager": STAFF_WITH_MANAGER_SQL,
     "above_average_salary": ABOVE_AVERAGE_SALARY_SQL,
 }
+
+PAYROLL_SQL = """
+WITH m AS (
+  SELECT emp_id, salary,
+         CASE WHEN DATE '2025-01-01' >= hire_date THEN
+                (year(DATE '2025-01-01') - year(hire_date)) * 12 + month(DATE '2025-01-01') - month(hire_date)
+                - CASE WHEN day(DATE '2025-01-01') < day(hire_date) THEN 1 ELSE 0 END
+              ELSE 0 END AS months
+  FROM staff
+)
+SELECT 'employee' AS kind, emp_id, CAST(months AS INTEGER) AS months_worked, CAST(salary * months AS DECIMAL(22,2)) AS pay,
+       CAST(NULL AS BIGINT) AS skipped
+FROM m WHERE salary IS NOT NULL
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(coalesce(SUM(salary * months), 0) AS DECIMAL(22,2)), COUNT(*) FILTER (WHERE salary IS NULL) FROM m
+"""
+
+REFERENCE_SQL["payroll"] = PAYROLL_SQL

@@ -471,3 +471,10 @@ GROUP BY word
 """)
 
 REFERENCE_SQL["product_word_counts"] = PRODUCT_WORD_COUNTS_SQL
+
+ASSIGN_EXPORT_CHUNKS_SQL = _with_silver("""
+SELECT item_id, row_number() OVER (ORDER BY item_id) AS row_num, (row_number() OVER (ORDER BY item_id) - 1) // 10000 AS chunk
+FROM silver_lines
+""")
+
+REFERENCE_SQL["assign_export_chunks"] = ASSIGN_EXPORT_CHUNKS_SQL

@@ -341,3 +341,39 @@ REFERENCE_SQL = {
     "quarantine_orders": QUARANTINE_ORDERS_SQL,
     "batch_gate": BATCH_GATE_SQL,
 }
+
+def _quality_sql() -> str:
+    from tillroll.plans.gold import _INVENTORY
+
+    rows = []
+    for t, cols in NOT_NULL.items():
+        for c in cols:
+            rows.append((f"{t}.{c} not null", "not_null", f"(SELECT COUNT(*) FROM {t} WHERE {c} IS NULL)", "nulls"))
+    for t, c in UNIQUE:
+        # Rows minus distinct keys, with NULL counted as one key.
+        dup = f"COUNT(*) - COUNT(DISTINCT {c}) - coalesce(MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END), 0)"
+        rows.append((f"{t}.{c} unique", "unique", f"(SELECT {dup} FROM {t})", "duplicates"))
+    for child, fk, parent, pk in REFERENCES:
+        rows.append((f"{child}.{fk} references {parent}", "references",
+                     f"(SELECT COUNT(*) FROM {child} WHERE {fk} IS NULL OR {fk} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL))",
+                     "orphans"))
+    for t, c, op, bound in RANGES:
+        rows.append((f"{t}.{c} {op} {bound}", "range", f"(SELECT COUNT(*) FROM {t} WHERE NOT ({c} {op} {bound}))", "rows out of range"))
+    selects = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, '{kind}' AS check_type, CAST({expr} AS BIGINT) AS violations" for name, kind, expr, _ in rows
+    )
+    nouns = " ".join(f"WHEN '{name}' THEN '{noun}'" for name, _, _, noun in rows)
+    body = f"""
+WITH customers AS (SELECT * FROM silver_customers), orders AS (SELECT * FROM silver_orders),
+order_items AS (SELECT * FROM silver_lines), products AS (SELECT * FROM silver_products), inventory AS ({_INVENTORY}),
+checks AS ({selects})
+SELECT check_name, check_type, violations, CASE WHEN violations = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+       violations || ' ' || CASE check_name {nouns} END AS detail
+FROM checks
+"""
+    return _with_silver(body)
+
+
+QUALITY_REPORT_SQL = _quality_sql()
+
+REFERENCE_SQL["quality_report"] = QUALITY_REPORT_SQL

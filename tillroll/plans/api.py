@@ -89,7 +89,9 @@ def parse_post_json(api: DataFrame) -> DataFrame:
     return post.select(
         "*",
         F.when(F.col("title").isNotNull(), F.size(words(F.col("title")))).cast("int").alias("title_words"),
-        F.to_json(F.struct(F.col("post_id").alias("id"), F.col("user_id").alias("userId"), "title")).alias("post_json"),
+        F.to_json(
+            F.struct(F.col("post_id").alias("id"), F.col("user_id").alias("userId"), "title"), {"ignoreNullFields": "false"}
+        ).alias("post_json"),
     )
 
 
@@ -390,3 +392,35 @@ FROM ({_POSTS}) p LEFT JOIN u ON u.user_id = p.user_id
 """
 
 REFERENCE_SQL["enrich_posts_with_users"] = ENRICH_POSTS_WITH_USERS_SQL
+
+PARSE_POST_JSON_SQL = r"""
+SELECT request_id, post_id, user_id, title, body,
+       CAST(CASE WHEN title IS NOT NULL THEN len(list_filter(string_split_regex(title, '[\s\x{00A0}]+'), lambda x: x <> '')) END
+            AS INTEGER) AS title_words,
+       CAST(json_object('id', post_id, 'userId', user_id, 'title', title) AS VARCHAR) AS post_json
+FROM (SELECT request_id, TRY_CAST(json_extract(body, '$.id') AS BIGINT) AS post_id,
+             TRY_CAST(json_extract(body, '$.userId') AS BIGINT) AS user_id, json_extract_string(body, '$.title') AS title,
+             json_extract_string(body, '$.body') AS body
+      FROM api_responses WHERE endpoint = 'posts' AND http_status = 200 AND json_valid(body))
+"""
+
+FLATTEN_COUNTRY_DOCUMENTS_SQL = """
+WITH c AS (
+  SELECT request_id, request_key, body, list_sort(json_keys(body, '$.currencies')) AS codes,
+         list_sort(json_keys(body, '$.languages')) AS langs
+  FROM api_responses WHERE endpoint = 'countries' AND http_status = 200 AND json_valid(body)
+)
+SELECT request_id, request_key AS country_code, json_extract_string(body, '$.name.common') AS common_name,
+       json_extract_string(body, '$.capital[0]') AS capital, codes[1] AS currency_code,
+       json_extract_string(json_extract(body, '$.currencies'), '$."' || codes[1] || '".name') AS currency_name,
+       CASE WHEN len(langs) > 0 THEN
+         array_to_string(list_transform(langs, lambda k: json_extract_string(json_extract(body, '$.languages'), '$."' || k || '"')), ', ')
+       END AS languages,
+       coalesce(TRY_CAST(json_extract(body, '$.population') AS BIGINT), 0) AS population
+FROM c
+"""
+
+REFERENCE_SQL.update({
+    "parse_post_json": PARSE_POST_JSON_SQL,
+    "flatten_country_documents": FLATTEN_COUNTRY_DOCUMENTS_SQL,
+})

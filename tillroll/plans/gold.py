@@ -1114,3 +1114,43 @@ REFERENCE_SQL.update({
     "silver_web_logs": SILVER_WEB_LOGS_SQL,
     "flag_categories": FLAG_CATEGORIES_SQL,
 })
+
+from tillroll.plans.api import LIVE_WEATHER_CURRENT_SQL
+
+SILVER_WEATHER_SQL = rf"""
+WITH r AS (
+  SELECT d.city AS raw_city, 'file' AS feed,
+         coalesce(CAST(CASE WHEN regexp_full_match(d.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(d.date AS DATE) END
+                       AS TIMESTAMPTZ), TRY_CAST(fetched_at AS TIMESTAMPTZ)) AS reading_time,
+         d.temp_c, d.humidity_pct, CAST(NULL AS DOUBLE) AS wind_kmh, CAST(NULL AS INTEGER) AS weather_code,
+         regexp_replace(d.condition, '^[\s\x{{00A0}}]+|[\s\x{{00A0}}]+$', '', 'g') AS condition
+  FROM (SELECT *, unnest(data) AS d FROM weather_responses)
+  UNION ALL
+  SELECT city, 'live', fetched_at, temp_c, humidity_pct, wind_kmh, weather_code, CAST(NULL AS VARCHAR)
+  FROM ({LIVE_WEATHER_CURRENT_SQL})
+), c AS (
+  SELECT array_to_string(list_transform(string_split(lower(regexp_replace(raw_city, '^[\s\x{{00A0}}]+|[\s\x{{00A0}}]+$', '', 'g')), ' '),
+                                        lambda w: upper(w[1:1]) || w[2:]), ' ') AS city, * EXCLUDE (raw_city)
+  FROM r
+)
+SELECT city, feed, reading_time, temp_c, humidity_pct, wind_kmh, weather_code, condition FROM c
+WHERE city IS NOT NULL AND city <> ''
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY reading_time DESC NULLS LAST, feed = 'live' DESC, temp_c DESC NULLS LAST,
+                           feed DESC, humidity_pct DESC NULLS LAST, wind_kmh DESC NULLS LAST, weather_code DESC NULLS LAST,
+                           condition DESC NULLS LAST) = 1
+"""
+
+CUSTOMER_LIFETIME_SQL = _with_silver(f"""
+SELECT customer_id, first_order, last_order, CAST(last_order - first_order AS INTEGER) AS tenure_days,
+       ROUND(ROUND(CASE WHEN day(last_order) = day(first_order) OR (last_order = last_day(last_order) AND first_order = last_day(first_order))
+                        THEN m ELSE m + (day(last_order) - day(first_order)) / 31.0 END, 8), 2) AS tenure_months,
+       order_count, CAST(rev AS DOUBLE) AS lifetime_value
+FROM (SELECT customer_id, MIN(order_date) AS first_order, MAX(order_date) AS last_order, COUNT(*) AS order_count, {_SUM_AMOUNT} AS rev,
+             (year(MAX(order_date)) - year(MIN(order_date))) * 12 + month(MAX(order_date)) - month(MIN(order_date)) AS m
+      FROM silver_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id)
+""")
+
+REFERENCE_SQL.update({
+    "silver_weather": SILVER_WEATHER_SQL,
+    "customer_lifetime": CUSTOMER_LIFETIME_SQL,
+})

@@ -377,3 +377,26 @@ FROM checks
 QUALITY_REPORT_SQL = _quality_sql()
 
 REFERENCE_SQL["quality_report"] = QUALITY_REPORT_SQL
+
+def _row_count_audit_sql() -> str:
+    from tillroll.plans.gold import SILVER_STORES_SQL, SILVER_INVENTORY_SQL
+
+    silver = {
+        "customers": "silver_customers", "orders": "silver_orders", "order_items": "silver_lines",
+        "products": "silver_products", "inventory": f"({SILVER_INVENTORY_SQL})", "stores": f"({SILVER_STORES_SQL})",
+    }
+    parts = [f"SELECT 'bronze' AS layer, '{t}' AS table_name, COUNT(*) AS row_count, 'ok' AS status FROM bronze_{t}"
+             for t in AUDITED_TABLES]
+    parts += [f"SELECT 'silver', '{t}', COUNT(*), 'ok' FROM {silver[t]}" for t in AUDITED_TABLES]
+    rows = "\nUNION ALL\n".join(parts)
+    return _with_silver(f"""
+WITH counts AS ({rows})
+SELECT * FROM counts
+UNION ALL
+SELECT 'total', CAST(NULL AS VARCHAR), CAST(SUM(row_count) AS BIGINT), 'ok' FROM counts
+""")
+
+
+ROW_COUNT_AUDIT_SQL = _row_count_audit_sql()
+
+REFERENCE_SQL["row_count_audit"] = ROW_COUNT_AUDIT_SQL

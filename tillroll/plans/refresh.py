@@ -69,3 +69,38 @@ def nightly_refresh(
 
 def nightly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return nightly_refresh(spark, source_dir, new_run_dir(spark, "nightly_refresh"), "nightly")
+
+
+# -- reference SQL (DuckDB dialect): rows written per table -----------------
+
+
+def _refresh_counts_sql() -> str:
+    from tillroll.plans import gold, silver
+
+    tables = [
+        ("silver", "silver_customers", silver.SILVER_CUSTOMERS_SQL),
+        ("silver", "silver_orders", silver.SILVER_ORDERS_SQL),
+        ("silver", "silver_order_items", silver.SILVER_LINES_SQL),
+        ("silver", "silver_products", silver.SILVER_PRODUCTS_SQL),
+        ("silver", "silver_inventory", gold.SILVER_INVENTORY_SQL),
+        ("silver", "silver_stores", gold.SILVER_STORES_SQL),
+        ("silver", "silver_web_logs", gold.SILVER_WEB_LOGS_SQL),
+        ("silver", "silver_weather", gold.SILVER_WEATHER_SQL),
+        ("gold", "daily_sales", gold.DAILY_SALES_SQL),
+        ("gold", "monthly_sales_by_state", gold.MONTHLY_SALES_BY_STATE_SQL),
+        ("gold", "rfm_scores", gold.RFM_SCORES_SQL),
+        ("gold", "rfm_segments", gold.RFM_SEGMENTS_SQL),
+        ("gold", "product_revenue", gold.PRODUCT_REVENUE_SQL),
+        ("gold", "product_revenue_monthly", gold.PRODUCT_REVENUE_MONTHLY_SQL),
+        ("gold", "top_customers", gold.TOP_CUSTOMERS_SQL),
+        ("gold", "mom_growth", gold.MOM_GROWTH_SQL),
+        ("gold", "category_revenue", gold.CATEGORY_REVENUE_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, (SELECT COUNT(*) FROM ({sql})) AS row_count" for layer, name, sql in tables
+    )
+
+
+NIGHTLY_REFRESH_SQL = _refresh_counts_sql()
+
+REFERENCE_SQL = {"nightly_refresh": NIGHTLY_REFRESH_SQL}

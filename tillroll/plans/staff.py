@@ -140,3 +140,19 @@ SELECT 'total', NULL, NULL, CAST(coalesce(SUM(salary * months), 0) AS DECIMAL(22
 """
 
 REFERENCE_SQL["payroll"] = PAYROLL_SQL
+
+STAFF_REPORTING_LEVELS_SQL = """
+WITH RECURSIVE walk(emp_id, cur, nxt, seen, level) AS (
+  SELECT emp_id, emp_id, manager_id, [emp_id], 0 FROM staff
+  UNION ALL
+  SELECT w.emp_id, s.emp_id, s.manager_id, list_append(w.seen, s.emp_id), w.level + 1
+  FROM walk w JOIN staff s ON s.emp_id = w.nxt
+  WHERE w.nxt IS NOT NULL AND NOT list_contains(w.seen, w.nxt)
+)
+SELECT emp_id, CAST(level AS INTEGER) AS level, cur AS top_id,
+       CASE WHEN nxt IS NULL THEN CASE WHEN level = 0 THEN 'root' ELSE 'complete' END
+            WHEN list_contains(seen, nxt) THEN 'cycle' ELSE 'broken' END AS chain_status
+FROM walk QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY level DESC) = 1
+"""
+
+REFERENCE_SQL["staff_reporting_levels"] = STAFF_REPORTING_LEVELS_SQL

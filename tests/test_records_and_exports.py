@@ -160,3 +160,24 @@ def test_read_matching_selects_files_by_suffix(spark, scratch_dir):
             fh.write(body)
     got = sorted((r["_source_file"], r["line"]) for r in read_matching(spark, scratch_dir, "*.log").collect())
     assert got == [("a.log", "x"), ("a.log", "y"), ("c.log", "w")]
+
+
+def test_read_lines_numbers_lines_before_dropping_blanks(spark, scratch_dir):
+    from tillroll.plans.landing import read_lines
+
+    body = "".join(f"line {i}\n" if i % 7 else "\n" for i in range(1, 3001))
+    path = os.path.join(scratch_dir, "big.log")
+    with open(path, "w") as fh:
+        fh.write(body)
+    with open(os.path.join(scratch_dir, "small.log"), "w") as fh:
+        fh.write("a\n\nb\n")
+    # Small splits so that one file is read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, scratch_dir, numbered=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    big = [(r["line_num"], r["line"]) for r in got if r["_source_file"].endswith("big.log")]
+    assert sorted(big) == [(i, f"line {i}") for i in range(1, 3001) if i % 7]
+    small = sorted((r["line_num"], r["line"]) for r in got if r["_source_file"].endswith("small.log"))
+    assert small == [(1, "a"), (3, "b")]

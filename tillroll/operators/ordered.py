@@ -7,11 +7,12 @@ sort of the whole input:
 
 1. ``orderBy(group, order)`` range-partitions on the full composite key, so a
    hot group is spread over as many partitions as its size needs.
-2. The sorted rows are pinned with ``checkpoint()`` (into the session's
-   ``spark.checkpoint.dir``), so partition ids and row ids stay fixed
+2. In the same stage, each sorted partition computes local positions and
+   running values in Arrow batches (``mapInPandas``), carrying state from
+   batch to batch.
+3. The result is pinned with ``checkpoint()`` (into the session's
+   ``spark.checkpoint.dir``), so partition ids and local values stay fixed
    through task retries and lost executors.
-3. Each partition computes local positions and running values in Arrow
-   batches (``mapInPandas``), carrying state from batch to batch.
 4. Only the last group of a partition can continue into the next one, so a
    summary of one row per partition gives every carry. That table is
    bounded by the partition count and is broadcast back.

@@ -123,6 +123,30 @@ def land_store_xml(
     return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_stores", batch_id))
 
 
+def read_lines(spark: SparkSession, path: str, numbered: bool = False, drop_blank: bool = True) -> DataFrame:
+    """Text lines with their file; with ``numbered``, also the 1-based
+    ``line_num`` within the file, assigned before blank lines are dropped.
+
+    Line numbers come from ``ordered_scan`` grouped by file and ordered by
+    (split start, row position within the split): a large file is numbered
+    across many tasks, never read whole by one.
+    """
+    from tillroll.operators.ordered import ordered_scan
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    if numbered:
+        lines = ordered_scan(lines, ["_source_file"], [F.col("_block"), F.col("_row")], pos_col="line_num")
+    if drop_blank:
+        lines = lines.where(F.trim(F.col("line")) != "")
+    cols = ["_source_file"] + (["line_num"] if numbered else []) + ["line"]
+    return lines.select(*cols)
+
+
 def read_matching(spark: SparkSession, folder: str, glob: str, recursive: bool = True) -> DataFrame:
     """Text lines of the files under ``folder`` whose names match ``glob``
     (such as ``*.log``), with the file each line came from."""

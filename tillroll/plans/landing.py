@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import strip_ws
 from tillroll.sources.store import write_version
 from tillroll.sources.tables import Sources
 
@@ -142,7 +143,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False, drop_blan
     if numbered:
         lines = ordered_scan(lines, ["_source_file"], [F.col("_block"), F.col("_row")], pos_col="line_num")
     if drop_blank:
-        lines = lines.where(F.trim(F.col("line")) != "")
+        lines = lines.where(strip_ws(F.col("line")) != "")
     cols = ["_source_file"] + (["line_num"] if numbered else []) + ["line"]
     return lines.select(*cols)
 

@@ -1,39 +1,38 @@
 """Keep one row per key.
 
-Both operators are a single hash-partitioned aggregate over a struct, so
-duplicates are already reduced map-side before the shuffle, and a hot key
-is combined in partial aggregates instead of being sorted in one task.
+The survivor is the first row by ``order`` within its key, picked with
+``row_number() = 1``. Spark plans that filter as a partial
+``WindowGroupLimit`` before the shuffle: every map task forwards only its
+best row per key, so even a flood of copies of one key reaches the final
+task as one row per map task, never as the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], agg) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-        # The remaining columns break any tie left by the ordering, so the
-        # survivor is the same on every run.
-        *[F.col(c).alias(c) for c in others],
-    )
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], descending: bool) -> DataFrame:
+    cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    # The remaining columns break any tie left by the ordering, so the
+    # survivor is the same on every run. NULL sorts lowest either way.
+    cols += [F.col(c) for c in df.columns if c not in keys]
+    sort = [c.desc_nulls_last() if descending else c.asc_nulls_first() for c in cols]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` values per key (NULL sorts lowest)."""
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, descending=True)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the smallest ``order`` values per key (NULL sorts lowest)."""
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, order, descending=False)
 
 
 LANDING_ORDER = ("_ingested_at", "_batch_id", "_source_file")

@@ -3,8 +3,8 @@
 Each conform function takes the bronze DataFrame and returns the silver one;
 bronze lineage columns are dropped and ``_silver_loaded_at`` records the run
 time. Deduplication keeps the latest landed version of a key (greatest
-``_ingested_at``, then ``_batch_id``, then ``_source_file``) through one
-partial aggregate, not a sort of every key's rows.
+``_ingested_at``, then ``_batch_id``, then ``_source_file``), reduced per map
+task before the shuffle.
 """
 
 from __future__ import annotations

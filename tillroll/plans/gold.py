@@ -107,25 +107,38 @@ def rfm_measures(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 def rfm_scores(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary quartile tiles for every customer with
-    active orders. Each tile is a global ``ntile(4)`` over (measure,
-    customer_id), computed from range-partitioned positions; a NULL measure
-    (no amounts at all) sorts first, so it takes the lowest tile."""
-    m = pin(rfm_measures(orders, as_of))
-    scored = m
-    for measure, tile_col in (("recency_days", "_rt"), ("frequency", "_ft"), ("monetary", "_mt")):
-        scan = ordered_scan(scored, [], [F.col(measure).asc(), F.col("customer_id").asc()])
-        sized = with_group_size(scan, [])
-        scored = sized.withColumn(tile_col, tile(F.col("_pos"), F.col("_n"), 4)).drop("_pos", "_n")
-    r = (F.lit(5) - F.col("_rt")).cast("int")
-    return scored.select(
+    active orders.
+
+    Each tile is a global ``ntile(4)`` over (measure, customer_id). The three
+    measures are stacked as (customer, measure name, value) rows and ranked
+    by one ``ordered_scan`` grouped by measure name: one range sort for all
+    three orderings, then one aggregate per customer puts the tiles back
+    together. A NULL measure (no amounts at all) sorts first, so it takes the
+    lowest tile.
+    """
+    m = rfm_measures(orders, as_of)
+    names = ("recency_days", "frequency", "monetary")
+    stacked = m.select(
+        "customer_id",
+        F.inline(F.array(*[F.struct(F.lit(n).alias("_m"), F.col(n).cast("double").alias("_v")) for n in names])),
+    )
+    scan = ordered_scan(stacked, ["_m"], [F.col("_v").asc_nulls_first(), F.col("customer_id").asc()])
+    tiled = with_group_size(scan, ["_m"]).withColumn("_t", tile(F.col("_pos"), F.col("_n"), 4))
+    per = tiled.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("_m") == n, F.col("_t"))).alias(f"_t_{n}") for n in names],
+        *[F.max(F.when(F.col("_m") == n, F.col("_v"))).alias(f"_v_{n}") for n in names],
+    )
+    r = (F.lit(5) - F.col("_t_recency_days")).cast("int")
+    f, mo = F.col("_t_frequency").cast("int"), F.col("_t_monetary").cast("int")
+    return per.select(
         "customer_id",
-        F.col("recency_days").cast("int").alias("recency_days"),
-        "frequency",
-        "monetary",
+        F.col("_v_recency_days").cast("int").alias("recency_days"),
+        F.col("_v_frequency").cast("long").alias("frequency"),
+        F.col("_v_monetary").alias("monetary"),
         r.alias("r_score"),
-        F.col("_ft").alias("f_score"),
-        F.col("_mt").alias("m_score"),
-        (r + F.col("_ft") + F.col("_mt")).cast("int").alias("rfm_score"),
+        f.alias("f_score"),
+        mo.alias("m_score"),
+        (r + f + mo).cast("int").alias("rfm_score"),
     )
 
 

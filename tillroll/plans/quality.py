@@ -70,10 +70,18 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         for c in cols:
             name = f"{t}.{c} not null"
             add(t, _result(name, "not_null", F.count_if(F.col(c).isNull()), "nulls") if c in tables[t].columns else _missing(name, "not_null"))
-    for t, c in UNIQUE:
+    for i, (t, c) in enumerate(UNIQUE):
         name = f"{t}.{c} unique"
-        dup = F.count("*") - F.count_distinct(F.struct(c))
-        add(t, _result(name, "unique", dup, "duplicates") if c in tables[t].columns else _missing(name, "unique"))
+        if c in tables[t].columns:
+            # Rows minus distinct keys (NULL is one key) = rows that are not
+            # the first of their key. A deduplicated table is already
+            # clustered and sorted by its key, so this window adds no
+            # exchange and no sort; it runs before the key joins below.
+            first = Window.partitionBy(c).orderBy(c)
+            inputs[t] = inputs[t].withColumn(f"_u{i}", F.row_number().over(first))
+            add(t, _result(name, "unique", F.count_if(F.col(f"_u{i}") > 1), "duplicates"))
+        else:
+            add(t, _missing(name, "unique"))
     for i, (child, fk, parent, pk) in enumerate(REFERENCES):
         name = f"{child}.{fk} references {parent}"
         if fk in tables[child].columns and pk in tables[parent].columns:

@@ -2,8 +2,6 @@ import json
 import os
 from datetime import date, datetime, timezone
 
-from pyspark.sql import functions as F
-
 from tillroll.plans import exports, records
 from tillroll.plans.api import top_word_per_user
 from tillroll.plans.fetch import fetch_by_key

@@ -774,7 +774,7 @@ _SUM_LINES = "ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2)"
 _SUM_AMOUNT = "ROUND(SUM(CAST(total_amount AS DECIMAL(28,10))), 2)"
 
 PRODUCT_REVENUE_SQL = _with_silver(f"""
-SELECT product_id, CAST({_SUM_LINES} AS DOUBLE) AS total_revenue, SUM(quantity) AS units_sold,
+SELECT product_id, CAST({_SUM_LINES} AS DOUBLE) AS total_revenue, CAST(SUM(quantity) AS BIGINT) AS units_sold,
        COUNT(DISTINCT order_id) AS order_count,
        CASE WHEN COUNT(line_total) > 0 THEN {_half_up_sql(f"CAST({_SUM_LINES} * 100 AS HUGEINT)", "COUNT(line_total)")} END AS avg_line_value
 FROM silver_lines JOIN silver_orders USING (order_id) WHERE NOT is_cancelled GROUP BY product_id
@@ -786,7 +786,7 @@ SELECT category, order_count, units, CAST(rev AS DOUBLE) AS revenue, avg_line_va
          {_half_up_sql("CAST(rev * 100 AS HUGEINT) * 1000", "CAST(SUM(rev) OVER () * 100 AS HUGEINT)", 10)} END AS revenue_share_pct,
        CAST(rank() OVER (ORDER BY rev DESC NULLS LAST) AS INTEGER) AS revenue_rank
 FROM (
-  SELECT category, COUNT(DISTINCT order_id) AS order_count, SUM(quantity) AS units, {_SUM_LINES} AS rev,
+  SELECT category, COUNT(DISTINCT order_id) AS order_count, CAST(SUM(quantity) AS BIGINT) AS units, {_SUM_LINES} AS rev,
          CASE WHEN COUNT(line_total) > 0 THEN {_half_up_sql(f"CAST({_SUM_LINES} * 100 AS HUGEINT)", "COUNT(line_total)")} END AS avg_line_value
   FROM silver_lines JOIN silver_products USING (product_id) GROUP BY category
 )
@@ -890,13 +890,13 @@ PRODUCT_REVENUE_MONTHLY_SQL = _with_silver(f"""
 SELECT product_id, year_month, CAST(rev AS DOUBLE) AS revenue, units,
        CAST(SUM(rev) OVER (PARTITION BY product_id ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
          AS cumulative_revenue
-FROM (SELECT product_id, strftime(order_date, '%Y-%m') AS year_month, {_SUM_LINES} AS rev, SUM(quantity) AS units
+FROM (SELECT product_id, strftime(order_date, '%Y-%m') AS year_month, {_SUM_LINES} AS rev, CAST(SUM(quantity) AS BIGINT) AS units
       FROM silver_lines JOIN silver_orders USING (order_id) WHERE NOT is_cancelled AND order_date IS NOT NULL GROUP BY 1, 2)
 """)
 
 TOP_PRODUCTS_SQL = _with_silver(f"""
 SELECT product_name, category, CAST(rev AS DOUBLE) AS revenue, units, revenue_rank FROM (
-  SELECT product_name, category, {_SUM_LINES} AS rev, SUM(quantity) AS units,
+  SELECT product_name, category, {_SUM_LINES} AS rev, CAST(SUM(quantity) AS BIGINT) AS units,
          CAST(rank() OVER (ORDER BY {_SUM_LINES} DESC NULLS LAST) AS INTEGER) AS revenue_rank
   FROM silver_lines JOIN silver_products USING (product_id) GROUP BY product_name, category
 ) WHERE revenue_rank <= 5

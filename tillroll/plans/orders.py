@@ -379,7 +379,7 @@ FROM s a
 """)
 
 FIRST_N_VALID_ORDERS_SQL = _with_silver("""
-SELECT CAST(nvalid AS INTEGER) AS position, order_id, order_date, total_amount, ninvalid AS skipped_before
+SELECT CAST(nvalid AS INTEGER) AS position, order_id, order_date, total_amount, CAST(ninvalid AS BIGINT) AS skipped_before
 FROM (
   SELECT *, SUM(CASE WHEN v THEN 1 ELSE 0 END) OVER w AS nvalid, SUM(CASE WHEN v THEN 0 ELSE 1 END) OVER w AS ninvalid
   FROM (SELECT order_id, order_date, total_amount,

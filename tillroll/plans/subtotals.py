@@ -106,7 +106,7 @@ WITH l AS (
   FROM silver_lines i JOIN silver_orders o USING (order_id) WHERE NOT o.is_cancelled AND o.order_date IS NOT NULL
 )
 SELECT year, month, CASE WHEN grouping(month) = 1 THEN 'year' ELSE 'month' END AS level,
-       CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, SUM(quantity) AS units
+       CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue, CAST(SUM(quantity) AS BIGINT) AS units
 FROM l GROUP BY GROUPING SETS ((year, month), (year))
 UNION ALL
 SELECT NULL, NULL, 'total', coalesce(CAST(ROUND(SUM(CAST(line_total AS DECIMAL(28,10))), 2) AS DOUBLE), 0.0),

@@ -34,6 +34,7 @@ def utc_midnight(d: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
+    """The first day of a date's month."""
     return F.trunc(_c(d), "month")
 
 
@@ -43,6 +44,7 @@ def week_start(d: Column | str) -> Column:
 
 
 def year_month(d: Column | str) -> Column:
+    """A date's month as ``yyyy-MM`` text."""
     return F.date_format(_c(d), "yyyy-MM")
 
 

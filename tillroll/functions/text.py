@@ -20,10 +20,12 @@ def strip_ws(col: Column | str) -> Column:
 
 
 def lower_trim(col: Column | str) -> Column:
+    """Stripped and lower-cased."""
     return F.lower(strip_ws(col))
 
 
 def upper_trim(col: Column | str) -> Column:
+    """Stripped and upper-cased."""
     return F.upper(strip_ws(col))
 
 

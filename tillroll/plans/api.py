@@ -35,6 +35,8 @@ def ok_payloads(api: DataFrame, endpoint: str) -> DataFrame:
 
 
 def live_weather_current(api: DataFrame) -> DataFrame:
+    """Current conditions of each successful live-weather call: position,
+    temperature, humidity, wind, weather code and reading time."""
     p = ok_payloads(api, "weather/current")
     v = F.col("_v")
     return p.select(
@@ -76,6 +78,8 @@ def live_weather_daily(api: DataFrame) -> DataFrame:
 
 
 def parse_post_json(api: DataFrame) -> DataFrame:
+    """Typed fields of each landed post payload, its title's word count, and the
+    post rendered back to compact JSON (keys id, userId, title)."""
     p = ok_payloads(api, "posts")
     v = F.col("_v")
     title = _get(v, "$.title", "string")
@@ -96,6 +100,8 @@ def parse_post_json(api: DataFrame) -> DataFrame:
 
 
 def flatten_user_documents(api: DataFrame) -> DataFrame:
+    """Name, e-mail, city and company of each landed user payload; missing values
+    default to ``N/A``."""
     p = ok_payloads(api, "users")
     v = F.col("_v")
     na = F.lit("N/A")
@@ -111,6 +117,8 @@ def flatten_user_documents(api: DataFrame) -> DataFrame:
 
 
 def flatten_country_documents(api: DataFrame) -> DataFrame:
+    """Common name, first capital, first currency (by code) and the languages (by
+    key, joined) of each country payload; population defaults to 0."""
     p = ok_payloads(api, "countries")
     v = F.col("_v")
     currencies = _get(v, "$.currencies", "map<string, struct<name: string>>")
@@ -200,6 +208,8 @@ def enrich_posts_with_users(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def api_endpoint_health(api: DataFrame) -> DataFrame:
+    """Per endpoint: calls, successes and success rate, dead letters, mean
+    attempts and distinct keys."""
     o = api_call_outcomes(api).join(api.select("request_id", "attempt"), "request_id")
     return o.groupBy("endpoint").agg(
         F.count("*").alias("calls"),

@@ -44,6 +44,8 @@ def _sales(orders: DataFrame, key: Column, name: str) -> DataFrame:
 
 
 def daily_sales(orders: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Active orders per order date: revenue, order count, distinct customers and
+    average order value."""
     active = orders.where(F.col("is_cancelled") == F.lit(False))
     agg = active.groupBy("order_date").agg(
         _revenue().alias("_rev"), F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("unique_customers")
@@ -59,15 +61,19 @@ def daily_sales(orders: DataFrame, run_at: datetime | None = None) -> DataFrame:
 
 
 def weekly_sales(orders: DataFrame) -> DataFrame:
+    """Active orders per calendar week (starting Monday): revenue, count and average order value."""
     active = orders.where((F.col("is_cancelled") == F.lit(False)) & F.col("order_date").isNotNull())
     return _sales(active, week_start("order_date"), "week_start")
 
 
 def monthly_sales(orders: DataFrame) -> DataFrame:
+    """All orders, cancelled included, per calendar month: revenue, count and
+    average order value."""
     return _sales(orders.where(F.col("order_date").isNotNull()), month_start("order_date"), "month_start")
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
+    """All orders per order date: count, revenue, mean amount and how many were cancelled."""
     agg = orders.groupBy("order_date").agg(
         F.count("*").alias("order_count"),
         _revenue().alias("_rev"),
@@ -88,6 +94,8 @@ def _active_dated(orders: DataFrame) -> DataFrame:
 
 
 def monthly_sales_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Active revenue and order count per month and customer state; orders of
+    unknown customers fall under a NULL state."""
     o = _active_dated(orders)
     joined = o.join(customers.select("customer_id", "state"), "customer_id", "left")
     agg = joined.groupBy(year_month("order_date").alias("year_month"), "state").agg(
@@ -97,6 +105,8 @@ def monthly_sales_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def rfm_measures(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer with active orders: days since the last order, distinct
+    orders and total spend."""
     o = _active_dated(orders).where(F.col("customer_id").isNotNull())
     return o.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
@@ -143,6 +153,8 @@ def rfm_scores(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def segment_by_scores(scores: DataFrame) -> Column:
+    """The RFM segment of a scored customer: the first rule that matches, from
+    Champion down to Lost."""
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return (
         F.when((r >= 4) & (f >= 3) & (m >= 3), "Champion")
@@ -153,11 +165,13 @@ def segment_by_scores(scores: DataFrame) -> Column:
 
 
 def rfm_segments(scores: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scored customers with their segment and their name, city and state."""
     seg = scores.withColumn("segment", segment_by_scores(scores))
     return seg.join(customers.select("customer_id", "full_name", "city", "state"), "customer_id", "left")
 
 
 def rfm_segments_by_total(scores: DataFrame) -> DataFrame:
+    """Scored customers segmented by their total RFM score alone."""
     s = F.col("rfm_score")
     segment = F.when(s >= 10, "Champion").when(s >= 7, "Loyal").when(s >= 4, "At Risk").otherwise("Lost")
     return scores.select("customer_id", "rfm_score", segment.alias("segment"))
@@ -177,6 +191,7 @@ def recency_quantile_score(scores: DataFrame) -> DataFrame:
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
+    """Per segment: customers, mean spend and mean recency."""
     agg = segments.groupBy("segment").agg(
         F.count("*").alias("customers"), F.avg(exact("monetary")).alias("_spend"), F.avg(F.col("recency_days").cast("decimal(20,0)")).alias("_rec")
     )
@@ -203,6 +218,7 @@ def product_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def product_revenue_monthly(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Active revenue and units per product and month, with each product's cumulative revenue."""
     l = _active_lines(lines, orders).where(F.col("order_date").isNotNull())
     agg = l.groupBy("product_id", year_month("order_date").alias("year_month")).agg(
         _revenue("line_total").alias("_rev"), F.sum("quantity").alias("units")
@@ -220,6 +236,8 @@ def product_revenue_monthly(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def top_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Known customers ranked by active revenue (ties share a rank), with order
+    count and average order value."""
     o = orders.where(F.col("is_cancelled") == F.lit(False))
     agg = o.groupBy("customer_id").agg(_revenue().alias("_rev"), F.count_distinct("order_id").alias("order_count"))
     known = agg.join(customers.select("customer_id", "full_name", "city", "state"), "customer_id")
@@ -235,6 +253,8 @@ def top_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def mom_growth(orders: DataFrame) -> DataFrame:
+    """Active revenue per month against the previous month that has sales: growth
+    percent and a growth / decline / flat label."""
     o = _active_dated(orders)
     monthly = o.groupBy(year_month("order_date").alias("year_month")).agg(F.round(_revenue(), 2).alias("_rev"))
     # One row per calendar month.
@@ -253,6 +273,7 @@ def mom_growth(orders: DataFrame) -> DataFrame:
 
 
 def never_ordered_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Catalogue products that appear on no order line."""
     return products.join(lines.select("product_id"), "product_id", "left_anti").select(
         "product_id", "product_name", "category", "unit_price"
     )
@@ -264,6 +285,8 @@ def _lines_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_revenue(lines: DataFrame, products: DataFrame, top: int | None = None) -> DataFrame:
+    """Per category over all lines: orders, units, revenue, mean line, share of
+    total revenue and rank; ``top`` keeps the best ranks."""
     l = _lines_with_products(lines, products)
     agg = l.groupBy("category").agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -288,6 +311,7 @@ def category_revenue(lines: DataFrame, products: DataFrame, top: int | None = No
 
 
 def top_products(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """Products grouped by name and category, ranked by revenue; the best ``n`` ranks, ties kept."""
     l = _lines_with_products(lines, products)
     agg = l.groupBy("product_name", "category").agg(F.round(_revenue("line_total"), 2).alias("_rev"), F.sum("quantity").alias("units"))
     ranked = agg.select(
@@ -298,6 +322,7 @@ def top_products(lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame
 
 
 def top_product_per_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The product or products with the highest revenue in each category."""
     l = _lines_with_products(lines, products)
     per = l.groupBy("category", "product_id", "product_name").agg(F.round(_revenue("line_total"), 2).alias("_rev"))
     best = per.groupBy("category").agg(F.max("_rev").alias("_best"))
@@ -308,6 +333,7 @@ def top_product_per_category(lines: DataFrame, products: DataFrame) -> DataFrame
 
 
 def acquisition_cohort(customers: DataFrame) -> DataFrame:
+    """New and cumulative customers per signup month."""
     c = customers.where(F.col("signup_date").isNotNull())
     agg = c.groupBy(year_month("signup_date").alias("signup_month")).agg(F.count("*").alias("new_customers"))
     # One row per calendar month.
@@ -316,6 +342,7 @@ def acquisition_cohort(customers: DataFrame) -> DataFrame:
 
 
 def first_order_cohort(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer's signup month, first active order and the whole months between them."""
     first = _active_dated(orders).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     c = customers.select("customer_id", "signup_date").join(first, "customer_id", "left")
     return c.select(
@@ -328,6 +355,8 @@ def first_order_cohort(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def customer_lifetime(orders: DataFrame) -> DataFrame:
+    """Per customer: first and last order, tenure in days and in months, order
+    count and lifetime value."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     agg = o.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
@@ -347,6 +376,8 @@ def customer_lifetime(orders: DataFrame) -> DataFrame:
 
 
 def new_customers(orders: DataFrame, as_of: date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Customers whose first order falls in the ``days`` before ``as_of``, with
+    days since that order."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     first = o.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     lo = F.date_sub(F.lit(as_of), days)
@@ -356,6 +387,8 @@ def new_customers(orders: DataFrame, as_of: date = DEFAULT_AS_OF, days: int = 90
 
 
 def revenue_kpis(orders: DataFrame) -> DataFrame:
+    """One row: orders, cancellations and their rate, active revenue and mean,
+    distinct customers and the date range."""
     active = F.col("is_cancelled") == F.lit(False)
     k = orders.agg(
         F.count("*").alias("total_orders"),
@@ -379,6 +412,8 @@ def revenue_kpis(orders: DataFrame) -> DataFrame:
 
 
 def inventory_health(inventory: DataFrame) -> DataFrame:
+    """One row: stock rows, low and out-of-stock counts, low-stock share, mean
+    stock and mean age in days."""
     k = inventory.agg(
         F.count("*").alias("stock_rows"),
         F.count_if(F.col("is_low_stock")).alias("low_stock"),
@@ -393,6 +428,7 @@ def inventory_health(inventory: DataFrame) -> DataFrame:
 
 
 def low_stock_report(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Low-stock rows with product names and the shortfall, lowest stock first."""
     low = inventory.where(F.col("is_low_stock"))
     j = low.join(products.select("product_id", "product_name", "category"), "product_id", "left")
     return j.select(
@@ -402,6 +438,7 @@ def low_stock_report(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def traffic_summary(web: DataFrame) -> DataFrame:
+    """One row: requests, distinct IPs, counts of the key statuses, errors and error rate."""
     s = F.col("status_code")
     k = web.agg(
         F.count("*").alias("total_requests"),
@@ -416,6 +453,8 @@ def traffic_summary(web: DataFrame) -> DataFrame:
 
 
 def endpoint_stats(web: DataFrame, top: int | None = None) -> DataFrame:
+    """Per endpoint: hits, status counts, both error measures, error rate and
+    mean response size; ``top`` keeps the busiest."""
     s = F.col("status_code")
     agg = web.groupBy("endpoint").agg(
         F.count("*").alias("hits"),
@@ -439,6 +478,7 @@ def endpoint_stats(web: DataFrame, top: int | None = None) -> DataFrame:
 
 
 def order_summary(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order with its customer's name, city and state and its number of lines."""
     counts = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("item_count"))
     o = orders.join(customers.select("customer_id", F.col("full_name").alias("customer_name"), "city", "state"), "customer_id", "left")
     o = o.join(counts, "order_id", "left")
@@ -449,6 +489,7 @@ def order_summary(orders: DataFrame, customers: DataFrame, lines: DataFrame) ->
 
 
 def product_stock(products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every product with each of its stock rows; products without stock keep one row."""
     j = products.join(inventory.select("product_id", "warehouse_id", "stock_qty", "reorder_level", "is_low_stock"), "product_id", "left")
     return j.select("product_id", "product_name", "category", "unit_price", "warehouse_id", "stock_qty", "reorder_level", "is_low_stock")
 
@@ -476,6 +517,8 @@ def item_deltas(lines: DataFrame) -> DataFrame:
 
 
 def flag_categories(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Categories with few orders, many cancellations or a below-average mean
+    line, with the flags listed."""
     l = lines.join(orders.select("order_id", "is_cancelled"), "order_id").join(
         products.select("product_id", "category"), "product_id"
     )
@@ -499,12 +542,15 @@ def flag_categories(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def email_domain_counts(customers: DataFrame) -> DataFrame:
+    """Customers per e-mail domain of well-formed addresses, plus one row for
+    invalid or missing ones."""
     valid = is_valid_email(F.col("email"))
     tagged = customers.select(F.when(valid, F.substring_index("email", "@", -1)).alias("domain"), (~valid).alias("is_invalid"))
     return tagged.groupBy("domain", "is_invalid").agg(F.count("*").alias("customers")).select("domain", "customers", "is_invalid")
 
 
 def amount_outliers(orders: DataFrame, k: float = 3.0) -> DataFrame:
+    """Active orders above mean + ``k`` sample standard deviations of the active amounts."""
     active = orders.where(F.col("is_cancelled") == F.lit(False))
     stats = active.agg(F.avg("total_amount").alias("_mean"), F.stddev_samp("total_amount").alias("_sd"))
     t = stats.select((F.col("_mean") + F.lit(k) * F.col("_sd")).alias("threshold"))
@@ -514,6 +560,7 @@ def amount_outliers(orders: DataFrame, k: float = 3.0) -> DataFrame:
 
 
 def customer_order_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order count and revenue per customer, zero for customers without orders."""
     agg = orders.groupBy("customer_id").agg(F.count("*").alias("_n"), _revenue().alias("_rev"))
     j = customers.select("customer_id", "full_name").join(agg, "customer_id", "left")
     return j.select(

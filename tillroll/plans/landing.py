@@ -94,6 +94,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def land_inventory_json(
     spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
 ) -> DataFrame:
+    """Land JSON-array inventory files as bronze rows (one per element) with
+    lineage; with ``target_dir``, append them as the batch's version."""
     raw = read_json_array(spark, path, INVENTORY_SCHEMA).select(*INVENTORY_SCHEMA.fieldNames(), "_metadata")
     rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
     if target_dir is None:
@@ -117,6 +119,8 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, fields: tuple
 def land_store_xml(
     spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
 ) -> DataFrame:
+    """Land XML store files as all-text bronze rows with lineage; with
+    ``target_dir``, append them as the batch's version."""
     raw = read_xml_records(spark, path, "store", STORE_FIELDS).select(*STORE_FIELDS, "_metadata")
     rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
     if target_dir is None:

@@ -31,14 +31,17 @@ def customer_sides(orders: DataFrame) -> DataFrame:
 
 
 def buyers_and_cancellers(orders: DataFrame) -> DataFrame:
+    """Customers with an active order who also cancelled one."""
     return customer_sides(orders).where(F.col("_buyer") & F.col("_canceller")).select("customer_id")
 
 
 def buyers_never_cancelled(orders: DataFrame) -> DataFrame:
+    """Customers with an active order who never cancelled."""
     return customer_sides(orders).where(F.col("_buyer") & ~F.col("_canceller")).select("customer_id")
 
 
 def one_sided_customers(orders: DataFrame) -> DataFrame:
+    """Customers who only bought or only cancelled, labelled with their side."""
     s = customer_sides(orders)
     return s.where(F.col("_buyer") != F.col("_canceller")).select(
         "customer_id", F.when(F.col("_buyer"), "buyer_only").otherwise("canceller_only").alias("side")
@@ -56,6 +59,7 @@ def snapshot_diff(previous: DataFrame, current: DataFrame, key: str) -> DataFram
 
 
 def order_customer_mismatches(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders without a known customer and customers without orders, each with the reason."""
     ids = customers.select("customer_id")
     orphan_orders = orders.join(ids, "customer_id", "left_anti").select(
         "order_id", "customer_id", F.lit("order without customer").alias("reason")
@@ -83,6 +87,8 @@ def top_orders_per_state_month(orders: DataFrame, customers: DataFrame, n: int =
 
 
 def orders_global_rank(orders: DataFrame) -> DataFrame:
+    """Every order ranked by amount over the whole table: unique position, tie-
+    sharing rank and decile."""
     o = orders.where(F.col("total_amount").isNotNull()).select("order_id", "total_amount")
     scan = ordered_scan(o, [], [F.col("total_amount").desc(), F.col("order_id")], pos_col="position")
     ranked = tie_rank(scan, [], ["total_amount"], pos_col="position", rank_col="amount_rank")
@@ -91,6 +97,7 @@ def orders_global_rank(orders: DataFrame) -> DataFrame:
 
 
 def first_spend_crossing(orders: DataFrame, limit: float = 1000.0) -> DataFrame:
+    """Per customer, the first active order at which running spend goes strictly above ``limit``."""
     o = orders.where(
         (F.col("is_cancelled") == F.lit(False)) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     ).select("customer_id", "order_id", "order_date", "total_amount")
@@ -107,6 +114,8 @@ def first_spend_crossing(orders: DataFrame, limit: float = 1000.0) -> DataFrame:
 
 
 def steps_to_next_greater_order(orders: DataFrame) -> DataFrame:
+    """For each active order, how many orders later the customer places a
+    strictly larger one (0 if never)."""
     o = orders.where(
         (F.col("is_cancelled") == F.lit(False)) & F.col("customer_id").isNotNull()
         & F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
@@ -116,6 +125,7 @@ def steps_to_next_greater_order(orders: DataFrame) -> DataFrame:
 
 
 def first_seen_requests(web: DataFrame) -> DataFrame:
+    """The first request of each client IP (by time, file and line), with its request count."""
     agg = web.groupBy("ip").agg(
         F.min(F.struct(F.col("event_time").isNull(), "event_time", "_source_file", "line_num", "endpoint", "status_code")).alias("_f"),
         F.count("*").alias("requests"),
@@ -125,6 +135,8 @@ def first_seen_requests(web: DataFrame) -> DataFrame:
 
 
 def first_unique_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer, the earliest product bought on exactly one of their lines
+    (NULL if every product repeats)."""
     o = orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
     l = lines.join(o, "order_id").select("customer_id", "product_id", "order_date", "order_id", "item_id")
     per = l.groupBy("customer_id", "product_id").agg(
@@ -145,6 +157,8 @@ def nth_highest_order_amount(orders: DataFrame, n: int = 2) -> DataFrame:
 
 
 def first_n_valid_orders(orders: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` valid orders by date, each with the number of invalid
+    orders passed before it."""
     o = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date", "total_amount", "customer_id")
     valid = F.col("customer_id").isNotNull() & F.coalesce(F.col("total_amount") > 0, F.lit(False))
     o = o.withColumn("_valid", valid)
@@ -161,6 +175,7 @@ def first_n_valid_orders(orders: DataFrame, n: int = 100) -> DataFrame:
 
 
 def assign_export_chunks(lines: DataFrame, size: int = 10000) -> DataFrame:
+    """Order lines numbered by item id and cut into export chunks of ``size`` rows."""
     scan = ordered_scan(lines.select("item_id"), [], [F.col("item_id")], pos_col="row_num")
     return scan.select("item_id", "row_num", F.floor((F.col("row_num") - 1) / size).cast("long").alias("chunk"))
 
@@ -177,6 +192,8 @@ def orders_page(orders: DataFrame, limit: int = 50, offset: int = 100) -> DataFr
 
 
 def product_word_counts(products: DataFrame) -> DataFrame:
+    """Word frequencies over product names, case-insensitive, with the number of
+    products using each word."""
     w = products.where(F.col("product_name").isNotNull()).select(
         "product_id", F.explode(words(F.lower("product_name"))).alias("word")
     )
@@ -184,6 +201,7 @@ def product_word_counts(products: DataFrame) -> DataFrame:
 
 
 def order_value_histogram(orders: DataFrame, width: float = 50.0) -> DataFrame:
+    """Count and revenue of active orders per fixed-width amount bucket."""
     o = orders.where((F.col("is_cancelled") == F.lit(False)) & F.col("total_amount").isNotNull())
     bucket = (F.floor(F.col("total_amount") / width) * width).cast("double")
     agg = o.groupBy(bucket.alias("bucket_start")).agg(F.count("*").alias("orders"), F.sum(exact("total_amount")).alias("_rev"))

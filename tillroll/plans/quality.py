@@ -135,6 +135,7 @@ def _email_status(email: Column) -> Column:
 
 
 def contact_quality(customers: DataFrame) -> DataFrame:
+    """Each customer's phone digits and phone, e-mail and overall contact status."""
     digits = ascii_digits(F.col("phone"))
     n = F.length(digits)
     phone_status = F.when(n == 10, "valid").otherwise(F.format_string("invalid (%d digits)", n))
@@ -149,6 +150,7 @@ def contact_quality(customers: DataFrame) -> DataFrame:
 
 
 def incomplete_profiles(customers: DataFrame) -> DataFrame:
+    """Active customers whose profile has an issue, labelled with the first one found."""
     def blank(c: str) -> Column:
         return F.col(c).isNull() | (strip_ws(c) == "")
 
@@ -232,6 +234,7 @@ def partition_profile(df: DataFrame, value: str, key: str) -> DataFrame:
 
 
 def silver_tables(s: Silver) -> dict[str, DataFrame]:
+    """The silver tables the quality checks run over."""
     return {
         "customers": s.customers(),
         "orders": s.orders(),

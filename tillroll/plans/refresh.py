@@ -23,6 +23,8 @@ def nightly_refresh(
     spark: SparkSession, source_dir: str, out_root: str, batch_id: str, run_at: datetime | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
+    """Build the silver tables, the gold marts and the quality results as version
+    ``batch_id``, and return the rows per table."""
     s = Silver(spark, source_dir, run_at, as_of)
     written: list[tuple[str, str, str]] = []
 

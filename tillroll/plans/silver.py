@@ -49,6 +49,7 @@ TRUE_WORDS_PRODUCT = ("true", "1")
 
 
 def loaded_at(run_at: datetime | None) -> Column:
+    """The run time as a timestamp literal."""
     return F.lit(run_at or DEFAULT_RUN_AT).cast("timestamp")
 
 
@@ -57,6 +58,8 @@ def _flag(col: str, true_words: tuple[str, ...]) -> Column:
 
 
 def silver_customers(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Latest version of each customer, with trimmed names, lower-case e-mail,
+    capitalised city, upper-case state, parsed signup date and an active flag."""
     c = latest_landed(bronze, ["customer_id"])
     first, last = strip_ws("first_name"), strip_ws("last_name")
     return c.select(
@@ -111,6 +114,8 @@ def conform_order_rows(bronze: DataFrame) -> DataFrame:
 
 
 def silver_orders(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Latest version of each order, typed and normalised, with the cancellation
+    flag, value tier and display payment method."""
     latest = latest_landed(bronze, ["order_id"])
     return conform_order_rows(latest).select(*SILVER_ORDER_COLUMNS, loaded_at(run_at).alias("_silver_loaded_at"))
 
@@ -164,6 +169,8 @@ def silver_order_items(bronze: DataFrame, run_at: datetime | None = None) -> Dat
 
 
 def silver_products(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Latest version of each product, with trimmed names, upper-case category
+    and SKU and an availability flag."""
     p = latest_landed(bronze, ["product_id"])
     return p.select(
         "product_id",
@@ -178,6 +185,8 @@ def silver_products(bronze: DataFrame, run_at: datetime | None = None) -> DataFr
 
 
 def silver_inventory(bronze: DataFrame, as_of: date = DEFAULT_AS_OF, run_at: datetime | None = None) -> DataFrame:
+    """Latest snapshot per product and warehouse, with a low-stock flag and the
+    age in days at ``as_of``."""
     typed = bronze.withColumns({"warehouse_id": upper_trim("warehouse_id"), "last_updated": iso_date("last_updated")})
     latest = latest_per_key(typed, ["product_id", "warehouse_id"], ["last_updated", "_ingested_at", "_batch_id", "_source_file"])
     return latest.select(
@@ -198,6 +207,8 @@ def _dotted_number(col: Column) -> Column:
 
 
 def silver_stores(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Latest version of each store, with clean text, dotted-decimal coordinates
+    and the opening date."""
     s = latest_landed(bronze, ["store_id"])
     return s.select(
         "store_id",

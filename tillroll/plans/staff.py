@@ -15,6 +15,8 @@ from tillroll.sources.tables import Sources
 
 
 def staff_with_manager(staff: DataFrame) -> DataFrame:
+    """Every employee with the manager's name (NULL for the root or a manager not
+    on file) and the number of direct reports."""
     mgr = staff.select(F.col("emp_id").alias("manager_id"), F.col("name").alias("manager_name"))
     reports = staff.where(F.col("manager_id").isNotNull()).groupBy(F.col("manager_id").alias("emp_id")).agg(
         F.count("*").alias("direct_reports")
@@ -63,6 +65,7 @@ def staff_reporting_levels(staff: DataFrame) -> DataFrame:
 
 
 def above_average_salary(staff: DataFrame) -> DataFrame:
+    """Employees paid strictly more than the company-wide mean salary."""
     avg = staff.agg(F.avg(F.col("salary").cast(DecimalType(20, 2))).alias("_avg"))
     return staff.crossJoin(F.broadcast(avg)).where(F.col("salary") > F.col("_avg")).select(
         "emp_id", "name", strip_ws("department").alias("department"), "salary",
@@ -71,6 +74,8 @@ def above_average_salary(staff: DataFrame) -> DataFrame:
 
 
 def payroll(staff: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly salary times whole months worked up to ``as_of`` per employee,
+    plus a total row with the rows skipped for a missing salary."""
     months = F.greatest(whole_months_between(F.col("hire_date"), F.lit(as_of)), F.lit(0))
     paid = staff.where(F.col("salary").isNotNull()).select(
         F.lit("employee").alias("kind"), "emp_id", months.alias("months_worked"),

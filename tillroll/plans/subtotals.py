@@ -39,6 +39,8 @@ def sales_rollup(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def sales_cube(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Active line revenue for every combination of customer state and product
+    category, rolled-up levels shown as ``ALL``."""
     l = (
         _active_lines(lines, orders)
         .join(customers.select("customer_id", "state"), "customer_id", "left")
@@ -61,6 +63,7 @@ def sales_cube(lines: DataFrame, orders: DataFrame, customers: DataFrame, produc
 
 
 def sales_grouping_sets(orders: DataFrame) -> DataFrame:
+    """Active revenue by payment method and status, by method, and by status."""
     o = orders.where(F.col("is_cancelled") == F.lit(False))
     g = o.groupingSets(
         [["payment_method_clean", "status"], ["payment_method_clean"], ["status"]], "payment_method_clean", "status"

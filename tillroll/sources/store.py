@@ -21,6 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the filesystem that holds it."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -569,6 +569,48 @@ def customer_order_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_order_gaps(orders: DataFrame) -> DataFrame:
+    """Per active order: the customer's previous active order date (by date,
+    then order id), the gap in days, and the customer's mean gap.
+
+    Previous orders come from skew-safe positions and a join on (customer,
+    position - 1). The mean of consecutive gaps telescopes to (last - first)
+    / (orders - 1), so it is a plain aggregate.
+    """
+    o = _active_dated(orders).where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_date")
+    scan = ordered_scan(o, ["customer_id"], [F.col("order_date"), F.col("order_id")])
+    prev = scan.select("customer_id", (F.col("_pos") + 1).alias("_pos"), F.col("order_date").alias("prev_order_date"))
+    span = o.groupBy("customer_id").agg(
+        F.datediff(F.max("order_date"), F.min("order_date")).alias("_span"), F.count("*").alias("_n")
+    )
+    mean_gap = F.when(F.col("_n") > 1, half_up_ratio(F.col("_span"), F.col("_n") - 1, 1))
+    return (
+        scan.join(prev, ["customer_id", "_pos"], "left")
+        .join(span, "customer_id")
+        .select(
+            "customer_id", "order_id", "order_date", "prev_order_date",
+            F.datediff("order_date", "prev_order_date").alias("gap_days"), mean_gap.alias("mean_gap_days"),
+        )
+    )
+
+
+def monthly_category_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Active line revenue per month and category, with the category's
+    revenue in its previous month with sales and the growth percent."""
+    l = _active_lines(lines, orders).where(F.col("order_date").isNotNull()).join(
+        products.select("product_id", "category"), "product_id"
+    )
+    agg = l.groupBy(year_month("order_date").alias("year_month"), "category").agg(F.round(_revenue("line_total"), 2).alias("_rev"))
+    # One row per category and month with sales.
+    w = Window.partitionBy("category").orderBy("year_month")
+    with_prev = agg.select("year_month", "category", "_rev", F.lag("_rev").over(w).alias("_prev"))
+    growth = F.round(F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.nullif(F.col("_prev"), F.lit(0))), 1)
+    return with_prev.select(
+        "year_month", "category", money("_rev").alias("revenue"), money("_prev").alias("prev_revenue"),
+        growth.cast("double").alias("growth_pct"),
+    )
+
+
 # -- jobs over a data set folder -------------------------------------------
 
 
@@ -724,6 +766,15 @@ def customer_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame
     return customer_order_totals(s.customers(), s.orders())
 
 
+def customer_order_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_order_gaps(Silver(spark, source_dir).orders())
+
+
+def monthly_category_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return monthly_category_sales(s.lines(), s.orders(), s.products())
+
+
 # -- reference SQL (DuckDB dialect) over the landed tables ------------------
 # Ratios are rounded half-up in integer cents so that both engines round the
 # same exact value.
@@ -1214,3 +1265,33 @@ REFERENCE_SQL.update({
     "silver_weather": SILVER_WEATHER_SQL,
     "customer_lifetime": CUSTOMER_LIFETIME_SQL,
 })
+
+CUSTOMER_ORDER_GAPS_SQL = _with_silver("""
+SELECT customer_id, order_id, order_date, prev_order_date, CAST(order_date - prev_order_date AS INTEGER) AS gap_days,
+       CASE WHEN n > 1 THEN CAST((2 * span * 10 + (n - 1)) // (2 * (n - 1)) AS DOUBLE) / 10 END AS mean_gap_days
+FROM (
+  SELECT customer_id, order_id, order_date,
+         lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS prev_order_date,
+         COUNT(*) OVER (PARTITION BY customer_id) AS n,
+         MAX(order_date) OVER (PARTITION BY customer_id) - MIN(order_date) OVER (PARTITION BY customer_id) AS span
+  FROM silver_orders WHERE NOT is_cancelled AND order_date IS NOT NULL AND customer_id IS NOT NULL
+)
+""")
+
+MONTHLY_CATEGORY_SALES_SQL = _with_silver(f"""
+SELECT year_month, category, CAST(rev AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS prev_revenue,
+       CASE WHEN prev IS NOT NULL AND prev <> 0 THEN
+         sign(rev - prev) * sign(prev) * ((2 * abs(CAST((rev - prev) * 100 AS HUGEINT)) * 1000 + abs(CAST(prev * 100 AS HUGEINT)))
+           // (2 * abs(CAST(prev * 100 AS HUGEINT)))) / 10.0 END AS growth_pct
+FROM (
+  SELECT year_month, category, rev, lag(rev) OVER (PARTITION BY category ORDER BY year_month) AS prev
+  FROM (SELECT strftime(o.order_date, '%Y-%m') AS year_month, p.category, {_SUM_LINES} AS rev
+        FROM silver_lines i JOIN silver_orders o USING (order_id) JOIN silver_products p USING (product_id)
+        WHERE NOT o.is_cancelled AND o.order_date IS NOT NULL GROUP BY 1, 2)
+)
+""")
+
+REFERENCE_SQL.update({
+    "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
+    "monthly_category_sales": MONTHLY_CATEGORY_SALES_SQL,
+})

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import (
     exact,
+    lower_trim,
+    utc_date,
     half_up_ratio,
     is_valid_email,
     money,
@@ -27,6 +29,7 @@ from tillroll.functions import (
 )
 from tillroll.operators.ordered import ordered_scan, tie_rank, tile, with_group_size
 from tillroll.plans.silver import DEFAULT_AS_OF, Silver, loaded_at
+from tillroll.sources.tables import Sources
 
 
 def _revenue(col: str = "total_amount") -> Column:
@@ -611,6 +614,37 @@ def monthly_category_sales(lines: DataFrame, orders: DataFrame, products: DataFr
     )
 
 
+def endpoint_daily_errors(web: DataFrame) -> DataFrame:
+    """Per web endpoint and UTC day: requests, errors (status >= 400) and the
+    error rate."""
+    agg = web.groupBy("endpoint", utc_date("event_time").alias("day")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status_code") >= 400).alias("errors")
+    )
+    return agg.where(F.col("day").isNotNull()).select("endpoint", "day", "requests", "errors", pct("errors", "requests").alias("error_rate_pct"))
+
+
+def order_status_history(bronze_orders: DataFrame) -> DataFrame:
+    """Every landed version of every order in landing order: version number,
+    normalised status, landing time and whether the status changed from the
+    previous version (true for the first).
+
+    Versions are numbered by skew-safe positions, so an order that was landed
+    very many times is spread over tasks; the previous version is a join on
+    (order, version - 1).
+    """
+    rows = bronze_orders.select(
+        "order_id", lower_trim("status").alias("status"), "_ingested_at", "_batch_id", "_source_file",
+        "customer_id", "order_date", "payment_method", "total_amount", "shipping_city",
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("_ingested_at", "_batch_id", "_source_file", "status", "customer_id",
+                                                   "order_date", "payment_method", "total_amount", "shipping_city")]
+    scan = ordered_scan(rows, ["order_id"], order, pos_col="version")
+    prev = scan.select("order_id", (F.col("version") + 1).alias("version"), F.col("status").alias("_prev"))
+    j = scan.join(prev, ["order_id", "version"], "left")
+    changed = F.when(F.col("version") == 1, F.lit(True)).otherwise(~F.col("status").eqNullSafe(F.col("_prev")))
+    return j.select("order_id", "version", "status", F.col("_ingested_at").alias("landed_at"), changed.alias("status_changed"))
+
+
 # -- jobs over a data set folder -------------------------------------------
 
 
@@ -775,6 +809,14 @@ def monthly_category_sales_job(spark: SparkSession, source_dir: str) -> DataFram
     return monthly_category_sales(s.lines(), s.orders(), s.products())
 
 
+def endpoint_daily_errors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return endpoint_daily_errors(Silver(spark, source_dir).web_logs())
+
+
+def order_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_status_history(Sources(spark, source_dir).orders)
+
+
 # -- reference SQL (DuckDB dialect) over the landed tables ------------------
 # Ratios are rounded half-up in integer cents so that both engines round the
 # same exact value.
@@ -1295,3 +1337,27 @@ REFERENCE_SQL.update({
     "customer_order_gaps": CUSTOMER_ORDER_GAPS_SQL,
     "monthly_category_sales": MONTHLY_CATEGORY_SALES_SQL,
 })
+
+ENDPOINT_DAILY_ERRORS_SQL = _WEB + """
+SELECT endpoint, CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE status_code >= 400) AS errors,
+       CAST((2 * 1000 * COUNT(*) FILTER (WHERE status_code >= 400) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS error_rate_pct
+FROM web WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_STATUS_HISTORY_SQL = r"""
+SELECT order_id, version, status, _ingested_at AS landed_at,
+       CASE WHEN version = 1 THEN true ELSE status IS DISTINCT FROM prev END AS status_changed
+FROM (
+  SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS version
+  FROM (SELECT order_id, lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS status, _ingested_at, _batch_id,
+               _source_file, customer_id, order_date, payment_method, total_amount, shipping_city FROM bronze_orders)
+  WINDOW w AS (PARTITION BY order_id ORDER BY _ingested_at, _batch_id, _source_file, status NULLS FIRST, customer_id NULLS FIRST,
+               order_date NULLS FIRST, payment_method NULLS FIRST, total_amount NULLS FIRST, shipping_city NULLS FIRST)
+)
+"""
+
+REFERENCE_SQL.update({
+    "endpoint_daily_errors": ENDPOINT_DAILY_ERRORS_SQL,
+    "order_status_history": ORDER_STATUS_HISTORY_SQL,
+})

@@ -15,10 +15,10 @@ def _steps_brute(values):
     return out
 
 
-def _steps(spark, series):
+def _steps(spark, series, max_group=100_000):
     rows = [(g, i, float(v)) for g, values in series.items() for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "g string, i long, v double")
-    got = steps_to_next_greater(df, ["g"], [F.col("i")], "v").collect()
+    got = steps_to_next_greater(df, ["g"], ["i"], "v", max_group=max_group).collect()
     return {g: [r["steps"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["i"])] for g in series}
 
 
@@ -31,7 +31,17 @@ def test_steps_to_next_greater_matches_brute_force(spark):
     rnd = random.Random(11)
     series = {f"k{n}": [rnd.randint(0, 9) for _ in range(rnd.randint(1, 60))] for n in range(6)}
     series["hot"] = [rnd.randint(0, 20) for _ in range(300)]
-    assert _steps(spark, series) == {g: _steps_brute(v) for g, v in series.items()}
+    want = {g: _steps_brute(v) for g, v in series.items()}
+    # Small groups by the per-group stack, the hot one by binary lifting.
+    assert _steps(spark, series, max_group=100) == want
+    assert _steps(spark, series) == want
+    assert _steps(spark, series, max_group=0) == want
+    # Tiny Arrow batches, so groups span batches inside a partition.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert _steps(spark, series) == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def _pairs_brute(qs, target):

@@ -1,29 +1,108 @@
-"""Sequence questions answered over positions, without per-group loops.
+"""Sequence questions answered without gathering a large group in one task.
 
-Positions come from ``ordered_scan``, so no group is gathered into one task.
+Positions come from ``ordered_scan``; per-group passes run only on groups
+whose size has been counted and bounded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from tillroll.operators.ordered import ordered_scan, pin
-
-
-def steps_to_next_greater(df: DataFrame, group: Sequence[str], order: Sequence, value: str, out: str = "steps") -> DataFrame:
-    """How many rows later a strictly greater ``value`` comes in the group; 0
-    if none does.
-
-    Binary lifting over positions: level ``k`` holds the maximum of the
+from pyspark.sql import types as T
+
+from tillroll.operators.ordered import null_safe_join, ordered_scan, pin
+
+
+def _stack_steps(group: list[str], value: str, out: str):
+    """Per-partition pass over rows sorted by (group, order): a monotonic
+    stack from the end of each group gives every row the distance to the
+    next strictly greater value. The group still open at the end of a batch
+    is carried into the next one; groups are bounded in size, so the carry
+    is too."""
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf[value].to_numpy()
+        starts = _group_starts(pdf, group)
+        steps = np.zeros(len(values), dtype=np.int32)
+        stack: list[int] = []
+        for i in range(len(values) - 1, -1, -1):
+            while stack and values[stack[-1]] <= values[i]:
+                stack.pop()
+            steps[i] = stack[-1] - i if stack else 0
+            stack.append(i)
+            if starts[i]:
+                stack.clear()
+        return pdf.assign(**{out: steps})
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            pdf = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            starts = _group_starts(pdf, group)
+            cut = int(np.flatnonzero(starts)[-1])
+            pending = pdf.iloc[cut:].reset_index(drop=True)
+            if cut:
+                yield solve(pdf.iloc[:cut].reset_index(drop=True))
+        if pending is not None and not pending.empty:
+            yield solve(pending)
+
+    return run
+
+
+def _group_starts(pdf: pd.DataFrame, group: list[str]) -> np.ndarray:
+    """True at the first row of each run of equal group keys (NULL equals NULL)."""
+    starts = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        starts[0] = True
+    for c in group:
+        col = pdf[c]
+        prev = col.shift(1)
+        same = ((col == prev) | (col.isna() & prev.isna())).to_numpy(dtype=bool, na_value=False)
+        starts |= ~same
+    if len(pdf):
+        starts[0] = True
+    return starts
+
+
+def steps_to_next_greater(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str = "steps", max_group: int = 100_000
+) -> DataFrame:
+    """How many rows later (ascending ``order``, a total order) a strictly
+    greater ``value`` comes in the group; 0 if none does. ``value`` must not
+    be NULL.
+
+    Group sizes are counted first. Groups of at most ``max_group`` rows are
+    hash-partitioned, sorted and answered by a linear stack in one pass per
+    partition (``mapInPandas``); only larger groups take the binary-lifting
+    path, which splits them across tasks.
+    """
+    g = list(group)
+    sizes = df.groupBy(*g).agg(F.count("*").alias("_size"))
+    sized = null_safe_join(df, sizes, g)
+    small = sized.where(F.col("_size") <= max_group).drop("_size")
+    large = sized.where(F.col("_size") > max_group).drop("_size")
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.IntegerType(), False)])
+    laid_out = small.repartition(*g).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in g + list(order)])
+    by_stack = laid_out.mapInPandas(_stack_steps(g, value, out), schema)
+    if sizes.where(F.col("_size") > max_group).isEmpty():
+        return by_stack
+    by_lifting = _steps_by_lifting(large, g, [F.col(c).asc_nulls_first() for c in order], value, out)
+    return by_stack.unionByName(by_lifting)
+
+
+def _steps_by_lifting(df: DataFrame, group: Sequence[str], order: Sequence, value: str, out: str) -> DataFrame:
+    """Binary lifting over positions: level ``k`` holds the maximum of the
     ``2^k`` values starting at each position, built by one equi-join on
     (group, position) per level. Each row then skips, from the largest block
     down, every block whose maximum is not greater than its value. Work is
     O(n log n), spread by (group, position), so a hot group is split across
-    tasks like any other.
-    """
+    tasks like any other."""
     g = list(group)
     scanned = pin(ordered_scan(df, g, list(order)))
     longest = scanned.agg(F.max("_pos")).first()[0] or 0

@@ -120,7 +120,7 @@ def steps_to_next_greater_order(orders: DataFrame) -> DataFrame:
         (F.col("is_cancelled") == F.lit(False)) & F.col("customer_id").isNotNull()
         & F.col("order_date").isNotNull() & F.col("total_amount").isNotNull()
     ).select("customer_id", "order_id", "order_date", "total_amount")
-    s = steps_to_next_greater(o, ["customer_id"], [F.col("order_date"), F.col("order_id")], "total_amount")
+    s = steps_to_next_greater(o, ["customer_id"], ["order_date", "order_id"], "total_amount")
     return s.select("customer_id", "order_id", "total_amount", "steps")
 
 

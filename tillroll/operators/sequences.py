@@ -58,8 +58,6 @@ def _stack_steps(group: list[str], value: str, out: str):
 def _group_starts(pdf: pd.DataFrame, group: list[str]) -> np.ndarray:
     """True at the first row of each run of equal group keys (NULL equals NULL)."""
     starts = np.zeros(len(pdf), dtype=bool)
-    if len(pdf):
-        starts[0] = True
     for c in group:
         col = pdf[c]
         prev = col.shift(1)

@@ -99,9 +99,9 @@ def test_fetch_retries_then_dead_letters(spark):
         status = answers[request["key"]][attempt - 1]
         return status, "{}" if status == 200 else None, None if status == 200 else f"HTTP {status}"
 
-    waits = []
+    # Backoff waits are skipped; the client runs in the Python workers.
     got = {r["key"]: (r["outcome"], r["attempts"], r["error_type"])
-           for r in fetch_by_key(requests, client, ["key"], sleep=waits.append).collect()}
+           for r in fetch_by_key(requests, client, ["key"], sleep=lambda seconds: None).collect()}
     assert got == {"ok": ("ok", 1, None), "flaky": ("ok", 3, None), "gone": ("dead_letter", 1, "client_error"),
                    "down": ("dead_letter", 4, "server_error")}
 
@@ -179,3 +179,15 @@ def test_read_lines_numbers_lines_before_dropping_blanks(spark, scratch_dir):
     assert sorted(big) == [(i, f"line {i}") for i in range(1, 3001) if i % 7]
     small = sorted((r["line_num"], r["line"]) for r in got if r["_source_file"].endswith("small.log"))
     assert small == [(1, "a"), (3, "b")]
+
+
+def test_fetch_keeps_each_partition_to_its_share_of_the_rate(spark):
+    import time
+
+    requests = spark.createDataFrame([(f"k{i}",) for i in range(4)], "key string").coalesce(1)
+    calls = fetch_by_key(requests, lambda request, attempt: (200, "{}", None), ["key"], calls_per_second=10.0)
+    started = time.monotonic()
+    rows = calls.collect()
+    # One partition at 10 calls per second: four calls span at least 0.3 s.
+    assert len(rows) == 4 and all(r["outcome"] == "ok" for r in rows)
+    assert time.monotonic() - started >= 0.3

@@ -22,11 +22,24 @@ def _stack_steps(group: list[str], value: str, out: str):
     stack from the end of each group gives every row the distance to the
     next strictly greater value. The group still open at the end of a batch
     is carried into the next one; groups are bounded in size, so the carry
-    is too."""
+    is too. Helpers are nested so that the workers receive them with the
+    pass itself."""
+
+    def group_starts(pdf: pd.DataFrame) -> np.ndarray:
+        """True at the first row of each run of equal group keys (NULL equals NULL)."""
+        starts = np.zeros(len(pdf), dtype=bool)
+        for c in group:
+            col = pdf[c]
+            prev = col.shift(1)
+            same = ((col == prev) | (col.isna() & prev.isna())).to_numpy(dtype=bool, na_value=False)
+            starts |= ~same
+        if len(pdf):
+            starts[0] = True
+        return starts
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         values = pdf[value].to_numpy()
-        starts = _group_starts(pdf, group)
+        starts = group_starts(pdf)
         steps = np.zeros(len(values), dtype=np.int32)
         stack: list[int] = []
         for i in range(len(values) - 1, -1, -1):
@@ -44,7 +57,7 @@ def _stack_steps(group: list[str], value: str, out: str):
             pdf = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            starts = _group_starts(pdf, group)
+            starts = group_starts(pdf)
             cut = int(np.flatnonzero(starts)[-1])
             pending = pdf.iloc[cut:].reset_index(drop=True)
             if cut:
@@ -55,19 +68,6 @@ def _stack_steps(group: list[str], value: str, out: str):
     return run
 
 
-def _group_starts(pdf: pd.DataFrame, group: list[str]) -> np.ndarray:
-    """True at the first row of each run of equal group keys (NULL equals NULL)."""
-    starts = np.zeros(len(pdf), dtype=bool)
-    for c in group:
-        col = pdf[c]
-        prev = col.shift(1)
-        same = ((col == prev) | (col.isna() & prev.isna())).to_numpy(dtype=bool, na_value=False)
-        starts |= ~same
-    if len(pdf):
-        starts[0] = True
-    return starts
-
-
 def steps_to_next_greater(
     df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str = "steps", max_group: int = 100_000
 ) -> DataFrame:

@@ -32,22 +32,6 @@ RESULT_FIELDS = [
 ]
 
 
-def _error_type(status) -> str | None:
-    if status == 200:
-        return None
-    if status is None:
-        return "timeout"
-    if status == 429:
-        return "rate_limited"
-    if 500 <= status <= 599:
-        return "server_error"
-    return "client_error"
-
-
-def _retryable(status) -> bool:
-    return status is None or status == 429 or 500 <= status <= 599
-
-
 def fetch_by_key(
     requests: DataFrame,
     fetch: Fetch,
@@ -65,6 +49,21 @@ def fetch_by_key(
     min_gap = partitions / calls_per_second if calls_per_second else 0.0
     schema = T.StructType([requests.schema[c] for c in key_cols] + RESULT_FIELDS)
 
+    # Defined here so that the workers receive them with the call loop.
+    def retryable(status) -> bool:
+        return status is None or status == 429 or 500 <= status <= 599
+
+    def error_type(status) -> str | None:
+        if status == 200:
+            return None
+        if status is None:
+            return "timeout"
+        if status == 429:
+            return "rate_limited"
+        if 500 <= status <= 599:
+            return "server_error"
+        return "client_error"
+
     def call_all(batches):
         last_call = 0.0
         for pdf in batches:
@@ -82,14 +81,14 @@ def fetch_by_key(
                     except Exception as exc:  # a client failure is a dead letter, not a job failure
                         status, body, error = -1, None, f"{type(exc).__name__}: {exc}"
                         break
-                    if status == 200 or not _retryable(status):
+                    if status == 200 or not retryable(status):
                         break
                     if attempt < max_attempts:
                         sleep(base_delay * (2 ** (attempt - 1)))
                 out.append(
                     {**{c: request[c] for c in key_cols}, "http_status": status, "body": body, "error": error,
                      "attempts": attempt, "outcome": "ok" if status == 200 else "dead_letter",
-                     "error_type": _error_type(status) if status != -1 else "client_error"}
+                     "error_type": error_type(status) if status != -1 else "client_error"}
                 )
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 

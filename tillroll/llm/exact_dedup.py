@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.runtime import stage
+
 SALTS = 64
 
 
@@ -36,14 +38,18 @@ def copy_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, sa
         "doc_id", "text", digest(F.col("text")).alias("digest"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
     )
     salted = rows.groupBy("digest", "salt", "text").agg(F.max("doc_id").alias("winner"), F.count("*").alias("n"))
-    texts = salted.groupBy("digest", "text").agg(
+    # Dealt by digest, the texts of a digest meet once for all that follows.
+    texts = salted.repartition("digest").groupBy("digest", "text").agg(
         F.max("winner").alias("keep_id"), F.sum("n").alias("group_size"), F.collect_list("salt").alias("salts")
     )
     same_digest = Window.partitionBy("digest")
-    texts = texts.select(
-        "digest", "keep_id", "group_size", "salts", F.sha2("text", 256).alias("text_sha256"),
-        (F.count("*").over(same_digest) > 1).alias("collides"),
-        F.when(F.count("*").over(same_digest) > 1, F.col("text")).alias("only_text"),
+    collides = F.count("*").over(same_digest) > 1
+    texts = stage(
+        texts.select(
+            "digest", "keep_id", "group_size", "salts", F.sha2("text", 256).alias("text_sha256"),
+            collides.alias("collides"), F.when(collides, F.col("text")).alias("only_text"),
+        ),
+        "texts",
     )
     per_salt = texts.withColumn("salt", F.explode("salts")).drop("salts")
     # A digest that whole-text comparison found to hold one text identifies it;

@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.runtime import ship_package
@@ -233,6 +234,18 @@ def shared_encoder(content: bytes) -> Encoder:
     return _encoders[key]
 
 
+_libraries: dict[str, tiktoken.Encoding] = {}
+
+
+def library_encoder(content: bytes) -> tiktoken.Encoding:
+    """The tiktoken library's encoder for the same vocabulary, for jobs that
+    only need ids fast; its ids are the same."""
+    key = hashlib.sha256(content).hexdigest()
+    if key not in _libraries:
+        _libraries[key] = tiktoken.Encoding(key, pat_str=SPLIT, mergeable_ranks=parse_ranks(content), special_tokens={})
+    return _libraries[key]
+
+
 def vocabulary_bytes(path: str | None = None) -> bytes:
     """A vocabulary file's content; by default the one of many languages in
     the folder that TOKENIZER_DIR names. The driver reads it and sends it along."""
@@ -266,9 +279,9 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     content = spark.sparkContext.broadcast(vocabulary_bytes(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(content.value)
+        encoder = library_encoder(content.value)
         for batch in batches:
-            lengths = [len(encoder.encode(t.as_py() or "")) for t in batch.column(1)]
+            lengths = [len(encoder.encode_ordinary(t.as_py() or "")) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.byte_bpe import shared_encoder, vocabulary_bytes
+from tillroll.llm.byte_bpe import library_encoder, vocabulary_bytes
 from tillroll.llm.runtime import ship_package, stage
 from tillroll.operators.ordered import checkpoint_dir
 
@@ -61,64 +62,61 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def sequences(docs: DataFrame, length: int, vocabulary: str | None = None) -> DataFrame:
-    """The documents' ids in sequences of ``length``: two bytes an id, lowest
-    first. ``part`` and ``place`` number them without a sort."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    content = spark.sparkContext.broadcast(vocabulary_bytes(vocabulary))
+def _sequences(encoder, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, int, list[int]]]:
+    """Document, first token and ids of every sequence, in the order of the input."""
+    for batch in batches:
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            ids = encoder.encode_ordinary(text or "")
+            for first in range(0, len(ids), length):
+                yield doc_id, first, ids[first : first + length]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(content.value)
-        if len(encoder.tokens) > PAD:
-            raise ValueError("the vocabulary has ids that two bytes cannot hold")
-        part, place = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                ids, firsts, records, lengths = [], [], [], []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns)):
-                    tokens = encoder.encode(text or "").astype("<u2")
-                    for first in range(0, len(tokens), length):
-                        piece = tokens[first : first + length]
-                        ids.append(doc_id)
-                        firsts.append(first)
-                        lengths.append(len(piece))
-                        records.append(np.pad(piece, (0, length - len(piece)), constant_values=PAD).tobytes())
-                n = len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(firsts, pa.int64()), pa.array(lengths, pa.int32()),
-                     pa.array(np.full(n, part), pa.int32()), pa.array(np.arange(place, place + n), pa.int64()),
-                     pa.array(records, pa.binary())],
-                    ["doc_id", "first_token", "n_tokens", "part", "place", "record"],
-                )
-                place += n
-
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, first_token long, n_tokens int, part int, place long, record binary"
-    )
 
+def numbered(docs: DataFrame, length: int, vocabulary: str | None = None) -> DataFrame:
+    """Where every sequence comes from, with the task (``part``) that cuts it
+    and its ``place`` there, which number all sequences without a sort."""
+    content = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
 
-def in_training_order(numbered: DataFrame, key: int, per_shard: int) -> DataFrame:
-    """Add each sequence's ``slot`` and ``shard``."""
-    # One row per task that wrote sequences.
-    parts = numbered.groupBy("part").count().orderBy("part").toPandas()
-    before = dict(zip(parts["part"], (parts["count"].cumsum() - parts["count"]).tolist()))
-    size = int(parts["count"].sum())
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        cut = ((d, f, len(ids), part, i) for i, (d, f, ids) in enumerate(_sequences(library_encoder(content.value), batches, length)))
+        while rows := list(islice(cut, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+
+    names = ["doc_id", "first_token", "n_tokens", "part", "place"]
+    return docs.select("doc_id", "text").mapInArrow(describe, ", ".join(f"{n} long" for n in names))
 
-    @F.pandas_udf("long")
-    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
-        return pd.Series(permuted((part.map(before) + place).to_numpy(), size, key))
 
-    return numbered.withColumn("slot", slot("part", "place")).withColumn("shard", F.floor(F.col("slot") / per_shard))
+def write_shards(docs: DataFrame, path: str, counts: dict[int, int], length: int, per_shard: int, key: int,
+                 vocabulary: str | None = None) -> None:
+    """Write one file per shard, its records in the order of their slots: two
+    bytes an id, lowest first. ``counts`` has the sequences of each task."""
+    content = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
+    before = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
+    size = sum(counts.values())
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, done = library_encoder(content.value), TaskContext.get().partitionId(), 0
+        if encoder.n_vocab > PAD:
+            raise ValueError("the vocabulary has ids that two bytes cannot hold")
+        cut = (ids for _, _, ids in _sequences(encoder, batches, length))
+        while ids := list(islice(cut, 1000)):
+            slots = permuted(before[part] + done + np.arange(len(ids)), size, key)
+            records = np.full((len(ids), length), PAD, "<u2")
+            for record, own in zip(records, ids):
+                record[: len(own)] = own
+            done += len(ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots // per_shard), pa.array(slots), pa.array([r.tobytes() for r in records], pa.binary())],
+                ["shard", "slot", "record"],
+            )
+        if done != counts.get(part, 0):
+            raise RuntimeError("the documents were dealt to other tasks than when they were counted")
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Write one file per shard, its records in the order of their slots."""
     (
-        ordered.select("shard", "slot", F.col("record").cast("string").alias("record"))
-        .repartitionByRange("shard")
+        docs.select("doc_id", "text").mapInArrow(place, "shard long, slot long, record binary")
+        .repartition("shard")
         .sortWithinPartitions("shard", "slot")
-        .select("shard", "record")
+        .select("shard", F.col("record").cast("string").alias("record"))
         .write.partitionBy("shard").option("lineSep", "\n").text(path)
     )
 
@@ -133,12 +131,26 @@ def read_record(file, slot: int, length: int, per_shard: int) -> np.ndarray:
 def materialise(docs: DataFrame, path: str, length: int = 512, per_shard: int = 16_384, key: int = 1,
                 vocabulary: str | None = None) -> DataFrame:
     """Write the corpus to ``path`` in training order and return where each
-    sequence is: shard, byte offset and slot, with its document."""
-    ordered = in_training_order(stage(sequences(docs, length, vocabulary), "sequences"), key, per_shard)
-    write_shards(ordered, path)
-    stride = 2 * length + 1
-    return ordered.select(
-        "doc_id", "first_token", "n_tokens", "slot", "shard", (F.col("slot") % per_shard * stride).alias("offset")
+    sequence is: shard, byte offset and slot, with its document.
+
+    The corpus is encoded twice, first to count and then to write, which is
+    cheaper than keeping all ids in between. ``docs`` must therefore be read
+    from files, which Spark deals to tasks alike both times.
+    """
+    ship_package(docs.sparkSession)
+    found = stage(numbered(docs, length, vocabulary), "sequences")
+    counts = {r.part: r["count"] for r in found.groupBy("part").count().collect()}  # one row per task
+    write_shards(docs, path, counts, length, per_shard, key, vocabulary)
+    before = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
+    size = sum(counts.values())
+
+    @F.pandas_udf("long")
+    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(permuted((part.map(before) + place).to_numpy(), size, key))
+
+    return found.withColumn("slot", slot("part", "place")).select(
+        "doc_id", "first_token", "n_tokens", "slot", F.floor(F.col("slot") / per_shard).alias("shard"),
+        (F.col("slot") % per_shard * (2 * length + 1)).alias("offset"),
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 import re
@@ -69,7 +70,7 @@ class Encoder:
     memory is dropped and built anew.
     """
 
-    def __init__(self, ranks: dict[bytes, int], words: int = 600_000, states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], words: int = 1_000_000, states: int = 500_000):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -230,6 +231,8 @@ def shared_encoder(content: bytes) -> Encoder:
     """The worker's own encoder for a vocabulary, kept between tasks."""
     key = hashlib.sha256(content).hexdigest()
     if key not in _encoders:
+        # States are many small objects that stay; searching them for garbage takes a third of the time.
+        gc.set_threshold(2_000_000)
         _encoders[key] = Encoder(parse_ranks(content))
     return _encoders[key]
 

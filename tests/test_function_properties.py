@@ -18,7 +18,7 @@ def _months(a: date, b: date) -> int:
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(1, 10**4)), min_size=1, max_size=50))
+@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(1, 10**9)), min_size=1, max_size=50))
 def test_half_up_ratio_matches_decimal(spark, pairs):
     df = spark.createDataFrame([(c, n) for c, n in pairs], "cents long, n long")
     got = [r[0] for r in df.select(half_up_ratio(F.col("cents").cast("decimal(20,0)") / 100, F.col("n"))).collect()]
@@ -26,6 +26,11 @@ def test_half_up_ratio_matches_decimal(spark, pairs):
     assert got == want
 
 
+def test_ratio_just_below_a_half_rounds_down(spark):
+    row = spark.range(1).select(half_up_ratio(F.lit(4950315).cast("decimal(20,2)"), F.lit(33001)))
+    assert row.first()[0] == 150.0
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.dates(date(2000, 1, 1), date(2030, 12, 31)), st.dates(date(2000, 1, 1), date(2030, 12, 31))),
                 min_size=1, max_size=50))

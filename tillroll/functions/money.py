@@ -31,10 +31,20 @@ def money(col: Column | str, scale: int = 2) -> Column:
 
 
 def half_up_ratio(num: Column | str, den: Column | str, scale: int = 2) -> Column:
-    """``num / den`` rounded half-up as a double; NULL when ``den`` is 0 or NULL."""
-    n = _c(num).cast(DecimalType(38, 10))
-    d = _c(den).cast(DecimalType(38, 10))
-    return F.round(F.try_divide(n, F.nullif(d, F.lit(0))), scale).cast("double")
+    """``num / den`` rounded half-up as a double; NULL when ``den`` is 0 or NULL.
+
+    The remainder decides the last digit, so the quotient is rounded once,
+    whatever the size of the divisor. Both sides count up to six decimals.
+    """
+    exact = DecimalType(38, 6)
+    n = _c(num).cast(exact)
+    d = F.nullif(F.abs(_c(den).cast(exact)), F.lit(0).cast(exact))
+    scaled = (F.abs(n) * F.lit(10**scale)).cast(exact)
+    rest = (scaled % d).cast(exact)
+    whole = ((scaled - rest) / d).cast(DecimalType(38, 0))
+    units = whole + F.when(rest * 2 >= d, 1).otherwise(0)
+    sign = F.when((n < 0) != (_c(den) < 0), -1).otherwise(1)
+    return (units * sign).cast("double") / F.lit(float(10**scale))
 
 
 def pct(part: Column | str, whole: Column | str, scale: int = 1) -> Column:

@@ -19,7 +19,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], des
     cols = [F.col(o) if isinstance(o, str) else o for o in order]
     # The remaining columns break any tie left by the ordering, so the
     # survivor is the same on every run. NULL sorts lowest either way.
-    cols += [F.col(c) for c in df.columns if c not in keys]
+    cols += [F.col(c) for c in df.columns if c not in keys and c not in [o for o in order if isinstance(o, str)]]
     sort = [c.desc_nulls_last() if descending else c.asc_nulls_first() for c in cols]
     w = Window.partitionBy(*keys).orderBy(*sort)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -29,6 +29,7 @@ from tillroll.functions import (
 )
 from tillroll.operators.ordered import ordered_scan, tie_rank, tile, with_group_size
 from tillroll.plans.silver import DEFAULT_AS_OF, Silver, loaded_at
+from tillroll.sources.store import stored
 from tillroll.sources.tables import Sources
 
 
@@ -277,7 +278,7 @@ def mom_growth(orders: DataFrame) -> DataFrame:
 
 def never_ordered_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Catalogue products that appear on no order line."""
-    return products.join(lines.select("product_id"), "product_id", "left_anti").select(
+    return products.join(lines.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "product_name", "category", "unit_price"
     )
 
@@ -648,6 +649,7 @@ def order_status_history(bronze_orders: DataFrame) -> DataFrame:
 # -- jobs over a data set folder -------------------------------------------
 
 
+@stored("gold/daily_sales")
 def daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_sales(Silver(spark, source_dir).orders())
 
@@ -664,15 +666,18 @@ def daily_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_orders(Silver(spark, source_dir).orders())
 
 
+@stored("gold/monthly_sales_by_state")
 def monthly_sales_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return monthly_sales_by_state(s.orders(), s.customers())
 
 
+@stored("gold/rfm_scores")
 def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm_scores(Silver(spark, source_dir).orders())
 
 
+@stored("gold/rfm_segments")
 def rfm_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return rfm_segments(rfm_scores(s.orders()), s.customers())
@@ -691,21 +696,25 @@ def segment_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_summary(rfm_segments(rfm_scores(s.orders()), s.customers()))
 
 
+@stored("gold/product_revenue")
 def product_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return product_revenue(s.lines(), s.orders())
 
 
+@stored("gold/product_revenue_monthly")
 def product_revenue_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return product_revenue_monthly(s.lines(), s.orders())
 
 
+@stored("gold/top_customers")
 def top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return top_customers(s.orders(), s.customers())
 
 
+@stored("gold/mom_growth")
 def mom_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return mom_growth(Silver(spark, source_dir).orders())
 
@@ -715,6 +724,7 @@ def never_ordered_products_job(spark: SparkSession, source_dir: str) -> DataFram
     return never_ordered_products(s.products(), s.lines())
 
 
+@stored("gold/category_revenue")
 def category_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return category_revenue(s.lines(), s.products())

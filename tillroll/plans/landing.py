@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import strip_ws
-from tillroll.sources.store import write_version
+from tillroll.sources.store import stored, version_path, write_version
 from tillroll.sources.tables import Sources
 
 S = T.StringType()
@@ -72,15 +72,17 @@ def land_csv_sources(
 
     rows = []
     for table, path in paths.items():
+        # A batch that had landed before is not written again; count it from the table.
+        if done := version_path(spark, f"{target_dir}/bronze_{table}", batch_id):
+            rows.append((table, spark.read.parquet(done).count()))
+            continue
         obs = Observation(f"landed_{table}")
         raw = read_csv_export(spark, path, table).select(*CSV_SCHEMAS[table].fieldNames(), "_metadata")
         landed = add_lineage(raw, batch_id, ingested_at).drop("_metadata").observe(
             obs, F.count(F.lit(1)).alias("rows")
         )
-        out = write_version(landed, f"{target_dir}/bronze_{table}", batch_id)
-        # A batch that had landed before is not written again; count it from the table.
-        count = obs.get["rows"] if obs.get else spark.read.parquet(out).count()
-        rows.append((table, int(count)))
+        write_version(landed, f"{target_dir}/bronze_{table}", batch_id)
+        rows.append((table, int(obs.get["rows"])))
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
 
 
@@ -177,6 +179,7 @@ def land_weather_envelope(responses: DataFrame) -> DataFrame:
     )
 
 
+@stored("bronze/weather")
 def land_weather_envelope_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_weather_envelope(Sources(spark, source_dir).weather_responses)
 

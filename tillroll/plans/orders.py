@@ -64,7 +64,8 @@ def order_customer_mismatches(orders: DataFrame, customers: DataFrame) -> DataFr
     orphan_orders = orders.join(ids, "customer_id", "left_anti").select(
         "order_id", "customer_id", F.lit("order without customer").alias("reason")
     )
-    idle = ids.join(orders.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id", "left_anti").select(
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    idle = ids.join(buyers, "customer_id", "left_anti").select(
         F.lit(None).cast("string").alias("order_id"), "customer_id", F.lit("customer without orders").alias("reason")
     )
     return orphan_orders.unionByName(idle)

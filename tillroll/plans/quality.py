@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ascii_digits, iso_date, money, strip_ws
 from tillroll.plans.silver import PAYMENT_METHODS, Silver
+from tillroll.sources.store import path_exists
 from tillroll.sources.tables import Sources
 
 # The retail suite: required columns, unique keys, foreign keys and ranges.
@@ -270,11 +271,13 @@ AUDITED_TABLES = ("customers", "orders", "order_items", "products", "inventory",
 def row_count_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     s = Silver(spark, source_dir)
-    bronze = {t: src.table(f"bronze_{t}") for t in AUDITED_TABLES}
-    silver = {
-        "customers": s.customers(), "orders": s.orders(), "order_items": s.lines(), "products": s.products(),
-        "inventory": s.inventory(), "stores": s.stores(),
+    there = {t: path_exists(spark, f"{source_dir}/bronze_{t}.parquet") for t in AUDITED_TABLES}
+    bronze = {t: src.table(f"bronze_{t}") if there[t] else None for t in AUDITED_TABLES}
+    conformed = {
+        "customers": s.customers, "orders": s.orders, "order_items": s.lines, "products": s.products,
+        "inventory": s.inventory, "stores": s.stores,
     }
+    silver = {t: table() if there[t] else None for t, table in conformed.items()}
     return row_count_audit({"bronze": bronze, "silver": silver}, AUDITED_TABLES)
 
 

@@ -9,10 +9,15 @@ nothing. Output folders for exports are new for every run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Marks the folder of a version that is written again after a stopped attempt.
+_RETRY = "+retry-"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,13 +46,39 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _complete(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
+    """Completion time, version and folder of every complete version, oldest first."""
+    if not path_exists(spark, table_dir):
+        return []
+    fs, p = _fs(spark, table_dir)
+    found = []
+    for status in fs.listStatus(p):
+        name, done = status.getPath().getName(), status.getPath().suffix("/_SUCCESS")
+        if name.startswith("version=") and fs.exists(done):
+            version = name[len("version="):].split(_RETRY)[0]
+            found.append((fs.getFileStatus(done).getModificationTime(), version, f"{table_dir.rstrip('/')}/{name}"))
+    return sorted(found)
+
+
+def version_path(spark: SparkSession, table_dir: str, version: str) -> str | None:
+    """The folder of a complete version, or None."""
+    return next((path for _, v, path in _complete(spark, table_dir) if v == version), None)
+
+
 def write_version(df: DataFrame, table_dir: str, version: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
-    """Write ``df`` as version ``version`` of a table, unless that version
-    exists already; return the version's folder."""
+    """Write ``df`` as version ``version`` of a table, unless that version is
+    complete already; return the version's folder.
+
+    What a stopped write left behind is neither read nor removed: the next
+    attempt writes to a folder of its own.
+    """
+    spark = df.sparkSession
+    if done := version_path(spark, table_dir, version):
+        return done
     path = f"{table_dir.rstrip('/')}/version={version}"
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return path
+    if path_exists(spark, path):
+        path += f"{_RETRY}{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -56,21 +87,26 @@ def write_version(df: DataFrame, table_dir: str, version: str, partition_by: lis
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """The complete versions of a table, oldest first."""
-    if not path_exists(spark, table_dir):
-        return []
-    fs, p = _fs(spark, table_dir)
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            names.append(name[len("version="):])
-    return sorted(names)
+    """The complete versions of a table, in the order of their names."""
+    return sorted({v for _, v, _ in _complete(spark, table_dir)})
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame | None:
-    """The latest complete version of a table, or None if it has none."""
-    vs = versions(spark, table_dir)
-    if not vs:
-        return None
-    return spark.read.format(fmt).load(f"{table_dir.rstrip('/')}/version={vs[-1]}")
+    """The version of a table that was completed last, or None if it has none."""
+    done = _complete(spark, table_dir)
+    return spark.read.format(fmt).load(done[-1][2]) if done else None
+
+
+def stored(table: str) -> Callable[[Callable], Callable]:
+    """Let a job replace a layer's table: each run writes its result as the
+    table's new version and returns it as read back."""
+
+    def wrap(job: Callable) -> Callable:
+        @wraps(job)
+        def run(spark: SparkSession, source_dir: str) -> DataFrame:
+            result = job(spark, source_dir)
+            return spark.read.parquet(write_version(result, f"{output_root(spark)}/{table}", uuid.uuid4().hex))
+
+        return run
+
+    return wrap

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import count_tokens
+from tillroll.llm.runtime import stage
 
 
 def length_histogram(lengths: DataFrame, block: int = 1024) -> DataFrame:
@@ -25,9 +26,10 @@ def length_histogram(lengths: DataFrame, block: int = 1024) -> DataFrame:
     their tokens; ``truncated_tokens`` is the corpus size when every document
     is cut to this length; ``quantile`` is the share of documents no longer
     than it. Suffix sums run inside blocks of lengths, then over the blocks.
+    The counts are written once, as both sums need them and encoding is dear.
     """
     counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
-    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / block))
+    counts = stage(counts, "token-lengths").withColumn("block", F.floor(F.col("n_tokens") / block))
     tokens = F.col("n_docs") * F.col("n_tokens")
     above = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

@@ -15,10 +15,10 @@ def _steps_brute(values):
     return out
 
 
-def _steps(spark, series, max_group=100_000):
+def _steps(spark, series):
     rows = [(g, i, float(v)) for g, values in series.items() for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "g string, i long, v double")
-    got = steps_to_next_greater(df, ["g"], ["i"], "v", max_group=max_group).collect()
+    got = steps_to_next_greater(df, ["g"], ["i"], "v").collect()
     return {g: [r["steps"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["i"])] for g in series}
 
 
@@ -32,10 +32,19 @@ def test_steps_to_next_greater_matches_brute_force(spark):
     series = {f"k{n}": [rnd.randint(0, 9) for _ in range(rnd.randint(1, 60))] for n in range(6)}
     series["hot"] = [rnd.randint(0, 20) for _ in range(300)]
     want = {g: _steps_brute(v) for g, v in series.items()}
-    # Small groups by the per-group stack, the hot one by binary lifting.
-    assert _steps(spark, series, max_group=100) == want
     assert _steps(spark, series) == want
-    assert _steps(spark, series, max_group=0) == want
+    # Many small partitions: the hot group spans most of them.
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+    kept = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert _steps(spark, series) == want
+        falling = {"hot": [*range(200, 0, -1), 150, 500], "next": [3, 2, 4]}
+        assert _steps(spark, falling) == {g: _steps_brute(v) for g, v in falling.items()}
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
     # Tiny Arrow batches, so groups span batches inside a partition.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:

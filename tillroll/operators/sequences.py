@@ -1,169 +1,106 @@
-"""Sequence questions answered without gathering a large group in one task.
-
-Positions come from ``ordered_scan``; per-group passes run only on groups
-whose size has been counted and bounded.
-"""
+"""Sequence questions answered without gathering a large group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.ordered import null_safe_join, ordered_scan, pin
 
 
-def _stack_steps(group: list[str], value: str, out: str):
-    """Per-partition pass over rows sorted by (group, order): a monotonic
-    stack from the end of each group gives every row the distance to the
-    next strictly greater value. The group still open at the end of a batch
-    is carried into the next one; groups are bounded in size, so the carry
-    is too. Helpers are nested so that the workers receive them with the
-    pass itself."""
-
-    def group_starts(pdf: pd.DataFrame) -> np.ndarray:
-        """True at the first row of each run of equal group keys (NULL equals NULL)."""
-        starts = np.zeros(len(pdf), dtype=bool)
-        for c in group:
-            col = pdf[c]
-            prev = col.shift(1)
-            same = ((col == prev) | (col.isna() & prev.isna())).to_numpy(dtype=bool, na_value=False)
-            starts |= ~same
-        if len(pdf):
-            starts[0] = True
-        return starts
+def _nearest_greater(group: list[str], value: str):
+    """Per-partition pass over rows sorted from last to first.
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf[value].to_numpy()
-        starts = group_starts(pdf)
-        steps = np.zeros(len(values), dtype=np.int32)
-        stack: list[int] = []
-        for i in range(len(values) - 1, -1, -1):
-            while stack and values[stack[-1]] <= values[i]:
-                stack.pop()
-            steps[i] = stack[-1] - i if stack else 0
-            stack.append(i)
-            if starts[i]:
-                stack.clear()
-        return pdf.assign(**{out: steps})
+    A stack holds the rows that can still be the next greater one of a row to
+    come, so each row is answered as it is read. Rows of the partition's first
+    group may continue a group of the partition before and stay open (NULL)
+    if nothing here answers them. At the end, the stack of the last group
+    follows as extra rows, with the group's number of rows in ``_rows``: it is
+    all that the next partition needs to know.
+    """
 
-    def run(batches):
-        pending = None
-        for pdf in batches:
-            pdf = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-            if pdf.empty:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, stack, seen, first, end = None, [], 0, True, None
+        for batch in batches:
+            if not len(batch):
                 continue
-            starts = group_starts(pdf)
-            cut = int(np.flatnonzero(starts)[-1])
-            pending = pdf.iloc[cut:].reset_index(drop=True)
-            if cut:
-                yield solve(pdf.iloc[:cut].reset_index(drop=True))
-        if pending is not None and not pending.empty:
-            yield solve(pending)
+            steps, places = [], []
+            keys = zip(*(batch.column(c).to_pylist() for c in group))
+            for k, v in zip(keys, batch.column(value).to_pylist()):
+                if k != key:
+                    key, stack, seen, first = k, [], 0, key is None
+                while stack and stack[-1][0] <= v:
+                    stack.pop()
+                steps.append(seen - stack[-1][1] if stack else None if first else 0)
+                places.append(seen)
+                stack.append((v, seen))
+                seen += 1
+            end = batch.slice(len(batch) - 1)
+            added = [pa.array(steps, pa.int64()), pa.array(places, pa.int64()), pa.nulls(len(batch), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "_steps", "_place", "_rows"])
+        if end is not None:
+            n = len(stack)
+            same = end.take(pa.array([0] * n))
+            columns = dict(zip(same.schema.names, same.columns))
+            columns[value] = pa.array([v for v, _ in stack], columns[value].type)
+            columns |= {"_steps": pa.nulls(n, pa.int64()), "_place": pa.array([at for _, at in stack], pa.int64())}
+            columns["_rows"] = pa.array([seen] * n, pa.int64())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
 
 
-def steps_to_next_greater(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str = "steps", max_group: int = 100_000
-) -> DataFrame:
+def steps_to_next_greater(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str = "steps") -> DataFrame:
     """How many rows later (ascending ``order``, a total order) a strictly
     greater ``value`` comes in the group; 0 if none does. ``value`` must not
     be NULL.
 
-    Group sizes are counted first. Groups of at most ``max_group`` rows are
-    hash-partitioned, sorted and answered by a linear stack in one pass per
-    partition (``mapInPandas``); only larger groups take the binary-lifting
-    path, which splits them across tasks.
-    """
-    g = list(group)
-    sizes = df.groupBy(*g).agg(F.count("*").alias("_size"))
-    sized = null_safe_join(df, sizes, g)
-    small = sized.where(F.col("_size") <= max_group).drop("_size")
-    large = sized.where(F.col("_size") > max_group).drop("_size")
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.IntegerType(), False)])
-    laid_out = small.repartition(*g).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in g + list(order)])
-    by_stack = laid_out.mapInPandas(_stack_steps(g, value, out), schema)
-    if sizes.where(F.col("_size") > max_group).isEmpty():
-        return by_stack
-    by_lifting = _steps_by_lifting(large, g, [F.col(c).asc_nulls_first() for c in order], value, out)
-    return by_stack.unionByName(by_lifting)
-
-
-def _steps_by_lifting(df: DataFrame, group: Sequence[str], order: Sequence, value: str, out: str) -> DataFrame:
-    """Binary lifting over positions: level ``k`` holds the maximum of the
-    ``2^k`` values starting at each position, built by one equi-join on
-    (group, position) per level. Each row then skips, from the largest block
-    down, every block whose maximum is not greater than its value. Work is
-    O(n log n), spread by (group, position), so a hot group is split across
-    tasks like any other."""
-    g = list(group)
-    scanned = pin(ordered_scan(df, g, list(order)))
-    longest = scanned.agg(F.max("_pos")).first()[0] or 0
-    levels = max(1, int(longest).bit_length())
-
-    blocks = [scanned.select(*g, "_pos", F.col(value).alias("_m"))]
-    for k in range(1, levels + 1):
-        prev = blocks[-1]
-        shifted = prev.select(*[F.col(c).alias(f"_s_{c}") for c in g], (F.col("_pos") - (1 << (k - 1))).alias("_s_pos"), F.col("_m").alias("_m2"))
-        cond = prev["_pos"] == shifted["_s_pos"]
-        for c in g:
-            cond = cond & prev[c].eqNullSafe(shifted[f"_s_{c}"])
-        nxt = prev.join(shifted, cond, "left").select(*g, "_pos", F.greatest("_m", "_m2").alias("_m"))
-        blocks.append(pin(nxt))
-
-    state = scanned.withColumn("_at", F.col("_pos") + 1)
-    for k in range(levels, -1, -1):
-        b = blocks[k].select(*[F.col(c).alias(f"_b_{c}") for c in g], F.col("_pos").alias("_b_pos"), F.col("_m").alias("_bm"))
-        cond = state["_at"] == b["_b_pos"]
-        for c in g:
-            cond = cond & state[c].eqNullSafe(b[f"_b_{c}"])
-        j = state.join(b, cond, "left")
-        skip = F.col("_bm").isNotNull() & (F.col("_bm") <= F.col(value))
-        state = j.withColumn("_at", F.when(skip, F.col("_at") + (1 << k)).otherwise(F.col("_at"))).drop(
-            *[f"_b_{c}" for c in g], "_b_pos", "_bm"
-        )
-        if k % 4 == 0:
-            state = pin(state)
-
-    exists = scanned.select(*[F.col(c).alias(f"_e_{c}") for c in g], F.col("_pos").alias("_e_pos"))
-    cond = state["_at"] == exists["_e_pos"]
-    for c in g:
-        cond = cond & state[c].eqNullSafe(exists[f"_e_{c}"])
-    found = state.join(exists, cond, "left")
-    steps = F.when(F.col("_e_pos").isNotNull(), F.col("_at") - F.col("_pos")).otherwise(0).cast("int")
-    return found.withColumn(out, steps).drop("_at", "_pos", "_e_pos", *[f"_e_{c}" for c in g])
-
-
-def latest_earlier_match(df: DataFrame, group: Sequence[str], pos: str, value: str, wanted: str) -> DataFrame:
-    """For each row, the largest earlier position in its group whose ``value``
-    equals this row's ``wanted`` (NULL if none).
-
-    Rows are merged with their own lookups into one sequence keyed by
-    (group, value), and a running maximum over it carries the latest earlier
-    occurrence forward; no pairs are formed.
+    One sort deals all rows into ranges, so a large group spreads over many
+    partitions, and one pass answers what each partition can. A row left open
+    goes to the nearest later part of its group with a larger maximum (one
+    summary row per partition tells which) and finds its answer there by a
+    running maximum over values and open rows together; no pairs are formed.
     """
     g = list(group)
-    occ = df.select(*g, F.col(value).alias("_key"), F.col(pos).alias("_p"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_row"))
-    ask = df.select(*g, F.col(wanted).alias("_key"), F.col(pos).alias("_p"), F.lit(1).alias("_kind"), F.col(pos).cast("long").alias("_row"))
-    merged = occ.unionByName(ask)
-    # At equal positions the lookup comes first, so a row never matches itself.
-    scan = ordered_scan(
-        merged, g + ["_key"], [F.col("_p"), F.col("_kind").desc()],
-        maxes={"_last": F.when(F.col("_kind") == 0, F.col("_p"))},
+    ordered = df.orderBy(*[F.col(c).desc_nulls_last() for c in [*g, *order]]).withColumn("_pid", F.spark_partition_id())
+    added = [T.StructField(c, T.LongType()) for c in ("_steps", "_place", "_rows")]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in ordered.schema] + added)
+    passed = pin(ordered.mapInArrow(_nearest_greater(g, value), schema))
+    rows, stacks = passed.where(F.col("_rows").isNull()), passed.where(F.col("_rows").isNotNull())
+
+    # One entry per partition: where its part of the last group starts and ends, and its maximum.
+    ends = stacks.groupBy("_pid", *g).agg(F.max("_rows").alias("_n"), F.max(value).alias("_top"))
+    until = F.sum("_n").over(Window.partitionBy(*g).orderBy("_pid"))
+    parts = ends.withColumn("_until", until).groupBy(*g).agg(
+        F.collect_list(F.struct("_pid", (F.col("_until") - F.col("_n")).alias("start"), "_until", "_top")).alias("_parts")
+    )
+    before = F.filter("_parts", lambda p: p["_pid"] < F.col("_pid"))
+    waiting = null_safe_join(rows.where(F.col("_steps").isNull()), F.broadcast(parts), g, "left").withColumns({
+        "_to": F.array_max(F.filter(before, lambda p: p["_top"] > F.col(value)))["_pid"],
+        "_at": F.col("_place") + F.coalesce(F.array_max(F.transform(before, lambda p: p["_until"])), F.lit(0)),
+    }).drop("_parts")
+    offers = null_safe_join(stacks, F.broadcast(parts), g).select(
+        F.col(value),
+        F.col("_pid").alias("_to"),
+        (F.col("_place") + F.filter("_parts", lambda p: p["_pid"] == F.col("_pid"))[0]["start"]).alias("_at"),
+        F.lit(True).alias("_offer"),
+    )
+    asked = waiting.where(F.col("_to").isNotNull()).withColumn("_offer", F.lit(False))
+    # Of equal values the open rows come first, as only greater ones answer them.
+    found = ordered_scan(
+        asked.unionByName(offers, allowMissingColumns=True), ["_to"], [F.col(value).desc(), F.col("_offer"), F.col("_at")],
+        maxes={"_found": F.when(F.col("_offer"), F.col("_at"))},
+    ).where(~F.col("_offer"))
+
+    def answered(part: DataFrame, steps) -> DataFrame:
+        return part.select(*df.columns, steps.cast("int").alias(out))
+
+    return (
+        answered(rows.where(F.col("_steps").isNotNull()), F.col("_steps"))
+        .unionByName(answered(waiting.where(F.col("_to").isNull()), F.lit(0)))
+        .unionByName(answered(found, F.col("_at") - F.col("_found")))
     )
-    answers = scan.where(F.col("_kind") == 1).select(*g, F.col("_row").alias(pos), F.col("_last").alias("_match"))
-    return df.join(answers.select(*[F.col(c).alias(f"_a_{c}") for c in g + [pos]], "_match"),
-                   _eq(df, g + [pos]), "left").drop(*[f"_a_{c}" for c in g + [pos]])
-
-
-def _eq(df: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        term = df[c].eqNullSafe(F.col(f"_a_{c}"))
-        cond = term if cond is None else cond & term
-    return cond

@@ -27,7 +27,7 @@ from tillroll.functions import (
     whole_months_between,
     year_month,
 )
-from tillroll.operators.ordered import ordered_scan, tie_rank, tile, with_group_size
+from tillroll.operators.ordered import null_safe_join, ordered_scan, tie_rank, tile, with_group_size
 from tillroll.plans.silver import DEFAULT_AS_OF, Silver, loaded_at
 from tillroll.sources.store import stored
 from tillroll.sources.tables import Sources
@@ -500,16 +500,21 @@ def product_stock(products: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def item_deltas(lines: DataFrame) -> DataFrame:
     """Dense rank, previous line total and the difference within each order,
-    ordered by line_total descending then item_id, from skew-safe positions."""
+    ordered by line_total descending then item_id. Lines without an order id
+    form one large group and get skew-safe positions instead of windows."""
     base = lines.select("item_id", "order_id", "line_total")
-    scan = ordered_scan(base, ["order_id"], [F.col("line_total").desc_nulls_last(), F.col("item_id")])
-    distinct_totals = base.select("order_id", "line_total").distinct()
-    dense = ordered_scan(distinct_totals, ["order_id"], [F.col("line_total").desc_nulls_last()], pos_col="dense_rank_in_order")
-    from tillroll.operators.ordered import null_safe_join
-
-    ranked = null_safe_join(scan, dense, ["order_id", "line_total"])
-    prev = scan.select("order_id", (F.col("_pos") + 1).alias("_pos"), F.col("line_total").alias("prev_item_total"))
-    j = null_safe_join(ranked, prev, ["order_id", "_pos"], "left")
+    order, falling = Window.partitionBy("order_id"), F.col("line_total").desc_nulls_last()
+    known = base.where(F.col("order_id").isNotNull()).select(
+        "*",
+        F.dense_rank().over(order.orderBy(falling)).alias("dense_rank_in_order"),
+        F.lag("line_total").over(order.orderBy(falling, "item_id")).alias("prev_item_total"),
+    )
+    loose = base.where(F.col("order_id").isNull())
+    scan = ordered_scan(loose, [], [falling, F.col("item_id")])
+    dense = ordered_scan(loose.select("line_total").distinct(), [], [falling], pos_col="dense_rank_in_order")
+    prev = scan.select((F.col("_pos") + 1).alias("_pos"), F.col("line_total").alias("prev_item_total"))
+    ranked = null_safe_join(scan, dense, ["line_total"])
+    j = known.unionByName(null_safe_join(ranked, prev, ["_pos"], "left").drop("_pos"))
     return j.select(
         "item_id",
         "order_id",

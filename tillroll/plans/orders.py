@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import exact, money, utc_date, words, year_month
 from tillroll.operators.ordered import ordered_scan, tie_rank, tile, with_group_size
-from tillroll.operators.sequences import latest_earlier_match, steps_to_next_greater
+from tillroll.operators.sequences import steps_to_next_greater
 from tillroll.plans.silver import Silver
 
 
@@ -238,15 +238,19 @@ def complement_quantity_pairs(lines: DataFrame, target: int = 6) -> DataFrame:
     """Per order, the first line j with an earlier partner i where the two
     quantities add up to ``target``, taking the latest such i."""
     l = lines.where(F.col("order_id").isNotNull() & F.col("quantity").isNotNull()).select("order_id", "item_id", "quantity")
-    pos = ordered_scan(l, ["order_id"], [F.col("item_id")]).withColumn("_p", F.col("_pos") - 1).drop("_pos")
-    pos = pos.withColumn("_want", F.lit(target) - F.col("quantity"))
-    matched = latest_earlier_match(pos, ["order_id"], "_p", "quantity", "_want").where(F.col("_match").isNotNull())
-    first = matched.groupBy("order_id").agg(F.min(F.struct("_p", "_match", "item_id")).alias("_j"))
-    partner = pos.select("order_id", F.col("_p").alias("_ip"), F.col("item_id").alias("first_item_id"))
-    j = first.join(partner, (first["order_id"] == partner["order_id"]) & (F.col("_j._match") == F.col("_ip"))).drop(partner["order_id"])
-    return j.select(
-        "order_id", "first_item_id", F.col("_j.item_id").alias("second_item_id"),
-        F.col("_j._match").cast("int").alias("first_pos"), F.col("_j._p").cast("int").alias("second_pos"),
+    l = l.withColumn("pos", F.row_number().over(Window.partitionBy("order_id").orderBy("item_id")) - 1)
+    # Two quantities that add up share their smaller one; each looks back for the other.
+    other = F.lit(target) - F.col("quantity")
+    l = l.withColumn("smaller", F.least("quantity", other))
+    earlier = Window.partitionBy("order_id", "smaller").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    line = F.struct("pos", "item_id")
+    last_small = F.max(F.when(F.col("quantity") == F.col("smaller"), line)).over(earlier)
+    last_large = F.max(F.when(other == F.col("smaller"), line)).over(earlier)
+    matched = l.withColumn("partner", F.when(F.col("quantity") == F.col("smaller"), last_large).otherwise(last_small))
+    first = matched.where(F.col("partner").isNotNull()).groupBy("order_id").agg(F.min(F.struct("pos", "item_id", "partner")).alias("j"))
+    return first.select(
+        "order_id", F.col("j.partner.item_id").alias("first_item_id"), F.col("j.item_id").alias("second_item_id"),
+        F.col("j.partner.pos").alias("first_pos"), F.col("j.pos").alias("second_pos"),
     )
 
 

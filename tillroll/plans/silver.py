@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -141,18 +141,24 @@ def _cents(col: str) -> Column:
 def silver_order_items(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Order lines with their rank inside the order and a running order total.
 
-    Both are computed with ``ordered_scan`` so that an order with very many
-    lines, or the group of lines without an order id, is spread over tasks.
+    An order's lines are few and take plain windows. The lines without an
+    order id form one large group, which ``ordered_scan`` spreads over tasks.
     """
     lines = conformed_order_lines(bronze)
-    by_total = ordered_scan(lines, ["order_id"], [F.col("line_total").desc_nulls_last(), F.col("item_id")])
-    ranked = tie_rank(by_total, ["order_id"], ["line_total"], rank_col="rank_in_order").drop("_pos")
-    running = ordered_scan(
-        ranked,
-        ["order_id"],
-        [F.col("item_id")],
-        sums={"_run_cents": _cents("line_total"), "_run_n": F.col("line_total").isNotNull().cast("long")},
+    cents, counted = _cents("line_total"), F.col("line_total").isNotNull().cast("long")
+    order = Window.partitionBy("order_id")
+    so_far = order.orderBy("item_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = lines.where(F.col("order_id").isNotNull()).select(
+        "*",
+        F.rank().over(order.orderBy(F.col("line_total").desc_nulls_last())).alias("rank_in_order"),
+        F.sum(cents).over(so_far).alias("_run_cents"),
+        F.sum(counted).over(so_far).alias("_run_n"),
     )
+    loose = lines.where(F.col("order_id").isNull())
+    by_total = ordered_scan(loose, [], [F.col("line_total").desc_nulls_last(), F.col("item_id")])
+    ranked = tie_rank(by_total, [], ["line_total"], rank_col="rank_in_order").drop("_pos")
+    loose = ordered_scan(ranked, [], [F.col("item_id")], sums={"_run_cents": cents, "_run_n": counted}).drop("_pos")
+    running = known.unionByName(loose)
     return running.select(
         "item_id",
         "order_id",

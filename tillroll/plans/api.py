@@ -144,6 +144,10 @@ def _is_retryable(status: Column) -> Column:
 def api_call_outcomes(api: DataFrame) -> DataFrame:
     """Each landed call as ``ok``, ``retry`` (a retryable failure with attempts
     left) or ``dead_letter``, with the kind of error."""
+    return _with_outcome(api).select("request_id", "endpoint", "request_key", "outcome", "error_type", "error")
+
+
+def _with_outcome(api: DataFrame) -> DataFrame:
     s = F.col("http_status")
     outcome = (
         F.when(s == 200, "ok")
@@ -157,7 +161,7 @@ def api_call_outcomes(api: DataFrame) -> DataFrame:
         .when(s.between(500, 599), "server_error")
         .otherwise("client_error")
     )
-    return api.select("request_id", "endpoint", "request_key", outcome.alias("outcome"), error_type.alias("error_type"), "error")
+    return api.withColumns({"outcome": outcome, "error_type": error_type})
 
 
 def split_outcomes(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -210,8 +214,7 @@ def enrich_posts_with_users(posts: DataFrame, users: DataFrame) -> DataFrame:
 def api_endpoint_health(api: DataFrame) -> DataFrame:
     """Per endpoint: calls, successes and success rate, dead letters, mean
     attempts and distinct keys."""
-    o = api_call_outcomes(api).join(api.select("request_id", "attempt"), "request_id")
-    return o.groupBy("endpoint").agg(
+    return _with_outcome(api).groupBy("endpoint").agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("outcome") == "ok").alias("ok_calls"),
         F.count_if(F.col("outcome") == "dead_letter").alias("dead_letters"),

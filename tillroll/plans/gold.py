@@ -330,8 +330,6 @@ def top_product_per_category(lines: DataFrame, products: DataFrame) -> DataFrame
     l = _lines_with_products(lines, products)
     per = l.groupBy("category", "product_id", "product_name").agg(F.round(_revenue("line_total"), 2).alias("_rev"))
     best = per.groupBy("category").agg(F.max("_rev").alias("_best"))
-    from tillroll.operators.ordered import null_safe_join
-
     top = null_safe_join(per, best, ["category"]).where(F.col("_rev") == F.col("_best"))
     return top.select("category", "product_id", "product_name", money("_rev").alias("revenue"))
 
@@ -531,18 +529,24 @@ def flag_categories(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     l = lines.join(orders.select("order_id", "is_cancelled"), "order_id").join(
         products.select("product_id", "category"), "product_id"
     )
-    overall = l.agg(F.avg(exact("line_total")).alias("_mean"))
-    per = l.where(F.col("category").isNotNull()).groupBy("category").agg(
+    per = l.groupBy("category").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct(F.when(F.col("is_cancelled"), F.col("order_id"))).alias("cancelled"),
         F.avg(exact("line_total")).alias("_avg"),
+        F.sum((exact("line_total") * 100).cast("decimal(18,0)")).cast("decimal(19,0)").alias("_cents"),
+        F.count("line_total").cast("decimal(18,0)").alias("_n"),
     )
-    j = per.crossJoin(F.broadcast(overall))
+    # The mean over all lines comes from the sums of the few categories.
+    everything = Window.partitionBy()
+    j = per.withColumns({
+        "_all_cents": F.sum("_cents").over(everything).cast("decimal(19,0)"),
+        "_all_n": F.sum("_n").over(everything).cast("decimal(18,0)"),
+    }).where(F.col("category").isNotNull())
     flags = F.array_compact(
         F.array(
             F.when(F.col("orders") < 3, F.lit("few orders")),
             F.when(F.col("cancelled") > 1, F.lit("high cancels")),
-            F.when(F.col("_avg") < F.col("_mean"), F.lit("low avg")),
+            F.when(F.col("_cents") * F.col("_all_n") < F.col("_all_cents") * F.col("_n"), F.lit("low avg")),
         )
     )
     return j.withColumn("_flags", flags).where(F.size("_flags") > 0).select(
@@ -656,72 +660,72 @@ def order_status_history(bronze_orders: DataFrame) -> DataFrame:
 
 @stored("gold/daily_sales")
 def daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_sales(Silver(spark, source_dir).orders())
+    return daily_sales(Silver(spark, source_dir).order_amounts())
 
 
 def weekly_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weekly_sales(Silver(spark, source_dir).orders())
+    return weekly_sales(Silver(spark, source_dir).order_amounts())
 
 
 def monthly_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_sales(Silver(spark, source_dir).orders())
+    return monthly_sales(Silver(spark, source_dir).order_amounts())
 
 
 def daily_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_orders(Silver(spark, source_dir).orders())
+    return daily_orders(Silver(spark, source_dir).order_amounts())
 
 
 @stored("gold/monthly_sales_by_state")
 def monthly_sales_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return monthly_sales_by_state(s.orders(), s.customers())
+    return monthly_sales_by_state(s.order_amounts(), s.customers())
 
 
 @stored("gold/rfm_scores")
 def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm_scores(Silver(spark, source_dir).orders())
+    return rfm_scores(Silver(spark, source_dir).order_amounts())
 
 
 @stored("gold/rfm_segments")
 def rfm_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return rfm_segments(rfm_scores(s.orders()), s.customers())
+    return rfm_segments(rfm_scores(s.order_amounts()), s.customers())
 
 
 def rfm_segments_by_total_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm_segments_by_total(rfm_scores(Silver(spark, source_dir).orders()))
+    return rfm_segments_by_total(rfm_scores(Silver(spark, source_dir).order_amounts()))
 
 
 def recency_quantile_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recency_quantile_score(rfm_measures(Silver(spark, source_dir).orders()))
+    return recency_quantile_score(rfm_measures(Silver(spark, source_dir).order_amounts()))
 
 
 def segment_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return segment_summary(rfm_segments(rfm_scores(s.orders()), s.customers()))
+    return segment_summary(rfm_segments(rfm_scores(s.order_amounts()), s.customers()))
 
 
 @stored("gold/product_revenue")
 def product_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return product_revenue(s.lines(), s.orders())
+    return product_revenue(s.lines(), s.order_amounts())
 
 
 @stored("gold/product_revenue_monthly")
 def product_revenue_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return product_revenue_monthly(s.lines(), s.orders())
+    return product_revenue_monthly(s.lines(), s.order_amounts())
 
 
 @stored("gold/top_customers")
 def top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return top_customers(s.orders(), s.customers())
+    return top_customers(s.order_amounts(), s.customers())
 
 
 @stored("gold/mom_growth")
 def mom_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mom_growth(Silver(spark, source_dir).orders())
+    return mom_growth(Silver(spark, source_dir).order_amounts())
 
 
 def never_ordered_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -751,19 +755,19 @@ def acquisition_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_order_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return first_order_cohort(s.customers(), s.orders())
+    return first_order_cohort(s.customers(), s.order_amounts())
 
 
 def customer_lifetime_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_lifetime(Silver(spark, source_dir).orders())
+    return customer_lifetime(Silver(spark, source_dir).order_amounts())
 
 
 def new_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_customers(Silver(spark, source_dir).orders())
+    return new_customers(Silver(spark, source_dir).order_amounts())
 
 
 def revenue_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue_kpis(Silver(spark, source_dir).orders())
+    return revenue_kpis(Silver(spark, source_dir).order_amounts())
 
 
 def inventory_health_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -785,7 +789,7 @@ def endpoint_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return order_summary(s.orders(), s.customers(), s.lines())
+    return order_summary(s.order_amounts(), s.customers(), s.lines())
 
 
 def product_stock_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -799,7 +803,7 @@ def item_deltas_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return flag_categories(s.lines(), s.orders(), s.products())
+    return flag_categories(s.lines(), s.order_amounts(), s.products())
 
 
 def email_domain_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -807,21 +811,21 @@ def email_domain_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return amount_outliers(Silver(spark, source_dir).orders())
+    return amount_outliers(Silver(spark, source_dir).order_amounts())
 
 
 def customer_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return customer_order_totals(s.customers(), s.orders())
+    return customer_order_totals(s.customers(), s.order_amounts())
 
 
 def customer_order_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_order_gaps(Silver(spark, source_dir).orders())
+    return customer_order_gaps(Silver(spark, source_dir).order_amounts())
 
 
 def monthly_category_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return monthly_category_sales(s.lines(), s.orders(), s.products())
+    return monthly_category_sales(s.lines(), s.order_amounts(), s.products())
 
 
 def endpoint_daily_errors_job(spark: SparkSession, source_dir: str) -> DataFrame:

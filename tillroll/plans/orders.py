@@ -258,37 +258,37 @@ def complement_quantity_pairs(lines: DataFrame, target: int = 6) -> DataFrame:
 
 
 def buyers_and_cancellers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return buyers_and_cancellers(Silver(spark, source_dir).orders())
+    return buyers_and_cancellers(Silver(spark, source_dir).order_amounts())
 
 
 def buyers_never_cancelled_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return buyers_never_cancelled(Silver(spark, source_dir).orders())
+    return buyers_never_cancelled(Silver(spark, source_dir).order_amounts())
 
 
 def one_sided_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return one_sided_customers(Silver(spark, source_dir).orders())
+    return one_sided_customers(Silver(spark, source_dir).order_amounts())
 
 
 def order_customer_mismatches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return order_customer_mismatches(s.orders(), s.customers())
+    return order_customer_mismatches(s.order_amounts(), s.customers())
 
 
 def top_orders_per_state_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return top_orders_per_state_month(s.orders(), s.customers())
+    return top_orders_per_state_month(s.order_amounts(), s.customers())
 
 
 def orders_global_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_global_rank(Silver(spark, source_dir).orders())
+    return orders_global_rank(Silver(spark, source_dir).order_amounts())
 
 
 def first_spend_crossing_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_spend_crossing(Silver(spark, source_dir).orders())
+    return first_spend_crossing(Silver(spark, source_dir).order_amounts())
 
 
 def steps_to_next_greater_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return steps_to_next_greater_order(Silver(spark, source_dir).orders())
+    return steps_to_next_greater_order(Silver(spark, source_dir).order_amounts())
 
 
 def first_seen_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,15 +297,15 @@ def first_seen_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_unique_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
-    return first_unique_product(s.lines(), s.orders())
+    return first_unique_product(s.lines(), s.order_amounts())
 
 
 def nth_highest_order_amount_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nth_highest_order_amount(Silver(spark, source_dir).orders())
+    return nth_highest_order_amount(Silver(spark, source_dir).order_amounts())
 
 
 def first_n_valid_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_n_valid_orders(Silver(spark, source_dir).orders())
+    return first_n_valid_orders(Silver(spark, source_dir).order_amounts())
 
 
 def assign_export_chunks_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def assign_export_chunks_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_page_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_page(Silver(spark, source_dir).orders())
+    return orders_page(Silver(spark, source_dir).order_amounts())
 
 
 def product_word_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,11 +321,11 @@ def product_word_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_value_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_value_histogram(Silver(spark, source_dir).orders())
+    return order_value_histogram(Silver(spark, source_dir).order_amounts())
 
 
 def customer_order_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_order_sequences(Silver(spark, source_dir).orders())
+    return customer_order_sequences(Silver(spark, source_dir).order_amounts())
 
 
 def approx_daily_unique_visitors_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def approx_daily_unique_visitors_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def approx_order_amount_quartiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_order_amount_quartiles(Silver(spark, source_dir).orders())
+    return approx_order_amount_quartiles(Silver(spark, source_dir).order_amounts())
 
 
 def complement_quantity_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:

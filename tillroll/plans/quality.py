@@ -106,8 +106,8 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def quarantine_orders(orders: DataFrame) -> DataFrame:
-    """Every order with the rules it breaks, in rule order."""
+def with_reasons(orders: DataFrame) -> DataFrame:
+    """Orders with the rules they break, in rule order."""
     rules = [
         ("missing customer_id", F.col("customer_id").isNull()),
         ("missing order_date", F.col("order_date").isNull()),
@@ -117,16 +117,18 @@ def quarantine_orders(orders: DataFrame) -> DataFrame:
         ("unknown payment_method", ~F.coalesce(F.col("payment_method").isin(*PAYMENT_METHODS), F.lit(False))),
     ]
     reasons = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(label)) for label, cond in rules]))
-    return orders.select("order_id", reasons.alias("reasons")).select(
-        "order_id", (F.size("reasons") > 0).alias("is_rejected"), "reasons"
-    )
+    return orders.withColumn("reasons", reasons).withColumn("is_rejected", F.size("reasons") > 0)
+
+
+def quarantine_orders(orders: DataFrame) -> DataFrame:
+    """Every order with the rules it breaks."""
+    return with_reasons(orders).select("order_id", "is_rejected", "reasons")
 
 
-def split_quarantine(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean orders and rejected orders with their reasons, for two tables."""
-    q = quarantine_orders(orders)
-    tagged = orders.join(q, "order_id")
-    return tagged.where(~F.col("is_rejected")).drop("is_rejected", "reasons"), tagged.where(F.col("is_rejected"))
+    clean = checked.where(~F.col("is_rejected")).drop("is_rejected", "reasons")
+    return clean, checked.where(F.col("is_rejected"))
 
 
 def _email_status(email: Column) -> Column:

@@ -26,7 +26,7 @@ from tillroll.functions import (
     upper_trim,
 )
 from tillroll.functions.dates import iso_instant, utc_midnight
-from tillroll.operators.dedup import latest_landed, latest_per_key
+from tillroll.operators.dedup import LANDING_ORDER, latest_landed, latest_per_key
 from tillroll.operators.ordered import ordered_scan, tie_rank
 from tillroll.sources.store import stored
 from tillroll.sources.tables import Sources
@@ -121,6 +121,21 @@ def silver_orders(bronze: DataFrame, run_at: datetime | None = None) -> DataFram
     return conform_order_rows(latest).select(*SILVER_ORDER_COLUMNS, loaded_at(run_at).alias("_silver_loaded_at"))
 
 
+def order_amounts(bronze: DataFrame) -> DataFrame:
+    """Latest version of each order with only what sales figures need, so that
+    deduplication neither reads nor sorts addresses and payment methods."""
+    narrow = bronze.select("order_id", "customer_id", "order_date", "status", "total_amount", *LANDING_ORDER)
+    status = lower_trim("status")
+    return latest_landed(narrow, ["order_id"]).select(
+        "order_id",
+        "customer_id",
+        iso_date("order_date").alias("order_date"),
+        status.alias("status"),
+        "total_amount",
+        (status == F.lit("cancelled")).alias("is_cancelled"),
+    )
+
+
 def conformed_order_lines(bronze: DataFrame) -> DataFrame:
     """Order lines deduplicated by ``item_id`` with their net ``line_total``.
 
@@ -293,8 +308,8 @@ class Silver:
     def orders(self) -> DataFrame:
         return silver_orders(self.src.orders, self.run_at)
 
-    def active_orders(self) -> DataFrame:
-        return self.orders().where(F.col("is_cancelled") == F.lit(False))
+    def order_amounts(self) -> DataFrame:
+        return order_amounts(self.src.orders)
 
     def lines(self) -> DataFrame:
         """Deduplicated order lines with ``line_total`` (no per-order positions)."""

@@ -66,8 +66,9 @@ class _State:
 class Encoder:
     """Encodes text by the ranks of a vocabulary.
 
-    ``words`` and ``states`` bound what is remembered; beyond them the
-    memory is dropped and built anew.
+    ``words`` and ``states`` bound what is remembered. Words that were not
+    met again while half of ``words`` others were are forgotten; beyond
+    ``states`` the transitions are dropped and built anew.
     """
 
     def __init__(self, ranks: dict[bytes, int], words: int = 1_000_000, states: int = 500_000):
@@ -79,12 +80,16 @@ class Encoder:
         self.split = regex.compile(SPLIT)
         self.max_words, self.max_states = words, states
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.states: dict[tuple[int, bytes], _State] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
         self._forget()
 
     def _forget(self) -> None:
+        for state in self.states.values():
+            state.next.clear()  # states refer to each other in circles, which would keep them in memory
         self.stable: dict[tuple[int, int], bool] = {}
-        self.states: dict[tuple[int, bytes], _State] = {}
+        self.states = {}
         self.start = self.states[-1, b""] = _State(b"", [-1], [0], [0])
 
     def _halves(self, token: bytes) -> list[bytes]:
@@ -184,18 +189,22 @@ class Encoder:
         return (*out, *state.path(len(state.tail)))
 
     def _word(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new_word(word)
+        if len(word) < 64:
+            if 2 * len(self.words) >= self.max_words:
+                self.older, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
+
+    def _new_word(self, word: str) -> bytes:
         stretches = self.split.findall(word)
-        if len(self.words) >= self.max_words:
-            self.words.clear()
         if len(self.states) >= self.max_states or len(self.stable) >= 4 * self.max_states:
             self._forget()
         if len(stretches) == 1:
-            ids = array("i", self._stretch(word.encode())).tobytes()
-        else:
-            ids = b"".join([self.words.get(s) or self._word(s) for s in stretches])
-        if len(word) < 64:
-            self.words[word] = ids
-        return ids
+            return array("i", self._stretch(word.encode())).tobytes()
+        return b"".join([self.words.get(s) or self._word(s) for s in stretches])
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``."""
@@ -224,16 +233,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines()) if a}
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, int, int], Encoder] = {}
 
 
-def shared_encoder(content: bytes) -> Encoder:
+def shared_encoder(content: bytes, words: int = 1_000_000, states: int = 500_000) -> Encoder:
     """The worker's own encoder for a vocabulary, kept between tasks."""
-    key = hashlib.sha256(content).hexdigest()
+    key = (hashlib.sha256(content).hexdigest(), words, states)
     if key not in _encoders:
         # States are many small objects that stay; searching them for garbage takes a third of the time.
         gc.set_threshold(2_000_000)
-        _encoders[key] = Encoder(parse_ranks(content))
+        _encoders[key] = Encoder(parse_ranks(content), words, states)
     return _encoders[key]
 
 
@@ -256,14 +265,20 @@ def vocabulary_bytes(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids``, the text's token ids."""
+def encode_documents(
+    docs: DataFrame, vocabulary: str | None = None, words: int = 300_000, states: int = 100_000
+) -> DataFrame:
+    """``doc_id`` and ``ids``, the text's token ids.
+
+    ``words`` and ``states`` bound what each worker remembers, here about
+    200 MB, so that it fits beside what earlier steps of a job left in memory.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     content = spark.sparkContext.broadcast(vocabulary_bytes(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(content.value)
+        encoder = shared_encoder(content.value, words, states)
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)

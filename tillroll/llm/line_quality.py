@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.runtime import ship_package
+from tillroll.llm.shingles import slices
 
 #: Documents with at least this score pass.
 THRESHOLD = 0.3
@@ -33,7 +34,7 @@ FIT_DOCUMENTS = 4000
 
 #: Kinds of bytes that a line's features count.
 _KINDS = ("space", "lower", "upper", "digit", "stop", "mark", "sign", "high")
-_KIND = np.full(256, 6)
+_KIND = np.full(256, 6, np.uint8)
 _KIND[[9, 11, 12, 13, 32]] = 0
 _KIND[97:123], _KIND[65:91], _KIND[48:58] = 1, 2, 3
 _KIND[list(b".,;:?'\"-()")] = 4
@@ -57,13 +58,12 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.concatenate([[0], ends[:-1] + 1])
     size = ends - begins
     kind = _KIND[data]
-    line = np.repeat(np.arange(len(ends)), size + 1)
-    counts = np.bincount(line * 8 + kind, minlength=8 * len(ends)).reshape(-1, 8).astype(np.float64)
+    counts = np.column_stack([np.add.reduceat(kind == k, begins, dtype=np.int64) for k in range(8)]).astype(np.float64)
     counts[:, 6] -= 1  # the line feed itself
     solid = kind != 0
     solid[ends] = False
     starts = solid & ~np.concatenate([[False], solid[:-1]])
-    words = np.bincount(line[starts], minlength=len(ends))
+    words = np.add.reduceat(starts, begins, dtype=np.int64)
     share = counts / np.maximum(size, 1)[:, None]
     last = kind[np.maximum(ends - 1, 0)]
     own = np.column_stack([
@@ -157,11 +157,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Mode
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                own, _, first = line_features(batch.column("text"))
+            for piece in slices(batch, 1):
+                own, _, first = line_features(piece.column("text"))
                 rows = [own[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(rows, pa.binary())],
+                    [piece.column("doc_id"), piece.column("label").cast(pa.int32()), pa.array(rows, pa.binary())],
                     ["doc_id", "label", "lines"],
                 )
 
@@ -182,14 +182,15 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     def quality(texts):
         if model is None:
             return texts.isna() * 0.0 + 0.5
-        out = np.empty(len(texts))
-        for i in range(0, len(texts), 512):
-            own, size, first = line_features(pa.array(texts[i : i + 512], pa.string(), from_pandas=True))
+        out = [np.empty(0)]
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+        for piece in slices(batch, 0):
+            own, size, first = line_features(piece.column(0))
             x = with_neighbours((own - model.mean) / model.scale, first)
             good, _ = marginals(x @ model.weights, first, model.change)
             weight = size + 1.0
-            out[i : i + 512] = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
-        return type(texts)(out)
+            out.append(np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1]))
+        return type(texts)(np.concatenate(out))
 
     return docs.withColumn("_score", quality(F.col("text")))
 

@@ -127,7 +127,9 @@ def test_suffix_array_equals_sorting():
         assert suffix_array.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_earlier_strings_are_removed(docs):
+@pytest.mark.parametrize("many", [4000, 3])
+def test_earlier_strings_are_removed(docs, monkeypatch, many):
+    monkeypatch.setattr(repeated_passages, "MANY", many)
     seen, expected = set(), {}
     for i, text in enumerate(documents()):
         data = (text or "").encode()
@@ -142,6 +144,18 @@ def test_earlier_strings_are_removed(docs):
     assert found == expected
 
 
+def test_no_suffix_array_takes_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MANY", 10)
+    r = random.Random(4)
+    passage, *around = ("".join(r.choices("abcdefgh ", k=150)) for _ in range(61))
+    docs = spark.createDataFrame([(i, f"{t}{chr(33 + i)}{passage}{chr(33 + i)}{t[::-1]}") for i, t in enumerate(around)], "doc long, text string")
+    open_ = repeated_passages.compared(docs).filter("anchor is not null")
+    assert max(r["count"] for r in open_.groupBy("anchor").count().collect()) == 60
+    assert max(r["count"] for r in open_.groupBy("anchor", "part").count().collect()) == 10
+    left = rows_by_id(repeated_passages.without_repeats(docs.withColumnRenamed("doc", "doc_id")))
+    assert [left[i][2] for i in range(60)] == [0] + [150] * 59
+
+
 def test_encoder_equals_the_library_and_restores_texts(docs):
     ranks = byte_bpe.parse_ranks(byte_bpe.vocabulary_bytes())
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -12,6 +12,9 @@ strings are judged on the texts as they came.
 3. The text of what differs is fetched, and a suffix array for each anchor
    orders its neighbourhoods. Equal strings stand side by side in it, and all
    but the earliest of them go.
+4. An anchor with more than ``MANY`` different neighbourhoods is dealt into
+   parts with a suffix array each. The earliest places that the parts find for
+   a string then meet by its digest, and all but the first of them go too.
 
 Defined cases: a NULL or empty text has nothing to remove; rows that repeat
 an id are the same document and get the same result; a NULL id is the
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.runtime import ship_package, stage
@@ -36,6 +39,8 @@ LENGTH = 100
 K = 32
 #: Bytes of text whose anchors a task joins at once, about.
 TOGETHER = 32_000_000
+#: Neighbourhoods that one suffix array orders at most.
+MANY = 4000
 
 _ENTRY = [("anchor", "<u8"), ("whole", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u4")]
 _FACTOR = 0x9E3779B97F4A7C15
@@ -81,7 +86,8 @@ def neighbourhoods(text: bytes) -> np.ndarray:
 
 def compared(docs: DataFrame) -> DataFrame:
     """Neighbourhoods that repeat, from ``start`` to ``end`` in ``doc``. Those
-    without ``anchor`` go whole; those with one differ from others of that anchor."""
+    without ``anchor`` go whole; those with one differ from others of that anchor.
+    ``part`` counts from 1 where an anchor has several parts, and is 0 elsewhere."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // TOGETHER) + 1
 
@@ -132,13 +138,16 @@ def compared(docs: DataFrame) -> DataFrame:
         first = e[np.maximum.accumulate(np.where(new, np.arange(len(e)), 0))]
         # A repeated row is the same document, not an earlier place.
         gone = (e["doc"] != first["doc"]) | (e["start"] != first["start"])
-        group = np.cumsum(new_anchor) - 1
-        open_ = new & (np.bincount(group, new)[group] > 1) if len(e) else new
-        e, open_ = e[gone | open_], open_[gone | open_]
+        group, nth = np.cumsum(new_anchor) - 1, np.cumsum(new)
+        different = np.bincount(group, new)[group].astype(np.int64) if len(e) else nth
+        open_ = new & (different > 1)
+        parts = -(-different // MANY)
+        part = np.where(parts > 1, 1 + (nth - nth[new_anchor][group]) % np.maximum(parts, 1), 0)
+        e, open_, part = e[gone | open_], open_[gone | open_], part[gone | open_]
         return pa.RecordBatch.from_arrays(
             [pa.array(e["doc"]), pa.array(e["start"].astype(np.int64)), pa.array((e["start"] + e["size"]).astype(np.int64)),
-             pa.array(e["anchor"].view(np.int64), mask=~open_)],
-            ["doc", "start", "end", "anchor"],
+             pa.array(e["anchor"].view(np.int64), mask=~open_), pa.array(part.astype(np.int32))],
+            ["doc", "start", "end", "anchor", "part"],
         )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,12 +163,15 @@ def compared(docs: DataFrame) -> DataFrame:
             yield repeats(held)
 
     dealt = docs.mapInArrow(deal, "bucket int, n long, entries binary")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(join, "doc long, start long, end long, anchor long")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        join, "doc long, start long, end long, anchor long, part int"
+    )
 
 
-def later_strings(places: list[tuple[int, int]], texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+def later_strings(places: list[tuple[int, int]], texts: list[bytes], part: int = 0) -> Iterator[tuple[int, int, int, bytes | None]]:
     """Of different texts with their places (document, start): the stretches
-    covered by strings of ``LENGTH`` bytes that another place has earlier."""
+    covered by strings of ``LENGTH`` bytes that another place has earlier. If
+    the texts are only a ``part``, also each string's earliest place, with its digest."""
     joined = b"".join(t + b"\0" for t in texts)
     symbols: list[int] = []
     owner, start = [], []
@@ -175,22 +187,30 @@ def later_strings(places: list[tuple[int, int]], texts: list[bytes]) -> Iterator
         if s < len(owner) and (i := owner[s]) >= 0:
             place = (places[i][0], places[i][1] + s - start[i])
             if joined[s : s + LENGTH] != string:
+                if part and string:
+                    yield *first, first[1] + LENGTH, _digest(string)
                 string, first, at = joined[s : s + LENGTH], place, s
             elif place > first:
                 later[s] = 1
             elif place < first:
                 later[at] = 1
                 first, at = place, s
+    if part and string:
+        yield *first, first[1] + LENGTH, _digest(string)
     for (doc, begin), t, s in zip(places, texts, start):
         flags = np.frombuffer(later, np.uint8)[s : s + len(t)]
         edges = np.flatnonzero(np.diff(flags, prepend=0, append=0))
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            yield doc, begin + a, begin + b - 1 + LENGTH
+            yield doc, begin + a, begin + b - 1 + LENGTH, None
+
+
+def _digest(string: bytes) -> bytes:
+    return hashlib.blake2b(string, digest_size=16).digest()
 
 
 def sorted_out(open_: DataFrame, docs: DataFrame) -> DataFrame:
     """What goes of the neighbourhoods that differ."""
-    wanted = open_.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("cuts"))
+    wanted = open_.groupBy("doc").agg(F.collect_list(F.struct("anchor", "part", "start", "end")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,31 +218,39 @@ def sorted_out(open_: DataFrame, docs: DataFrame) -> DataFrame:
                 rows = []
                 for doc, text, cuts in zip(*(c.to_pylist() for c in batch.slice(i, 500).columns)):
                     text = text.encode()
-                    rows += [(c["anchor"], doc, c["start"], text[c["start"] : c["end"]]) for c in cuts]
-                columns = list(zip(*rows)) or [()] * 4
+                    rows += [(c["anchor"], c["part"], doc, c["start"], text[c["start"] : c["end"]]) for c in cuts]
+                columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["anchor", "doc", "start", "text"],
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["anchor", "part", "doc", "start", "text"],
                 )
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, places, texts = None, [], []
+        at, places, texts = (None, 0), [], []
         for batch in batches:
             found = []
-            for anchor, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != at:
-                    found += later_strings(places, texts)
-                    at, places, texts = anchor, [], []
+            for anchor, part, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if (anchor, part) != at:
+                    found += later_strings(places, texts, at[1])
+                    at, places, texts = (anchor, part), [], []
                 places.append((doc, start))
                 texts.append(text)
             yield rows(found)
-        yield rows(list(later_strings(places, texts)))
+        yield rows(list(later_strings(places, texts, at[1])))
 
-    def rows(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)], ["doc", "start", "end"])
+    def rows(found: list[tuple[int, int, int, bytes | None]]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types)], ["doc", "start", "end", "string"])
 
-    texts = docs.join(wanted, "doc").select("doc", "text", "cuts").mapInArrow(cut, "anchor long, doc long, start long, text binary")
-    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(order, "doc long, start long, end long")
+    texts = docs.join(wanted, "doc").select("doc", "text", "cuts").mapInArrow(
+        cut, "anchor long, part int, doc long, start long, text binary"
+    )
+    dealt = texts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    found = stage(dealt.mapInArrow(order, "doc long, start long, end long, string binary"), "strings")
+    # Equal places are one place, in rows that repeat an id.
+    earlier = F.rank().over(Window.partitionBy("string").orderBy("doc", "start"))
+    across = found.filter("string is not null").withColumn("rank", earlier).filter("rank > 1")
+    return found.filter("string is null").unionByName(across.drop("rank")).drop("string")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -237,6 +237,14 @@ def test_winnowing_keeps_the_rightmost_smallest_hash_of_every_window():
     assert positions.tolist() == expected and hashes.tolist() == [single[i] for i in expected]
 
 
+def test_short_texts_are_like_their_edited_versions():
+    r = random.Random(6)
+    for size in range(16, 80):
+        text, other = ("".join(r.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for _ in range(2))
+        edited = text[: size - size // 4] + other[: size // 4]
+        assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0
+
+
 def test_fingerprints_compare_each_document_with_the_next(docs, monkeypatch):
     monkeypatch.setattr(winnowing, "TOGETHER", 7)
     texts = [t or "" for t in documents()]

@@ -204,6 +204,14 @@ def test_mix_reaches_its_targets(spark):
     assert found.exceptAll(source_mixing.mix(docs.repartition(7))).count() == 0
 
 
+def test_shards_of_the_mix_add_up_to_what_it_takes(spark):
+    docs = spark.createDataFrame([(i, "w " * 640, "ab"[i % 2]) for i in range(200)], "doc_id long, text string, source string")
+    mixed, shards = source_mixing.mix_and_shards(docs)
+    rows = shards.collect()
+    assert len({r.shard for r in rows}) > 200 and {r.source for r in rows} == {"a", "b"}
+    assert sum(r.times for r in rows) * source_mixing.BLOCK == sum(r.taken for r in mixed.collect())
+
+
 def test_training_order_is_a_permutation_that_readers_can_seek(spark):
     for size in (1, 2, 3, 17, 1000):
         assert sorted(training_order.permuted(np.arange(size), size, 9).tolist()) == list(range(size))

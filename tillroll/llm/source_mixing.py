@@ -98,11 +98,18 @@ def draw(pieces: DataFrame, targets: DataFrame, shards: int = 256, seed: int = 1
 def mix(docs: DataFrame) -> DataFrame:
     """Per document: ``size``, its source's ``source_size`` and ``target``,
     and how many of its words the mix takes, repeats included (``taken``)."""
+    return mix_and_shards(docs)[0]
+
+
+def mix_and_shards(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mix by document, as ``mix`` returns it, and the table it comes from:
+    how many ``times`` each output ``shard`` takes a ``block`` of a ``source``."""
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sizes = stage(sizes.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
     targets = source_targets(sizes)
     pieces = pack(sizes)
-    times = draw(pieces, targets).groupBy("source", "block").agg(F.count("*").alias("times"))
+    shards = stage(draw(pieces, targets).groupBy("shard", "source", "block").agg(F.count("*").alias("times")), "shards")
+    times = shards.groupBy("source", "block").agg(F.sum("times").alias("times"))
     times = times.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "times")
     same_block = (F.col("block") == F.col("_block")) & F.col("source").eqNullSafe(F.col("_source"))
     taken = (
@@ -111,11 +118,12 @@ def mix(docs: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     )
     targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    return (
+    by_document = (
         sizes.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_from")), "left")
         .join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
+    return by_document, shards
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:

@@ -284,6 +284,17 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     }
 
 
+def test_all_links_of_a_page_count_and_relative_ones_start_from_it(spark):
+    links = ["next.html", "?p=2", "../x", "../../../y/./z", "..", "/top", "//B.net/c", "https://d.net/e?f#g", "mailto:a@b"]
+    html = "".join(f'<link rel="canonical" href="{link}">' for link in links)
+    html += "".join(f'<meta http-equiv="refresh" content="0; url={link}">' for link in ("one", "two"))
+    pages = [("http://a.net/m/n/o?q", html), ("http://h.net", '<link rel="canonical" href="i">'), ("nonsense", html[:40])]  # made-up pages
+    found = url_filter.alias_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    paths = ["/m/n/next.html", "/m/n/o?p=2", "/m/x", "/y/z", "/m/", "/top", "/m/n/one", "/m/n/two"]
+    expected = [("a.net/m/n/o?q", t) for t in ["a.net" + p for p in paths] + ["b.net/c", "d.net/e?f"]] + [("h.net", "h.net/i")]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_marginals_equal_all_labellings():
     r = np.random.default_rng(1)
     first, change = np.array([0, 4, 5, 8]), r.normal(size=(2, 2))

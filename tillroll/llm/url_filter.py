@@ -73,14 +73,34 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fits
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The full url that ``link`` means in the page at ``url``."""
+    host, path = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    full = (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(host, link))
+        .when(link.startswith("?"), F.concat(host, path, link))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(host, folder, link))
+    )
+    steps = F.split(F.regexp_replace(path_of(full), r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.lit("http://"), host_of(full), F.array_join(taken, "/"), _part(full, 3))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` addresses of the redirects and canonical
-    links in the pages' HTML; a link that starts with / stays on its host."""
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
+    """``source`` and ``target`` addresses of all redirects and canonical links in the pages' HTML."""
+    targets = F.concat(*[F.regexp_extract_all("html", F.lit(kind), F.lit(1)) for kind in (_CANONICAL, _REFRESH)])
     links = pages.select("url", F.explode(targets).alias("link")).filter("link != ''")
-    link = F.when(F.col("link").rlike("^/(?!/)"), F.concat(F.lit("http://"), host_of(F.col("url")), "link"))
-    link = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.coalesce(link, "link"))
-    return links.select(address(F.col("url")).alias("source"), address(link).alias("target")).dropna()
+    target = address(resolved(F.col("link"), F.col("url")))
+    return links.select(address(F.col("url")).alias("source"), target.alias("target")).dropna()
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

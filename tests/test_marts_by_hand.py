@@ -3,6 +3,7 @@
 from datetime import date
 
 from tillroll.plans import gold, subtotals
+from tillroll.plans.silver import order_amounts, silver_orders
 
 
 def _orders(spark):
@@ -51,3 +52,40 @@ def test_sales_cube_keeps_a_missing_state_apart_from_the_subtotal(spark):
         (None, "TOYS", False, False): (15.0, 2), (None, "BOOKS", False, False): (15.01, 1), (None, "ALL", False, True): (30.01, 3),
         ("ALL", "TOYS", True, False): (15.0, 2), ("ALL", "BOOKS", True, False): (15.01, 1), ("ALL", "ALL", True, True): (30.01, 3),
     }
+
+
+def test_orders_without_a_status_are_active(spark):
+    rows = [("O1", "C1", "2024-01-01", None, 10.0), ("O2", "C1", "2024-01-01", " CANCELLED ", 99.0), ("O3", "C1", "2024-01-02", "shipped", 5.0)]
+    bronze = spark.createDataFrame(
+        rows, "order_id string, customer_id string, order_date string, status string, total_amount double"
+    ).selectExpr("*", "'cash' AS payment_method", "'Springfield' AS shipping_city", "'orders.csv' AS _source_file",
+                 "TIMESTAMP '2024-02-01 00:00:00' AS _ingested_at", "'1' AS _batch_id")
+    for conformed in (silver_orders(bronze), order_amounts(bronze)):
+        assert {r["order_id"]: r["is_cancelled"] for r in conformed.collect()} == {"O1": False, "O2": True, "O3": False}
+    orders = silver_orders(bronze)
+    assert {r["order_date"]: r["total_revenue"] for r in gold.daily_sales(orders).collect()} == {date(2024, 1, 1): 10.0, date(2024, 1, 2): 5.0}
+    (scored,) = gold.rfm_scores(orders, date(2024, 1, 11)).collect()
+    assert (scored["frequency"], scored["monetary"]) == (2, 15.0)
+
+
+def test_percentages_are_rounded_once(spark):
+    # 0.04999999% growth is below half of the last digit shown.
+    rows = [("O1", "C1", date(2024, 1, 1), 100000000.0, False), ("O2", "C1", date(2024, 2, 1), 100049999.99, False)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_date date, total_amount double, is_cancelled boolean")
+    last = gold.mom_growth(orders).where("year_month = '2024-02'").first()
+    assert (last["growth_pct"], last["trend"]) == (0.0, "flat")
+    products = spark.createDataFrame([("P1", "TOYS"), ("P2", "BOOKS")], "product_id string, category string").selectExpr("*", "'x' AS product_name")
+    lines = spark.createDataFrame(
+        [("O1", "P1", 1, 49999.99), ("O1", "P2", 1, 99950000.01)], "order_id string, product_id string, quantity int, line_total double"
+    )
+    shares = {r["category"]: r["revenue_share_pct"] for r in gold.category_revenue(lines, products).collect()}
+    assert shares == {"TOYS": 0.0, "BOOKS": 100.0}
+
+
+def test_email_domains_always_have_one_row_for_invalid_addresses(spark):
+    def counts(emails):
+        customers = spark.createDataFrame([(e,) for e in emails], "email string")
+        return {(r["domain"], r["is_invalid"]): r["customers"] for r in gold.email_domain_counts(customers).collect()}
+
+    assert counts(["a@b.c", "@b.c", "a@.c"]) == {("b.c", False): 2, (".c", False): 1, (None, True): 0}
+    assert counts(["a@b", "a@@b.c", None]) == {(None, True): 3}

@@ -45,7 +45,7 @@ def ascii_digits(col: Column | str) -> Column:
 
 
 def is_valid_email(col: Column | str) -> Column:
-    """Exactly one @ with text before it, and a dot in the domain part that
-    has at least one character on each side. NULL is not valid."""
+    """Exactly one @ and at least one dot after it; nothing else is checked.
+    NULL is not valid."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(r"^[^@]+@[^@]+\.[^@]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"\A[^@]*@[^@]*\.[^@]*\z"), F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import words
+from tillroll.functions import pct, words
 from tillroll.sources.tables import Sources
 
 # Retry policy of the API client: these statuses (and a timeout, NULL) are
@@ -225,7 +225,7 @@ def api_endpoint_health(api: DataFrame) -> DataFrame:
         "calls",
         "ok_calls",
         "dead_letters",
-        F.round(F.col("ok_calls").cast("decimal(38,10)") * 100 / F.col("calls"), 1).cast("double").alias("success_pct"),
+        pct("ok_calls", "calls").alias("success_pct"),
         F.round(F.col("_avg_attempt").cast("decimal(38,10)"), 2).cast("double").alias("avg_attempts"),
         "distinct_keys",
     )

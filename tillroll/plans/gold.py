@@ -265,13 +265,12 @@ def mom_growth(orders: DataFrame) -> DataFrame:
     w = Window.orderBy("year_month")
     prev = F.lag("_rev").over(w)
     with_prev = monthly.select("year_month", "_rev", prev.alias("_prev"))
-    growth = F.round(F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.nullif(F.col("_prev"), F.lit(0))), 1)
-    g = with_prev.withColumn("_g", growth)
+    g = with_prev.withColumn("_g", pct(F.col("_rev") - F.col("_prev"), "_prev"))
     return g.select(
         "year_month",
         money("_rev").alias("revenue"),
         money("_prev").alias("prev_revenue"),
-        F.col("_g").cast("double").alias("growth_pct"),
+        F.col("_g").alias("growth_pct"),
         F.when(F.col("_g") > 0, "growth").when(F.col("_g") < 0, "decline").when(F.col("_g") == 0, "flat").alias("trend"),
     )
 
@@ -306,9 +305,7 @@ def category_revenue(lines: DataFrame, products: DataFrame, top: int | None = No
         "units",
         money("_rev").alias("revenue"),
         money("_avg").alias("avg_line_value"),
-        F.round(F.try_divide(F.col("_rev") * 100, F.nullif(F.sum("_rev").over(all_rows), F.lit(0))), 1)
-        .cast("double")
-        .alias("revenue_share_pct"),
+        pct("_rev", F.sum("_rev").over(all_rows)).alias("revenue_share_pct"),
         F.rank().over(Window.orderBy(F.desc_nulls_last("_rev"))).cast("int").alias("revenue_rank"),
     )
     return out if top is None else out.where(F.col("revenue_rank") <= top)
@@ -555,11 +552,18 @@ def flag_categories(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def email_domain_counts(customers: DataFrame) -> DataFrame:
-    """Customers per e-mail domain of well-formed addresses, plus one row for
-    invalid or missing ones."""
+    """Customers per e-mail domain of well-formed addresses, plus always one row
+    for invalid or missing ones."""
     valid = is_valid_email(F.col("email"))
-    tagged = customers.select(F.when(valid, F.substring_index("email", "@", -1)).alias("domain"), (~valid).alias("is_invalid"))
-    return tagged.groupBy("domain", "is_invalid").agg(F.count("*").alias("customers")).select("domain", "customers", "is_invalid")
+    tagged = customers.select(
+        F.when(valid, F.substring_index("email", "@", -1)).alias("domain"), (~valid).alias("is_invalid"), F.lit(1).alias("n")
+    )
+    none_yet = customers.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("domain"), F.lit(True).alias("is_invalid"), F.lit(0).alias("n")
+    )
+    return tagged.unionByName(none_yet).groupBy("domain", "is_invalid").agg(F.sum("n").alias("customers")).select(
+        "domain", "customers", "is_invalid"
+    )
 
 
 def amount_outliers(orders: DataFrame, k: float = 3.0) -> DataFrame:
@@ -617,10 +621,9 @@ def monthly_category_sales(lines: DataFrame, orders: DataFrame, products: DataFr
     # One row per category and month with sales.
     w = Window.partitionBy("category").orderBy("year_month")
     with_prev = agg.select("year_month", "category", "_rev", F.lag("_rev").over(w).alias("_prev"))
-    growth = F.round(F.try_divide((F.col("_rev") - F.col("_prev")) * 100, F.nullif(F.col("_prev"), F.lit(0))), 1)
     return with_prev.select(
         "year_month", "category", money("_rev").alias("revenue"), money("_prev").alias("prev_revenue"),
-        growth.cast("double").alias("growth_pct"),
+        pct(F.col("_rev") - F.col("_prev"), "_prev").alias("growth_pct"),
     )
 
 
@@ -1002,9 +1005,11 @@ WHERE product_id NOT IN (SELECT product_id FROM silver_lines WHERE product_id IS
 """)
 
 EMAIL_DOMAIN_COUNTS_SQL = _with_silver("""
-SELECT domain, COUNT(*) AS customers, domain IS NULL AS is_invalid
-FROM (SELECT CASE WHEN regexp_full_match(coalesce(email, ''), '[^@]+@[^@]+\\.[^@]+') THEN split_part(email, '@', 2) END AS domain
-      FROM silver_customers)
+SELECT domain, CAST(SUM(n) AS BIGINT) AS customers, domain IS NULL AS is_invalid
+FROM (SELECT CASE WHEN length(email) - length(replace(email, '@', '')) = 1 AND contains(split_part(email, '@', 2), '.')
+                  THEN split_part(email, '@', 2) END AS domain, 1 AS n
+      FROM silver_customers
+      UNION ALL SELECT NULL, 0)
 GROUP BY domain
 """)
 

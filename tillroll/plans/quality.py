@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import ascii_digits, iso_date, money, strip_ws
+from tillroll.functions import ascii_digits, iso_date, money, pct, strip_ws
 from tillroll.plans.silver import PAYMENT_METHODS, Silver
 from tillroll.sources.store import path_exists
 from tillroll.sources.tables import Sources
@@ -181,7 +181,7 @@ def batch_gate(bronze_orders: DataFrame, max_pct: float = 40.0) -> DataFrame:
     seq = per.select(
         "*",
         F.row_number().over(w).cast("int").alias("batch_seq"),
-        F.round(F.col("corrupt_rows").cast("decimal(38,10)") * 100 / F.col("total_rows"), 1).alias("_pct"),
+        pct("corrupt_rows", "total_rows").alias("_pct"),
     )
     failed = F.when(F.col("_pct") > max_pct, F.col("batch_seq"))
     gated = seq.withColumn("_first_fail", F.min(failed).over(Window.partitionBy(F.lit(1))))
@@ -194,7 +194,7 @@ def batch_gate(bronze_orders: DataFrame, max_pct: float = 40.0) -> DataFrame:
         "batch_seq",
         keep(F.col("total_rows")).alias("total_rows"),
         keep(F.col("corrupt_rows")).alias("corrupt_rows"),
-        keep(F.col("_pct").cast("double")).alias("corrupt_pct"),
+        keep(F.col("_pct")).alias("corrupt_pct"),
         keep(money(F.coalesce("_valid", F.lit(0)))).alias("valid_amount"),
         F.when(skipped, "skipped").when(F.col("_pct") > max_pct, "fail").otherwise("pass").alias("status"),
     )

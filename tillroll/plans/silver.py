@@ -81,6 +81,11 @@ def silver_customers(bronze: DataFrame, run_at: datetime | None = None) -> DataF
     )
 
 
+def is_cancelled(status: Column) -> Column:
+    """Whether a normalised status is ``cancelled``; an order without a status is active."""
+    return F.coalesce(status == F.lit("cancelled"), F.lit(False))
+
+
 def order_status_columns(status: Column, amount: Column, payment_method: Column) -> dict[str, Column]:
     """Columns derived from an order's final status, amount and payment method."""
     clean = F.coalesce(
@@ -88,7 +93,7 @@ def order_status_columns(status: Column, amount: Column, payment_method: Column)
         payment_method,
     )
     return {
-        "is_cancelled": status == F.lit("cancelled"),
+        "is_cancelled": is_cancelled(status),
         "order_value_tier": F.when(amount >= 200, "high").when(amount >= 100, "medium").otherwise("low"),
         "payment_method_clean": clean,
     }
@@ -132,7 +137,7 @@ def order_amounts(bronze: DataFrame) -> DataFrame:
         iso_date("order_date").alias("order_date"),
         status.alias("status"),
         "total_amount",
-        (status == F.lit("cancelled")).alias("is_cancelled"),
+        is_cancelled(status).alias("is_cancelled"),
     )
 
 
@@ -386,7 +391,7 @@ SELECT order_id, customer_id,
        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(order_date AS DATE) END AS order_date,
        lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) AS status,
        payment_method, total_amount, shipping_city,
-       lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) = 'cancelled' AS is_cancelled,
+       coalesce(lower(regexp_replace(status, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g')) = 'cancelled', false) AS is_cancelled,
        CASE WHEN total_amount >= 200 THEN 'high' WHEN total_amount >= 100 THEN 'medium' ELSE 'low' END AS order_value_tier,
        CASE payment_method WHEN 'credit_card' THEN 'Credit Card' WHEN 'debit_card' THEN 'Debit Card'
             WHEN 'paypal' THEN 'PayPal' WHEN 'bank_transfer' THEN 'Bank Transfer' WHEN 'cash' THEN 'Cash'

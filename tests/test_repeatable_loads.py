@@ -11,7 +11,7 @@ def test_landing_a_csv_batch_twice_gives_the_same_counts(spark, scratch_dir, dat
     rows = spark.read.parquet(f"{data_dir}/sf0.001/bronze_products.parquet").select(*columns)
     rows.write.option("header", True).csv(f"{scratch_dir}/in")
     runs = [
-        landing.land_csv_sources(spark, {"products": f"{scratch_dir}/in"}, f"{scratch_dir}/out", "b1", datetime(2025, 1, 1)).collect()
+        landing.land_csv_sources(spark, {"products": f"{scratch_dir}/in"}, "b1", datetime(2025, 1, 1), "landed_twice").collect()
         for _ in range(2)
     ]
     assert runs[0] == runs[1] and runs[0][0].rows_landed == rows.count()

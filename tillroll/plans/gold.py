@@ -29,7 +29,7 @@ from tillroll.functions import (
 )
 from tillroll.operators.ordered import null_safe_join, ordered_scan, tie_rank, tile, with_group_size
 from tillroll.plans.silver import DEFAULT_AS_OF, Silver, loaded_at
-from tillroll.sources.store import stored
+from tillroll.sources.catalog import stored
 from tillroll.sources.tables import Sources
 
 
@@ -661,7 +661,7 @@ def order_status_history(bronze_orders: DataFrame) -> DataFrame:
 # -- jobs over a data set folder -------------------------------------------
 
 
-@stored("gold/daily_sales")
+@stored("gold.daily_sales")
 def daily_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_sales(Silver(spark, source_dir).order_amounts())
 
@@ -678,18 +678,18 @@ def daily_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_orders(Silver(spark, source_dir).order_amounts())
 
 
-@stored("gold/monthly_sales_by_state")
+@stored("gold.monthly_sales_by_state")
 def monthly_sales_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return monthly_sales_by_state(s.order_amounts(), s.customers())
 
 
-@stored("gold/rfm_scores")
+@stored("gold.rfm_scores")
 def rfm_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rfm_scores(Silver(spark, source_dir).order_amounts())
 
 
-@stored("gold/rfm_segments")
+@stored("gold.rfm_segments")
 def rfm_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return rfm_segments(rfm_scores(s.order_amounts()), s.customers())
@@ -708,25 +708,25 @@ def segment_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return segment_summary(rfm_segments(rfm_scores(s.order_amounts()), s.customers()))
 
 
-@stored("gold/product_revenue")
+@stored("gold.product_revenue")
 def product_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return product_revenue(s.lines(), s.order_amounts())
 
 
-@stored("gold/product_revenue_monthly")
+@stored("gold.product_revenue_monthly")
 def product_revenue_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return product_revenue_monthly(s.lines(), s.order_amounts())
 
 
-@stored("gold/top_customers")
+@stored("gold.top_customers")
 def top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return top_customers(s.order_amounts(), s.customers())
 
 
-@stored("gold/mom_growth")
+@stored("gold.mom_growth")
 def mom_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return mom_growth(Silver(spark, source_dir).order_amounts())
 
@@ -736,7 +736,7 @@ def never_ordered_products_job(spark: SparkSession, source_dir: str) -> DataFram
     return never_ordered_products(s.products(), s.lines())
 
 
-@stored("gold/category_revenue")
+@stored("gold.category_revenue")
 def category_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return category_revenue(s.lines(), s.products())

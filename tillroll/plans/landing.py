@@ -2,9 +2,8 @@
 
 Each reader uses a declared schema, so no job scans its input twice to infer
 types, and adds ``_source_file`` (from the file metadata), ``_ingested_at``
-and ``_batch_id`` (run arguments). Appends are keyed on the batch id: a
-batch lands as its own table version, so a rerun with the same batch id
-leaves the table as it was.
+and ``_batch_id`` (run arguments). Appends are keyed on the batch id: a rerun
+with the same batch id leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import strip_ws
-from tillroll.sources.store import stored, version_path, write_version
+from tillroll.sources.catalog import append_load, appended
 from tillroll.sources.tables import Sources
 
 S = T.StringType()
@@ -49,9 +48,15 @@ STORE_FIELDS = ("store_id", "store_name", "city", "state", "lat", "lon", "opened
 STORE_SCHEMA = T.StructType([T.StructField(c, S) for c in STORE_FIELDS])
 
 
+def landed_path() -> Column:
+    """The path of a row's file from its ``landing`` folder on, such as
+    ``landing/orders/2024-01-01.csv``; the whole path where there is no such folder."""
+    return F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), r"^.*/(?=landing/)", "")
+
+
 def add_lineage(df: DataFrame, batch_id: str, ingested_at: datetime, source_file: Column | None = None) -> DataFrame:
     """Add ``_source_file``, ``_ingested_at`` and ``_batch_id``; change nothing else."""
-    src = source_file if source_file is not None else F.col("_metadata.file_name")
+    src = source_file if source_file is not None else landed_path()
     return df.withColumns(
         {"_source_file": src, "_ingested_at": F.lit(ingested_at).cast("timestamp"), "_batch_id": F.lit(batch_id)}
     )
@@ -64,26 +69,18 @@ def read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def land_csv_sources(
-    spark: SparkSession, paths: dict[str, str], target_dir: str, batch_id: str, ingested_at: datetime
+    spark: SparkSession, paths: dict[str, str], batch_id: str, ingested_at: datetime, layer: str = "bronze"
 ) -> DataFrame:
-    """Land each CSV export as a batch of its bronze table and report the rows
-    landed per table (counted once, through an observation on the write)."""
-    from pyspark.sql import Observation
-
-    rows = []
+    """Append each CSV export to its bronze table (``bronze.orders``, ...) as load
+    ``batch_id`` and report the rows landed per table. A batch that had landed
+    before is not written again."""
+    counts = []
     for table, path in paths.items():
-        # A batch that had landed before is not written again; count it from the table.
-        if done := version_path(spark, f"{target_dir}/bronze_{table}", batch_id):
-            rows.append((table, spark.read.parquet(done).count()))
-            continue
-        obs = Observation(f"landed_{table}")
         raw = read_csv_export(spark, path, table).select(*CSV_SCHEMAS[table].fieldNames(), "_metadata")
-        landed = add_lineage(raw, batch_id, ingested_at).drop("_metadata").observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
-        write_version(landed, f"{target_dir}/bronze_{table}", batch_id)
-        rows.append((table, int(obs.get["rows"])))
-    return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
+        landed = append_load(add_lineage(raw, batch_id, ingested_at).drop("_metadata"), f"{layer}.{table}", batch_id)
+        # Counted from the stored files' footers.
+        counts.append((table, landed.count()))
+    return spark.createDataFrame(counts, "table_name string, rows_landed bigint")
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -94,15 +91,13 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def land_inventory_json(
-    spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
+    spark: SparkSession, path: str, batch_id: str, ingested_at: datetime, table: str | None = None
 ) -> DataFrame:
     """Land JSON-array inventory files as bronze rows (one per element) with
-    lineage; with ``target_dir``, append them as the batch's version."""
+    lineage; with ``table``, append them to it as load ``batch_id``."""
     raw = read_json_array(spark, path, INVENTORY_SCHEMA).select(*INVENTORY_SCHEMA.fieldNames(), "_metadata")
-    rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
-    if target_dir is None:
-        return rows
-    return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_inventory", batch_id))
+    rows = add_lineage(raw, batch_id, ingested_at, F.col("_metadata.file_name")).drop("_metadata")
+    return rows if table is None else append_load(rows, table, batch_id)
 
 
 def read_xml_records(spark: SparkSession, path: str, row_tag: str, fields: tuple[str, ...]) -> DataFrame:
@@ -119,15 +114,13 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, fields: tuple
 
 
 def land_store_xml(
-    spark: SparkSession, path: str, target_dir: str | None, batch_id: str, ingested_at: datetime
+    spark: SparkSession, path: str, batch_id: str, ingested_at: datetime, table: str | None = None
 ) -> DataFrame:
     """Land XML store files as all-text bronze rows with lineage; with
-    ``target_dir``, append them as the batch's version."""
+    ``table``, append them to it as load ``batch_id``."""
     raw = read_xml_records(spark, path, "store", STORE_FIELDS).select(*STORE_FIELDS, "_metadata")
-    rows = add_lineage(raw, batch_id, ingested_at).drop("_metadata")
-    if target_dir is None:
-        return rows
-    return spark.read.parquet(write_version(rows, f"{target_dir}/bronze_stores", batch_id))
+    rows = add_lineage(raw, batch_id, ingested_at, F.col("_metadata.file_name")).drop("_metadata")
+    return rows if table is None else append_load(rows, table, batch_id)
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False, drop_blank: bool = True) -> DataFrame:
@@ -179,7 +172,7 @@ def land_weather_envelope(responses: DataFrame) -> DataFrame:
     )
 
 
-@stored("bronze/weather")
+@appended("bronze.weather")
 def land_weather_envelope_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_weather_envelope(Sources(spark, source_dir).weather_responses)
 

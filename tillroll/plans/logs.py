@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import iso_date, strip_ws, words
-from tillroll.sources.store import stored
+from tillroll.sources.catalog import appended
 from tillroll.sources.tables import Sources
 
 # Combined log format: ip ident user [dd/MMM/yyyy:HH:mm:ss +hhmm]
@@ -128,7 +128,7 @@ def log_level_summary(lines: DataFrame) -> DataFrame:
     return per_level.unionByName(ranked)
 
 
-@stored("bronze/web_logs")
+@appended("bronze.web_logs")
 def parse_web_access_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_web_access_log(Sources(spark, source_dir).web_logs)
 

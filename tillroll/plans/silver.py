@@ -28,7 +28,7 @@ from tillroll.functions import (
 from tillroll.functions.dates import iso_instant, utc_midnight
 from tillroll.operators.dedup import LANDING_ORDER, latest_landed, latest_per_key
 from tillroll.operators.ordered import ordered_scan, tie_rank
-from tillroll.sources.store import stored
+from tillroll.sources.catalog import stored
 from tillroll.sources.tables import Sources
 
 # The logical run time and as-of date of a scheduled run. Jobs take both as
@@ -344,42 +344,42 @@ class Silver:
         return silver_weather(land_weather_envelope(self.src.weather_responses), live_weather_current(self.src.api_responses))
 
 
-@stored("silver/customers")
+@stored("silver.customers")
 def silver_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).customers()
 
 
-@stored("silver/orders")
+@stored("silver.orders")
 def silver_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).orders()
 
 
-@stored("silver/order_items")
+@stored("silver.order_items")
 def silver_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).order_items()
 
 
-@stored("silver/products")
+@stored("silver.products")
 def silver_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).products()
 
 
-@stored("silver/inventory")
+@stored("silver.inventory")
 def silver_inventory_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).inventory()
 
 
-@stored("silver/stores")
+@stored("silver.stores")
 def silver_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).stores()
 
 
-@stored("silver/web_logs")
+@stored("silver.web_logs")
 def silver_web_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).web_logs()
 
 
-@stored("silver/weather")
+@stored("silver.weather")
 def silver_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Silver(spark, source_dir).weather()
 

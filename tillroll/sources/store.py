@@ -9,9 +9,7 @@ nothing. Output folders for exports are new for every run.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +44,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _complete(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
+def complete_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
     """Completion time, version and folder of every complete version, oldest first."""
     if not path_exists(spark, table_dir):
         return []
@@ -60,9 +58,16 @@ def _complete(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The folders directly under ``path`` whose names start with ``prefix``."""
+    fs, p = _fs(spark, path)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
+    return [f"{path}/{name}" for name in names if name.startswith(prefix)]
+
+
 def version_path(spark: SparkSession, table_dir: str, version: str) -> str | None:
     """The folder of a complete version, or None."""
-    return next((path for _, v, path in _complete(spark, table_dir) if v == version), None)
+    return next((path for _, v, path in complete_versions(spark, table_dir) if v == version), None)
 
 
 def write_version(df: DataFrame, table_dir: str, version: str, partition_by: list[str] | None = None,
@@ -88,25 +93,10 @@ def write_version(df: DataFrame, table_dir: str, version: str, partition_by: lis
 
 def versions(spark: SparkSession, table_dir: str) -> list[str]:
     """The complete versions of a table, in the order of their names."""
-    return sorted({v for _, v, _ in _complete(spark, table_dir)})
+    return sorted({v for _, v, _ in complete_versions(spark, table_dir)})
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame | None:
     """The version of a table that was completed last, or None if it has none."""
-    done = _complete(spark, table_dir)
+    done = complete_versions(spark, table_dir)
     return spark.read.format(fmt).load(done[-1][2]) if done else None
-
-
-def stored(table: str) -> Callable[[Callable], Callable]:
-    """Let a job replace a layer's table: each run writes its result as the
-    table's new version and returns it as read back."""
-
-    def wrap(job: Callable) -> Callable:
-        @wraps(job)
-        def run(spark: SparkSession, source_dir: str) -> DataFrame:
-            result = job(spark, source_dir)
-            return spark.read.parquet(write_version(result, f"{output_root(spark)}/{table}", uuid.uuid4().hex))
-
-        return run
-
-    return wrap

@@ -9,6 +9,7 @@ with the same batch id leaves the table as it was.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,50 @@ def land_csv_sources(
     return spark.createDataFrame(counts, "table_name string, rows_landed bigint")
 
 
+def _holds(value: Column) -> Column:
+    """Which types a field's text fits."""
+    number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    whole = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
+    day = value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
+    return F.struct(
+        whole.alias("integer"), (value.rlike(number) | value.rlike(r"(?i)^[+-]?(nan|inf|infinity)$")).alias("double"),
+        F.lower(value).isin("true", "false").alias("boolean"), day.alias("date"),
+    )
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """One row per column of an all-text table: the narrowest type that every
+    field fits, and the numbers of rows, empty fields and distinct values.
+
+    Fields are counted per column and text first, so each distinct text is
+    tested once, wherever and however often it occurs.
+    """
+    names = table.columns
+    fields = table.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.nullif(c, F.lit("")).alias("value")) for c in names])))
+    texts = fields.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    texts = texts.withColumn("fits", F.when(F.col("value").isNotNull(), _holds(F.col("value"))))
+    kinds = ("integer", "double", "boolean", "date")
+    all_fit = F.coalesce(*[F.when(F.every(F.col(f"fits.{kind}")), kind) for kind in kinds], F.lit("string"))
+    seen = texts.groupBy("column_name").agg(
+        all_fit.alias("inferred_type"), F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count"),
+    )
+    # A table without rows still has columns.
+    every = table.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
+    return every.join(seen, "column_name", "left").select(
+        "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")],
+    )
+
+
+def profile_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Profile header CSV files that come without a schema, for each table's folder."""
+    parts = [
+        profile_columns(spark.read.csv(path, header=True)).select(F.lit(table).alias("table_name"), "*") for table, path in paths.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Files that each hold one JSON array: one row per element. Keys missing
     from an element give NULL. A single array is one document, so each file

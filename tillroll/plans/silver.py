@@ -58,27 +58,32 @@ def _flag(col: str, true_words: tuple[str, ...]) -> Column:
     return F.coalesce(lower_trim(col).isin(*true_words), F.lit(False))
 
 
-def silver_customers(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Latest version of each customer, with trimmed names, lower-case e-mail,
-    capitalised city, upper-case state, parsed signup date and an active flag."""
-    c = latest_landed(bronze, ["customer_id"])
+SILVER_CUSTOMER_COLUMNS = [
+    "customer_id", "first_name", "last_name", "full_name", "email", "phone", "city", "state", "country", "signup_date", "is_active",
+]
+
+
+def conform_customer_rows(bronze: DataFrame) -> DataFrame:
+    """Clean customer rows without deduplicating them: trimmed names, lower-case
+    e-mail, capitalised city, upper-case state, parsed signup date, active flag."""
     first, last = strip_ws("first_name"), strip_ws("last_name")
-    return c.select(
-        "customer_id",
-        first.alias("first_name"),
-        last.alias("last_name"),
-        F.when(first.isNull() & last.isNull(), F.lit(None).cast("string"))
-        .otherwise(F.concat_ws(" ", first, last))
-        .alias("full_name"),
-        lower_trim("email").alias("email"),
-        "phone",
-        title_words(strip_ws("city")).alias("city"),
-        upper_trim("state").alias("state"),
-        "country",
-        iso_date(strip_ws("signup_date")).alias("signup_date"),
-        _flag("is_active", TRUE_WORDS_CUSTOMER).alias("is_active"),
-        loaded_at(run_at).alias("_silver_loaded_at"),
-    )
+    no_name = first.isNull() & last.isNull()
+    return bronze.withColumns({
+        "first_name": first,
+        "last_name": last,
+        "full_name": F.when(no_name, F.lit(None).cast("string")).otherwise(F.concat_ws(" ", first, last)),
+        "email": lower_trim("email"),
+        "city": title_words(strip_ws("city")),
+        "state": upper_trim("state"),
+        "signup_date": iso_date(strip_ws("signup_date")),
+        "is_active": _flag("is_active", TRUE_WORDS_CUSTOMER),
+    })
+
+
+def silver_customers(bronze: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Latest version of each customer, cleaned."""
+    rows = conform_customer_rows(latest_landed(bronze, ["customer_id"]))
+    return rows.select(*SILVER_CUSTOMER_COLUMNS, loaded_at(run_at).alias("_silver_loaded_at"))
 
 
 def is_cancelled(status: Column) -> Column:

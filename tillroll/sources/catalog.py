@@ -54,15 +54,20 @@ def replace_table(df: DataFrame, name: str, load_id: str | None = None) -> DataF
     return stored
 
 
-def _show_part(spark: SparkSession, name: str, by: str, value: str, path: str) -> None:
-    part = f"PARTITION ({by} = '{value}')"
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{path}'")
+def _show_parts(spark: SparkSession, name: str, by: str, folders: dict[str, str]) -> None:
+    """Let the parts of a table, given by their value, be read from these folders."""
+    known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    fresh = [f"PARTITION ({by} = '{value}') LOCATION '{path}'" for value, path in folders.items() if f"{by}={value}" not in known]
+    if fresh:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(fresh)}")
+    for value, path in folders.items():
+        if f"{by}={value}" in known:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({by} = '{value}') SET LOCATION '{path}'")
 
 
-def _show_parts(spark: SparkSession, name: str, by: str, path: str) -> None:
-    for folder in subfolders(spark, path, f"{by}="):
-        _show_part(spark, name, by, folder.rsplit("=", 1)[1], folder)
+def _parts(spark: SparkSession, by: str, path: str) -> dict[str, str]:
+    """The folder of each part that a load holds."""
+    return {folder.rsplit("=", 1)[1]: folder for folder in subfolders(spark, path, f"{by}=")}
 
 
 def open_table(spark: SparkSession, name: str, schema: T.StructType, by: str = LOAD) -> DataFrame:
@@ -72,11 +77,10 @@ def open_table(spark: SparkSession, name: str, schema: T.StructType, by: str = L
         root = table_dir(spark, name)
         column = [T.StructField(by, T.StringType())]
         _create(spark, name, T.StructType([f for f in schema if f.name != by] + column), root, by)
+        latest: dict[str, str] = {}
         for _, load_id, path in complete_versions(spark, root):
-            if by == LOAD:
-                _show_part(spark, name, LOAD, load_id, path)
-            else:
-                _show_parts(spark, name, by, path)
+            latest |= {load_id: path} if by == LOAD else _parts(spark, by, path)
+        _show_parts(spark, name, by, latest)
     return spark.table(name)
 
 
@@ -89,7 +93,7 @@ def append_load(rows: DataFrame, name: str, load_id: str) -> DataFrame:
     path = write_version(rows, table_dir(spark, name), load_id)
     load = spark.read.parquet(path)
     if not load.isEmpty():
-        _show_part(spark, name, LOAD, load_id, path)
+        _show_parts(spark, name, LOAD, {load_id: path})
     return load
 
 
@@ -102,7 +106,7 @@ def replace_parts(rows: DataFrame, name: str, by: str, load_id: str) -> DataFram
     done = [load for _, load, _ in complete_versions(spark, root)]
     if load_id not in done[:-1]:
         path = write_version(rows.hint("rebalance", by), root, load_id, partition_by=[by])
-        _show_parts(spark, name, by, path)
+        _show_parts(spark, name, by, _parts(spark, by, path))
     return spark.table(name)
 
 

@@ -32,14 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.runtime import ship_package
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
-
-#: Splits text into the stretches that are encoded separately: contractions,
-#: letters, digits, other signs (each with a space before) and white space.
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+#: The published pattern that splits a text into the stretches to encode.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 

@@ -174,8 +174,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Mode
     return fit(np.concatenate(lines).astype(np.float64), first, rows["label"].to_numpy())
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """All columns of ``docs`` and ``_score``, the quality of its text."""
+def score(docs: DataFrame, model: Model | None) -> Column:
+    """The quality of the texts of ``docs``, as a column for it."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
@@ -192,21 +192,20 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
             out.append(np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1]))
         return type(texts)(np.concatenate(out))
 
-    return docs.withColumn("_score", quality(F.col("text")))
+    return quality(docs["text"])
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``score`` and ``predicted`` (1: passes) of every document."""
-    scored = score(docs.select("doc_id", "text"), train(docs, labels))
+    scored = docs.select("doc_id", score(docs, train(docs, labels)).alias("score"))
     return scored.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= THRESHOLD).cast("int").alias("predicted"),
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return score(docs, train(docs, labels)).filter(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    return docs.filter(score(docs, train(docs, labels)) >= THRESHOLD)
 
 
 def line_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:

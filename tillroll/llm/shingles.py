@@ -15,10 +15,14 @@ _LOWER[65:91] += 32
 _SOLID = np.ones(256, bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
 _rng = np.random.default_rng(20)
-_BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x5851F42D4C957F2D
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+#: A word's hash is its polynomial modulo each of two primes. Modulo a power of
+#: two, some regular words would share it whatever the base.
+_PRIMES = (2**31 - 1, 2**31 - 19)
+_BASES = tuple(int(b) for b in _rng.integers(2**20, 2**30, 2))
+_BYTE = _rng.integers(1, 2**30, 256, dtype=np.int64)
+_powers: list[np.ndarray] = [np.ones(1, np.int64)] * 4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -27,14 +31,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _grow(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    if len(_powers[0]) < size:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _powers[i] = np.cumprod(factors, dtype=np.uint64)
-    return _powers[0][:size], _powers[1]
+def _grow(size: int) -> list[np.ndarray]:
+    """Powers of each base modulo its prime, and of each base's inverse."""
+    for i, prime in enumerate(_PRIMES):
+        for j, base in enumerate((_BASES[i], pow(_BASES[i], -1, prime))):
+            known = _powers[2 * i + j]
+            while len(known) < size:
+                known = np.concatenate([known, known * pow(base, len(known), prime) % prime])
+            _powers[2 * i + j] = known
+    return _powers
+
+
+def _word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of all words of a text at once, from running sums."""
+    powers, halves = _grow(len(data) + 1), []
+    for i, prime in enumerate(_PRIMES):
+        total = np.concatenate([[0], np.cumsum(_BYTE[data] * powers[2 * i][: len(data)] % prime)])
+        halves.append(((total[ends] - total[begins]) % prime * powers[2 * i + 1][begins] % prime).astype(np.uint64))
+    return _mix(halves[0] << np.uint64(32) | halves[1])
 
 
 def slices(batch: pa.RecordBatch, text: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -56,9 +70,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     solid = _SOLID[data]
     edge = np.diff(np.concatenate([[0], solid.view(np.int8)]))
     begins, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    up, down = _grow(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
-    words = _mix((total[ends] - total[begins]) * down[begins])
+    words = _word_hashes(data, begins, ends)
     bounds = np.searchsorted(begins, np.cumsum([0, *[len(r) + 1 for r in raw]]))
     whole = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
     for j in range(WORDS):

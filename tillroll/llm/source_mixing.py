@@ -135,9 +135,9 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     chance = F.pmod(F.xxhash64(F.lit(seed), "_doc_id", "_source"), F.lit(1_000_000)) / 1_000_000
     copies = share.select("_doc_id", "_source", F.floor(F.col("_share") + chance).cast("int").alias("_copies"))
     copies = copies.filter("_copies > 0")
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & docs["source"].eqNullSafe(F.col("_source"))
-    repeated = docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(copies["_doc_id"]) & docs["source"].eqNullSafe(copies["_source"])
+    own = [docs[c] for c in docs.columns]
+    return docs.join(copies, same).select(*own, F.explode(F.sequence(F.lit(1), copies["_copies"]))).select(*own)
 
 
 def source_mixing_job(spark: SparkSession, source_dir: str) -> DataFrame:

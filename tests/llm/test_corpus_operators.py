@@ -16,6 +16,7 @@ from tillroll.llm import (
     byte_bpe, components, exact_dedup, line_quality, ngram_join, repeated_passages, source_mixing, suffix_array,
     token_counts, training_order, url_filter, winnowing,
 )
+from tillroll.llm.shingles import shingle_sets
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, source string, salt string, digest long, size int, row int"
@@ -67,7 +68,7 @@ OPERATORS = {
     "ids": byte_bpe.encode_documents,
     "lengths": lambda d: token_counts.length_histogram(byte_bpe.count_tokens(d)),
     "fingerprints": winnowing.fingerprints,
-    "score": lambda d: line_quality.score(d, None),
+    "score": lambda d: d.select("doc_id", line_quality.score(d, None)),
 }
 
 
@@ -103,6 +104,13 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_regular_words_do_not_share_a_hash():
+    # A word of 1,024 letters and the one with its two letters swapped collide modulo 2**64 for any base.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    a, b, again = shingle_sets([word, word.translate(str.maketrans("ab", "ba")), f"\n {word.upper()} "])
+    assert a.tolist() == again.tolist() != b.tolist()
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = [shingles(t) for t in documents()]
     least = list(range(len(sets)))
@@ -232,6 +240,29 @@ def test_training_order_is_a_permutation_that_readers_can_seek(spark):
         f.close()
 
 
+def test_file_splits_do_not_follow_the_number_of_cores(spark, scratch_dir):
+    spark.range(200_000).repartition(1).write.parquet(f"{scratch_dir}/ids")
+    settings = {"spark.sql.files.openCostInBytes": "1000", "spark.sql.leafNodeDefaultParallelism": "6"}
+    parts = []
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with training_order.steady_splits(spark):
+            for cores in ("6", "2"):
+                spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+                ids = spark.read.parquet(f"{scratch_dir}/ids").withColumn("part", F.spark_partition_id())
+                parts.append(sorted(map(tuple, ids.groupBy("part").count().collect())))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert parts[0] == parts[1]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_ids_take_the_bytes_they_need():
+    assert [training_order.id_type(n).itemsize for n in (50_256, 2**16 - 1, 2**16, 200_000)] == [2, 2, 4, 4]
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash_of_every_window():
     text = "".join(random.Random(2).choices("ab ", k=900))
     hashes, positions = winnowing.winnow(text)

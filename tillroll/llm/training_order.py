@@ -12,7 +12,7 @@ on sequentially. Spark's text writer writes the files: they are committed
 whole, to any storage that Spark writes to, and a line feed ends each record.
 
 Defined cases: a NULL or empty text has no sequence; the last sequence of a
-document is filled up with ``PAD``; rows that repeat a document are
+document is filled up with the greatest value of an id's bytes; rows that repeat a document are
 sequences of their own; an empty table writes no shard.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
@@ -33,11 +34,29 @@ from tillroll.llm.byte_bpe import library_encoder, vocabulary_bytes
 from tillroll.llm.runtime import ship_package, stage
 from tillroll.operators.ordered import checkpoint_dir
 
-#: Fills up a document's last sequence; no vocabulary of two-byte ids uses it.
-PAD = 0xFFFF
 ROUNDS = 4
 
 
+def id_type(vocabulary_size: int) -> np.dtype:
+    """How ids are written, lowest byte first: two bytes if they hold every id
+    and one more value, else four. The greatest value fills up sequences."""
+    return np.dtype("<u2" if vocabulary_size < 2**16 else "<u4")
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Deal files to tasks alike within this block, also after executors are
+    lost: Spark would otherwise cut files by the number of cores it has left."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
 def _mix(x: np.ndarray, key: int) -> np.ndarray:
     """A well-spread function of 64-bit numbers and a key."""
     with np.errstate(over="ignore"):
@@ -88,20 +107,19 @@ def numbered(docs: DataFrame, length: int, vocabulary: str | None = None) -> Dat
 
 def write_shards(docs: DataFrame, path: str, counts: dict[int, int], length: int, per_shard: int, key: int,
                  vocabulary: str | None = None) -> None:
-    """Write one file per shard, its records in the order of their slots: two
-    bytes an id, lowest first. ``counts`` has the sequences of each task."""
+    """Write one file per shard, its records in the order of their slots.
+    ``counts`` has the sequences of each task."""
     content = docs.sparkSession.sparkContext.broadcast(vocabulary_bytes(vocabulary))
     before = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
     size = sum(counts.values())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, done = library_encoder(content.value), TaskContext.get().partitionId(), 0
-        if encoder.n_vocab > PAD:
-            raise ValueError("the vocabulary has ids that two bytes cannot hold")
+        kind = id_type(encoder.n_vocab)
         cut = (ids for _, _, ids in _sequences(encoder, batches, length))
         while ids := list(islice(cut, 1000)):
             slots = permuted(before[part] + done + np.arange(len(ids)), size, key)
-            records = np.full((len(ids), length), PAD, "<u2")
+            records = np.full((len(ids), length), np.iinfo(kind).max, kind)
             for record, own in zip(records, ids):
                 record[: len(own)] = own
             done += len(ids)
@@ -121,11 +139,11 @@ def write_shards(docs: DataFrame, path: str, counts: dict[int, int], length: int
     )
 
 
-def read_record(file, slot: int, length: int, per_shard: int) -> np.ndarray:
-    """The ids of one slot from its shard's open file."""
-    file.seek(slot % per_shard * (2 * length + 1))
-    ids = np.frombuffer(file.read(2 * length), "<u2")
-    return ids[ids != PAD]
+def read_record(file, slot: int, length: int, per_shard: int, kind: np.dtype = np.dtype("<u2")) -> np.ndarray:
+    """The ids of one slot from its shard's open file; ``kind`` as ``id_type`` gives it."""
+    file.seek(slot % per_shard * (kind.itemsize * length + 1))
+    ids = np.frombuffer(file.read(kind.itemsize * length), kind)
+    return ids[ids != np.iinfo(kind).max]
 
 
 def materialise(docs: DataFrame, path: str, length: int = 512, per_shard: int = 16_384, key: int = 1,
@@ -138,9 +156,11 @@ def materialise(docs: DataFrame, path: str, length: int = 512, per_shard: int =
     from files, which Spark deals to tasks alike both times.
     """
     ship_package(docs.sparkSession)
-    found = stage(numbered(docs, length, vocabulary), "sequences")
-    counts = {r.part: r["count"] for r in found.groupBy("part").count().collect()}  # one row per task
-    write_shards(docs, path, counts, length, per_shard, key, vocabulary)
+    with steady_splits(docs.sparkSession):
+        found = stage(numbered(docs, length, vocabulary), "sequences")
+        counts = {r.part: r["count"] for r in found.groupBy("part").count().collect()}  # one row per task
+        write_shards(docs, path, counts, length, per_shard, key, vocabulary)
+    stride = id_type(library_encoder(vocabulary_bytes(vocabulary)).n_vocab).itemsize * length + 1
     before = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
     size = sum(counts.values())
 
@@ -150,7 +170,7 @@ def materialise(docs: DataFrame, path: str, length: int = 512, per_shard: int =
 
     return found.withColumn("slot", slot("part", "place")).select(
         "doc_id", "first_token", "n_tokens", "slot", F.floor(F.col("slot") / per_shard).alias("shard"),
-        (F.col("slot") % per_shard * (2 * length + 1)).alias("offset"),
+        (F.col("slot") % per_shard * stride).alias("offset"),
     )
 
 

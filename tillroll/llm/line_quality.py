@@ -16,6 +16,7 @@ are passed over; without any labels every score is 0.5.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,9 @@ from tillroll.llm.shingles import slices
 THRESHOLD = 0.3
 #: The model is fitted on at most this many labelled documents, drawn by a hash of the id.
 FIT_DOCUMENTS = 4000
+#: Of each of them, at most this many lines in a row, from a place drawn by the id.
+#: Only fitting is bounded: every line of every document is scored.
+FIT_LINES = 250
 
 #: Kinds of bytes that a line's features count.
 _KINDS = ("space", "lower", "upper", "digit", "stop", "mark", "sign", "high")
@@ -148,8 +152,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Model | None:
-    """Fit the model on at most ``most`` labelled documents that are not held out."""
+def stretch(begin: int, end: int, doc_id: int, most: int) -> slice:
+    """At most ``most`` lines in a row of those from ``begin`` to ``end``."""
+    begin += zlib.crc32(str(doc_id).encode()) % max(1, end - begin - most + 1)
+    return slice(begin, min(end, begin + most))
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, lines_each: int = FIT_LINES) -> Model | None:
+    """Fit the model on at most ``most`` labelled documents that are not held
+    out, and on at most ``lines_each`` lines of each."""
     ship_package(docs.sparkSession)
     usable = labels.select("doc_id", F.col("quality").alias("label")).dropna().dropDuplicates(["doc_id"])
     usable = usable.filter(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -159,7 +170,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Mode
         for batch in batches:
             for piece in slices(batch, 1):
                 own, _, first = line_features(piece.column("text"))
-                rows = [own[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1], first[1:])]
+                cuts = zip(first[:-1].tolist(), first[1:].tolist(), piece.column("doc_id").to_pylist())
+                rows = [own[stretch(a, b, doc_id, lines_each)].astype(np.float32).tobytes() for a, b, doc_id in cuts]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), piece.column("label").cast(pa.int32()), pa.array(rows, pa.binary())],
                     ["doc_id", "label", "lines"],

@@ -152,6 +152,18 @@ def test_earlier_strings_are_removed(docs, monkeypatch, many):
     assert found == expected
 
 
+def test_copies_within_a_task_send_one_place():
+    text = "".join(random.Random(5).choices("abcdefgh ", k=400)).encode()
+    entries = []
+    for doc in (7, 3, 3, 9):  # document 3 comes in two equal rows
+        found = repeated_passages.neighbourhoods(text)
+        found["doc"] = doc
+        entries.append(found)
+    first, later = repeated_passages.without_copies(np.concatenate(entries))
+    assert set(first["doc"]) == {3} and len(first) == len(entries[0])
+    assert sorted(later["doc"]) == [7] * len(first) + [9] * len(first)
+
+
 def test_no_suffix_array_takes_all_surroundings_of_a_common_passage(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "MANY", 10)
     r = random.Random(4)
@@ -284,8 +296,10 @@ def test_short_texts_are_like_their_edited_versions():
         assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0
 
 
-def test_fingerprints_compare_each_document_with_the_next(docs, monkeypatch):
-    monkeypatch.setattr(winnowing, "TOGETHER", 7)
+@pytest.mark.parametrize("together, ranges", [(7, 16), (1, 1)])
+def test_fingerprints_compare_each_document_with_the_next(docs, monkeypatch, together, ranges):
+    monkeypatch.setattr(winnowing, "TOGETHER", together)
+    monkeypatch.setattr(winnowing, "RANGES", ranges)
     texts = [t or "" for t in documents()]
     found = rows_by_id(winnowing.fingerprints(docs))
     assert len(found) == len(texts)
@@ -343,6 +357,13 @@ def test_marginals_equal_all_labellings():
     assert expected == pytest.approx(pairs)
 
 
+def test_fitting_takes_a_bounded_stretch_of_lines():
+    for doc_id in range(50):
+        part = line_quality.stretch(100, 900, doc_id, 250)
+        assert part.stop - part.start == 250 and 100 <= part.start and part.stop <= 900
+    assert line_quality.stretch(5, 9, 1, 250) == slice(5, 9)
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     found = line_quality.line_quality_job(spark, f"{data_dir}/sf0.01").join(labels, "doc_id").filter("held_out")

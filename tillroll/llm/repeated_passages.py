@@ -8,7 +8,8 @@ strings are judged on the texts as they came.
    with the smallest hash. Equal strings have equal anchors in equal places,
    so only neighbourhoods of equal anchors can repeat each other.
 2. Anchors meet by their hash, without any text. Where whole neighbourhoods
-   are equal, all but the first go at once.
+   are equal, all but the first go at once: first inside each task, so that a
+   passage in very many documents sends few places to the others, then overall.
 3. The text of what differs is fetched, and a suffix array for each anchor
    orders its neighbourhoods. Equal strings stand side by side in it, and all
    but the earliest of them go.
@@ -84,6 +85,23 @@ def neighbourhoods(text: bytes) -> np.ndarray:
     return out
 
 
+def without_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of every different neighbourhood, and all later places."""
+    order = np.argsort(entries["whole"])
+    same = np.diff(entries["whole"][order]) == 0
+    several = np.zeros(len(entries), bool)
+    several[order[1:][same]] = several[order[:-1][same]] = True
+    e = entries[several]
+    e = e[np.lexsort((e["start"], e["doc"], e["whole"], e["anchor"]))]
+    new = np.ones(len(e), bool)
+    new[1:] = (e["whole"][1:] != e["whole"][:-1]) | (e["anchor"][1:] != e["anchor"][:-1])
+    first = e[np.maximum.accumulate(np.where(new, np.arange(len(e)), 0))]
+    # A repeated row is the same document, not an earlier place.
+    later = e[(e["doc"] != first["doc"]) | (e["start"] != first["start"])]
+    later["anchor"] = later["whole"] = 0  # no longer needed, and smaller that way
+    return np.concatenate([entries[~several], e[new]]), later
+
+
 def compared(docs: DataFrame) -> DataFrame:
     """Neighbourhoods that repeat, from ``start`` to ``end`` in ``doc``. Those
     without ``anchor`` go whole; those with one differ from others of that anchor.
@@ -106,16 +124,21 @@ def compared(docs: DataFrame) -> DataFrame:
             yield packed(np.concatenate(held))
 
     def packed(entries: np.ndarray) -> pa.RecordBatch:
+        """Entries by bucket. What a task already knows to go is dealt by
+        document into buckets below 0, where nothing is compared."""
+        entries, gone = without_copies(entries)
         bucket = ((entries["anchor"] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+        bucket = np.concatenate([bucket, -1 - gone["doc"] % buckets])
+        entries = np.concatenate([entries, gone])
         order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        cuts = np.searchsorted(bucket[order], np.arange(-buckets, buckets + 1))
         full = np.flatnonzero(np.diff(cuts))
         data = []
         for i in full:
             part = entries[order[cuts[i] : cuts[i + 1]]]
             data.append(pa.compress(b"".join(part[n].tobytes() for n, _ in _ENTRY), "zstd", asbytes=True))
         return pa.RecordBatch.from_arrays(
-            [pa.array(full, pa.int32()), pa.array(np.diff(cuts)[full], pa.int64()), pa.array(data, pa.binary())],
+            [pa.array(full - buckets, pa.int32()), pa.array(np.diff(cuts)[full], pa.int64()), pa.array(data, pa.binary())],
             ["bucket", "n", "entries"],
         )
 
@@ -143,7 +166,9 @@ def compared(docs: DataFrame) -> DataFrame:
         open_ = new & (different > 1)
         parts = -(-different // MANY)
         part = np.where(parts > 1, 1 + (nth - nth[new_anchor][group]) % np.maximum(parts, 1), 0)
-        e, open_, part = e[gone | open_], open_[gone | open_], part[gone | open_]
+        return spans(e[gone | open_], open_[gone | open_], part[gone | open_])
+
+    def spans(e: np.ndarray, open_: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(e["doc"]), pa.array(e["start"].astype(np.int64)), pa.array((e["start"] + e["size"]).astype(np.int64)),
              pa.array(e["anchor"].view(np.int64), mask=~open_), pa.array(part.astype(np.int32))],
@@ -154,6 +179,9 @@ def compared(docs: DataFrame) -> DataFrame:
         at, held = None, []
         for batch in batches:
             for bucket, n, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket < 0:
+                    yield spans(unpack(n, data), np.zeros(n, bool), np.zeros(n, np.int32))
+                    continue
                 if bucket != at and held:
                     yield repeats(held)
                     held = []

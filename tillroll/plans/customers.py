@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import pct
+from tillroll.functions import ascii_digits, pct
 from tillroll.functions.dates import year_month
+from tillroll.operators.components import linked_groups
 from tillroll.operators.dedup import latest_per_key
 from tillroll.plans.gold import _with_silver
+from tillroll.plans.quality import email_check
 from tillroll.plans.silver import SILVER_CUSTOMERS_SQL, Silver, conform_customer_rows
 from tillroll.sources.tables import Sources
 
@@ -61,6 +63,35 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def master_customer_ids(customers: DataFrame) -> DataFrame:
+    """Which accounts belong to one person, and that person's master id.
+
+    Accounts with the same valid email address or the same ten-digit phone
+    number are one person's, also through any chain of other accounts. Each
+    value links its accounts to the smallest of them, so a number that very
+    many share makes as many links as it has accounts, not pairs. An account
+    without an id stays alone.
+    """
+    digits = ascii_digits(F.col("phone"))
+    email = F.when(email_check(F.col("email")) == "valid", F.concat(F.lit("@"), "email"))
+    phone = F.when(F.length(digits) == 10, digits)
+    values = customers.where(F.col("customer_id").isNotNull()).select("customer_id", F.explode(F.array_compact(F.array(email, phone))).alias("value"))
+    smallest = values.groupBy("value").agg(F.min("customer_id").alias("_to"), F.count("*").alias("_n")).where("_n > 1")
+    people = linked_groups(values.join(smallest, "value"), "customer_id", "_to")
+    sizes = people.groupBy("first").agg((F.count("*") + 1).alias("accounts"))
+    owner = people.withColumnRenamed("member", "customer_id")
+    return (
+        customers.select("customer_id").join(owner, "customer_id", "left")
+        .select("customer_id", F.coalesce("first", "customer_id").alias("master_id"))
+        .join(sizes.withColumnRenamed("first", "master_id"), "master_id", "left")
+        .select("customer_id", "master_id", F.coalesce("accounts", F.lit(1)).alias("accounts"))
+    )
+
+
+def master_customer_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master_customer_ids(Silver(spark, source_dir).customers())
+
+
 def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_history(Sources(spark, source_dir).customers)
 

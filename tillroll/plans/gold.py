@@ -640,10 +640,6 @@ def order_status_history(bronze_orders: DataFrame) -> DataFrame:
     """Every landed version of every order in landing order: version number,
     normalised status, landing time and whether the status changed from the
     previous version (true for the first).
-
-    Versions are numbered by skew-safe positions, so an order that was landed
-    very many times is spread over tasks; the previous version is a join on
-    (order, version - 1).
     """
     rows = bronze_orders.select(
         "order_id", lower_trim("status").alias("status"), "_ingested_at", "_batch_id", "_source_file",
@@ -651,11 +647,12 @@ def order_status_history(bronze_orders: DataFrame) -> DataFrame:
     )
     order = [F.col(c).asc_nulls_first() for c in ("_ingested_at", "_batch_id", "_source_file", "status", "customer_id",
                                                    "order_date", "payment_method", "total_amount", "shipping_city")]
-    scan = ordered_scan(rows, ["order_id"], order, pos_col="version")
-    prev = scan.select("order_id", (F.col("version") + 1).alias("version"), F.col("status").alias("_prev"))
-    j = scan.join(prev, ["order_id", "version"], "left")
-    changed = F.when(F.col("version") == 1, F.lit(True)).otherwise(~F.col("status").eqNullSafe(F.col("_prev")))
-    return j.select("order_id", "version", "status", F.col("_ingested_at").alias("landed_at"), changed.alias("status_changed"))
+    turn = Window.partitionBy("order_id").orderBy(*order)
+    version = F.row_number().over(turn)
+    changed = (version == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(turn))
+    return rows.select(
+        "order_id", version.cast("long").alias("version"), "status", F.col("_ingested_at").alias("landed_at"), changed.alias("status_changed")
+    )
 
 
 # -- jobs over a data set folder -------------------------------------------

@@ -131,7 +131,8 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, checked.where(F.col("is_rejected"))
 
 
-def _email_status(email: Column) -> Column:
+def email_check(email: Column) -> Column:
+    """``valid``, ``missing @`` or ``invalid``."""
     has_at = F.coalesce(F.instr(email, "@") > 0, F.lit(False))
     after = F.substring(email, F.instr(email, "@") + 1, F.length(email))
     return F.when(~has_at, "missing @").when(after.contains("."), "valid").otherwise("invalid")
@@ -142,7 +143,7 @@ def contact_quality(customers: DataFrame) -> DataFrame:
     digits = ascii_digits(F.col("phone"))
     n = F.length(digits)
     phone_status = F.when(n == 10, "valid").otherwise(F.format_string("invalid (%d digits)", n))
-    email_status = _email_status(F.col("email"))
+    email_status = email_check(F.col("email"))
     return customers.select(
         "customer_id",
         digits.alias("phone_digits"),

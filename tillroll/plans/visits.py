@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered import pin
+from tillroll.functions import pct
+from tillroll.functions.dates import utc_date
+from tillroll.operators.ordered import null_safe_join, pin
 from tillroll.plans.gold import SILVER_WEB_LOGS_SQL
 from tillroll.plans.silver import Silver
 
@@ -56,6 +58,43 @@ def web_sessions(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def checkout_funnel(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per day: how many visits saw a product, then opened the cart, then went
+    to the checkout, in this order and without an error.
+
+    Each step is a minimum per visit, joined to the requests of the next step
+    only, so a visit with very many requests is never sorted as a whole.
+    Requests without a time belong to no day.
+    """
+    visit = ["ip", "session_start"]
+    path = F.substring_index("endpoint", "?", 1)
+    step = (
+        F.when(F.coalesce("is_error", F.lit(False)), None)
+        .when((path == "/products") | path.startswith("/products/"), "product").when(path == "/cart", "cart").when(path == "/checkout", "checkout")
+    )
+    requests = with_session_start(web.where(F.col("event_time").isNotNull()).select("ip", *TURN, step.alias("step")), gap_minutes)
+    requests = pin(requests.select(*visit, "step", F.struct(*TURN).alias("turn")))
+
+    def after(reached: DataFrame, name: str) -> DataFrame:
+        """When the visits in ``reached`` first came to step ``name`` after that."""
+        later = null_safe_join(requests.where(F.col("step") == name), reached, visit).where("turn > at")
+        return later.groupBy(*visit).agg(F.min("turn").alias("at"))
+
+    def daily(visits: DataFrame, count: str) -> DataFrame:
+        return visits.groupBy(utc_date("session_start").alias("visit_date")).agg(F.count("*").alias(count))
+
+    product = requests.where("step = 'product'").groupBy(*visit).agg(F.min("turn").alias("at"))
+    cart = pin(after(product, "cart"))
+    days = daily(requests.select(*visit).distinct(), "sessions")
+    for reached, count in ((product, "product_sessions"), (cart, "cart_sessions"), (after(cart, "checkout"), "checkout_sessions")):
+        days = days.join(daily(reached, count), "visit_date", "left").fillna(0, [count])
+    return days.withColumn("conversion_pct", pct("checkout_sessions", "sessions"))
+
+
+def checkout_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checkout_funnel(Silver(spark, source_dir).web_logs())
+
+
 def web_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return web_sessions(Silver(spark, source_dir).web_logs())
 
@@ -76,4 +115,23 @@ SELECT ip, MIN(event_time) AS session_start, MAX(event_time) AS session_end, COU
 FROM s GROUP BY ip, n
 """
 
-REFERENCE_SQL = {"web_sessions": WEB_SESSIONS_SQL}
+CHECKOUT_FUNNEL_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER turn > INTERVAL 30 MINUTE, true) AS starts
+  FROM ({SILVER_WEB_LOGS_SQL}) WHERE event_time IS NOT NULL WINDOW turn AS (PARTITION BY ip ORDER BY event_time, _source_file, line_num)
+), s AS (
+  SELECT *, SUM(CAST(starts AS INT)) OVER (PARTITION BY ip ORDER BY event_time, _source_file, line_num ROWS UNBOUNDED PRECEDING) AS n FROM r
+), v AS (
+  SELECT CAST(MIN(event_time) AT TIME ZONE 'UTC' AS DATE) AS visit_date,
+         string_agg(CASE WHEN is_error THEN '' WHEN split_part(endpoint, '?', 1) = '/products' OR split_part(endpoint, '?', 1) LIKE '/products/%' THEN 'p'
+                         WHEN split_part(endpoint, '?', 1) = '/cart' THEN 'c' WHEN split_part(endpoint, '?', 1) = '/checkout' THEN 'o' ELSE '' END,
+                    '' ORDER BY event_time, _source_file, line_num) AS steps
+  FROM s GROUP BY ip, n
+)
+SELECT visit_date, COUNT(*) AS sessions, COUNT(*) FILTER (WHERE steps LIKE '%p%') AS product_sessions,
+       COUNT(*) FILTER (WHERE steps LIKE '%p%c%') AS cart_sessions, COUNT(*) FILTER (WHERE steps LIKE '%p%c%o%') AS checkout_sessions,
+       CAST((2000 * COUNT(*) FILTER (WHERE steps LIKE '%p%c%o%') + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10 AS conversion_pct
+FROM v GROUP BY visit_date
+"""
+
+REFERENCE_SQL = {"web_sessions": WEB_SESSIONS_SQL, "checkout_funnel": CHECKOUT_FUNNEL_SQL}

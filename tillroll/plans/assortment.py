@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact, money
-from tillroll.functions.dates import utc_date
+from tillroll.functions.dates import utc_date, week_start
 from tillroll.operators.dedup import latest_per_key
 from tillroll.operators.ordered import pin
 from tillroll.plans.gold import SILVER_INVENTORY_SQL, _with_silver
@@ -91,6 +91,53 @@ def inventory_reorder_plan(
     )
 
 
+def demand_forecast(
+    lines: DataFrame, orders: DataFrame, as_of: date = DEFAULT_AS_OF, horizon: int = 4, alpha: float = 0.2
+) -> DataFrame:
+    """Units that each product will sell in the next ``horizon`` weeks, by
+    exponential smoothing of its weekly sales, and the mean error so far.
+
+    Units are added up by product and week first, so what is folded per product
+    is one entry for each week with sales. Weeks without any shrink the level by
+    a known factor and need no entry. ``alpha`` lies above 0 and up to 1.
+    """
+    last = as_of - timedelta(days=as_of.weekday() + 7)  # the last full week's Monday
+    dated = orders.where(~F.col("is_cancelled") & (F.col("order_date") < F.lit(last + timedelta(days=7)))).select("order_id", "order_date")
+    weekly = (
+        lines.select("order_id", "product_id", "quantity").join(dated, "order_id")
+        .groupBy("product_id", week_start("order_date").alias("week")).agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units"))
+    )
+    history = weekly.groupBy("product_id").agg(
+        F.min("week").alias("first_week"), F.sort_array(F.collect_list(F.struct("week", "units"))).alias("sales")
+    )
+
+    def state(week, level, error):
+        return F.struct(week.alias("week"), level.alias("level"), error.alias("error"))
+
+    def idle(s, weeks):
+        """The state after some weeks without sales."""
+        left = F.pow(F.lit(1 - alpha), weeks)
+        return s["level"] * left, s["error"] + F.abs(s["level"]) * (1 - left) / alpha
+
+    def sell(s, sale):
+        level, error = idle(s, F.date_diff(sale["week"], s["week"]) / 7 - 1)
+        return state(sale["week"], alpha * sale["units"] + (1 - alpha) * level, error + F.abs(sale["units"] - level))
+
+    first = F.col("sales")[0]
+    final = F.aggregate(F.slice("sales", 2, F.size("sales")), state(first["week"], first["units"], F.lit(0.0)), sell)
+    level, error = idle(F.col("final"), F.date_diff(F.lit(last), F.col("final")["week"]) / 7)
+    weeks = (F.date_diff(F.lit(last), "first_week") / 7).cast("int") + 1
+    return history.withColumn("final", final).select(
+        "product_id", "first_week", weeks.alias("history_weeks"), (horizon * level).alias("forecast_units"),
+        F.when(weeks > 1, error / (weeks - 1)).alias("mean_error"),
+    )
+
+
+def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return demand_forecast(s.lines(), s.order_amounts(), s.as_of)
+
+
 def off_catalogue_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     return off_catalogue_prices(s.lines(), s.order_amounts(), Sources(spark, source_dir).products)

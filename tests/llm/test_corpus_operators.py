@@ -288,6 +288,15 @@ def test_winnowing_keeps_the_rightmost_smallest_hash_of_every_window():
     assert positions.tolist() == expected and hashes.tolist() == [single[i] for i in expected]
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 11, 12, 40, 900, 5000])
+def test_a_written_fingerprint_is_short_and_holds_all_hashes_and_positions(size):
+    hashes, positions = winnowing.winnow("".join(random.Random(size).choices("abcdefgh 日", k=size)))
+    text = winnowing.as_text((hashes, positions))
+    assert len(text) <= 5.4 * len(hashes) + 5
+    read = winnowing.from_text(text)
+    assert read[0].tolist() == hashes.tolist() and read[1].tolist() == positions.tolist()
+
+
 def test_short_texts_are_like_their_edited_versions():
     r = random.Random(6)
     for size in range(16, 80):

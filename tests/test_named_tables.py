@@ -118,6 +118,20 @@ def test_landed_files_keep_their_relative_path(spark, layer, scratch_dir):
     assert landed == {"landing/products/2024-01-01.csv", "landing/products/2024-01-02 a+b%.csv"}
 
 
+def test_source_files_are_found_by_plain_text_below_any_folder(spark, scratch_dir):
+    found = {}
+    for folder in ("landing/a/landing/products", "two\nlines/landing/products", "elsewhere/100%"):
+        os.makedirs(f"{scratch_dir}/{folder}")
+        with open(f"{scratch_dir}/{folder}/day+1 x.csv", "w") as f:
+            f.write("product_id\nP1\n")
+        rows = spark.read.csv(f"{scratch_dir}/{folder}", header=True).select("product_id", landing.landed_path().alias("path"))
+        # A pattern for each row took longer than reading the row.
+        assert "regexp" not in rows._jdf.queryExecution().toString()
+        found[folder] = rows.first().path
+    assert found.pop("elsewhere/100%").endswith(f"{scratch_dir}/elsewhere/100%/day+1 x.csv")
+    assert set(found.values()) == {"landing/products/day+1 x.csv"}
+
+
 def test_views_give_the_rows_of_their_jobs_and_follow_their_tables(spark, data_dir):
     s = Silver(spark, f"{data_dir}/sf0.001")
     got = views.query_layers_by_sql_job(spark, f"{data_dir}/sf0.001", "SELECT COUNT(*) AS n FROM silver.orders WHERE status LIKE 'ship%'")
